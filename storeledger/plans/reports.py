@@ -148,3 +148,13 @@ def backfill_range(pages: DataFrame, from_day: str, to_day: str) -> DataFrame:
     """Silver seller rows for the load days from ``from_day`` to ``to_day`` (inclusive)."""
     in_range = pages.where(F.col("load_date").between(F.to_date(F.lit(from_day)), F.to_date(F.lit(to_day))))
     return seller_silver_rows(in_range)
+
+
+# Load days rebuilt by the registered backfill: the first quarter of 2025.
+BACKFILL_FROM = "2025-01-01"
+BACKFILL_TO = "2025-03-31"
+
+
+def backfill_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver seller rows rebuilt for the load days of :data:`BACKFILL_FROM` .. :data:`BACKFILL_TO`."""
+    return backfill_range(_pages(spark, tables_dir), BACKFILL_FROM, BACKFILL_TO)
