@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storeledger.functions.text import strip_ws
+
 
 def header_text(cell: Column) -> Column:
     """Text of a header cell: its text, a number's decimal text, or a date-time's text."""
@@ -24,6 +26,6 @@ def header_text(cell: Column) -> Column:
 
 def header_name(text: Column, position: Column) -> Column:
     """Normalised column name of a header text at a 0-based position."""
-    lowered = F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+    lowered = F.lower(strip_ws(text))
     snake = F.regexp_replace(F.regexp_replace(lowered, r"[^a-z0-9]+", "_"), r"^_+|_+$", "")
     return F.when(text.isNull(), F.concat(F.lit("unnamed_"), position.cast("string"))).otherwise(snake)

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from storeledger.functions.text import WS
+
 MONEY = DecimalType(18, 2)
 # A business date as printed in reports: dd/MM/yyyy with ASCII digits.
 _BR_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
@@ -22,7 +24,7 @@ def parse_money(text: Column) -> Column:
     Removes ``R$``, all white space and the thousands dots, reads the comma
     as decimal point and rounds half up to cents.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"(?U)R\$|\s|\.", ""), ",", ".")
+    cleaned = F.regexp_replace(F.regexp_replace(text, r"R\$|\.|" + WS, ""), ",", ".")
     return F.when(cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.try_cast(MONEY))
 
 

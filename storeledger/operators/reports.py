@@ -36,32 +36,37 @@ and the seller is the last name set while waiting.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.text import compact_upper, first_column, strip_ws
+from storeledger.functions.text import WS, first_column, strip_ws
 from storeledger.functions.values import parse_money
 
 UNKNOWN_SELLER = "Desconhecido"
 
+_D = r"\p{Nd}"
+_MONEY = r"(R\$" + WS + r"*[\p{Nd}.,]+)"
 # Sale line: customer (shortest), type (ASCII letters and hyphens), dd/dd/dddd,
-# number, then three amounts "R$ 1.234,56".  Java regex in Unicode mode so that
-# \s and \d match like Python's; (?s) lets "." take any character of the line.
+# number, then three amounts "R$ 1.234,56", separated by white space; the whole
+# trimmed line must match.  (?s) lets "." take any character of the line.
 SALE_LINE_PATTERN = (
-    r"(?sU)^(.*?)\s+([A-Za-z\-]+)\s+(\d{2}/\d{2}/\d{4})\s+(\d+)\s+"
-    r"(R\$\s*[\d.,]+)\s+(R\$\s*[\d.,]+)\s+(R\$\s*[\d.,]+)$"
+    r"(?s)^(.*?)" + WS + r"+([A-Za-z\-]+)" + WS + "+(" + _D + "{2}/" + _D + "{2}/" + _D + "{4})" + WS
+    + "+(" + _D + "+)" + WS + "+" + _MONEY + WS + "+" + _MONEY + WS + "+" + _MONEY + "$"
 )
-SALE_FIELD_GROUPS = {
-    "cliente": 1,
-    "tipo_venda": 2,
-    "data_venda": 3,
-    "numero_venda": 4,
-    "valor_total": 5,
-    "comissao_vendedor": 6,
-    "comissao_supervisor": 7,
-}
+SALE_FIELDS = (
+    "cliente",
+    "tipo_venda",
+    "data_venda",
+    "numero_venda",
+    "valor_total",
+    "comissao_vendedor",
+    "comissao_supervisor",
+)
+# Separator placed between the captured fields of a sale line.
+_FIELD_SEP = "\u0001"
 
 # Marker of a section end, matched on the upper-cased line without collapsing spaces.
 SECTION_END_MARKER = "TOTAL VENDA:"
@@ -81,7 +86,7 @@ STANDARD_NOISE_WORDS = (
 CONTACT_MARKERS = ("(88)", "@")
 # Column headings of a seller section, matched on the whole compacted line.
 SECTION_HEADINGS = ("VENDEDOR SUPERVISOR", "VENDEDOR", "SUPERVISOR")
-BARE_DATE_PATTERN = r"(?U)^\d{2}/\d{2}/\d{4}$"
+BARE_DATE_PATTERN = "^" + _D + "{2}/" + _D + "{2}/" + _D + "{4}$"
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,10 @@ def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Pages with null or empty text give nothing.  Extra page columns named in
     ``keep`` are carried along.
     """
-    exploded = distinct_pages(pages).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
+    # Explicit key filters keep both levels of the scan on one identical page
+    # shuffle, which Spark then computes once and reuses.
+    keyed = pages.where(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull())
+    exploded = distinct_pages(keyed).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
         "doc_id",
         "page_no",
         *keep,
@@ -137,35 +145,66 @@ def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).where(F.col("text") != "")
 
 
+def sale_parts(text: Column) -> Column:
+    """The seven sale fields of a line joined by a separator, or the line itself when it is no sale.
+
+    One regex evaluation gives both the test (the result differs from the
+    line only when the whole line matched) and the fields.
+    """
+    return F.regexp_replace(text, SALE_LINE_PATTERN, _FIELD_SEP.join(f"${i}" for i in range(1, 8)))
+
+
 def is_sale_line(text: Column) -> Column:
-    return text.rlike(SALE_LINE_PATTERN)
+    return sale_parts(text) != text
 
 
-def sale_field(text: Column, name: str) -> Column:
-    """One trimmed field of a sale line (empty when the line is not a sale)."""
-    return strip_ws(F.regexp_extract(text, SALE_LINE_PATTERN, SALE_FIELD_GROUPS[name]))
+def sale_fields_of(parts: Column) -> list[Column]:
+    """The seven fields from :func:`sale_parts` of a sale line, trimmed.
+
+    Fields are taken from the right: the customer is whatever precedes the
+    last six, so a separator inside the customer text cannot shift them.
+    """
+    pieces = F.split(parts, _FIELD_SEP)
+    n = F.size(pieces)
+    customer = F.array_join(F.slice(pieces, F.lit(1), n - 6), _FIELD_SEP)
+    rest = [F.element_at(pieces, k) for k in range(-6, 0)]
+    return [strip_ws(customer)] + rest
 
 
 def with_sale_fields(lines: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add the seven sale fields, null where ``only`` (default: is a sale line) is false."""
-    cond = is_sale_line(F.col("text")) if only is None else only
+    """Add the seven sale fields, null where the line is no sale (or ``only`` is false)."""
+    parts = sale_parts(F.col("text"))
+    cond = (parts != F.col("text")) if only is None else only
     return lines.select(
-        "*", *[F.when(cond, sale_field(F.col("text"), name)).alias(name) for name in SALE_FIELD_GROUPS]
+        "*", *[F.when(cond, v).alias(n) for n, v in zip(SALE_FIELDS, sale_fields_of(parts), strict=True)]
     )
 
 
+def _word_pattern(word: str) -> str:
+    """Regex for a noise word where each space stands for any white-space run."""
+    return (WS + "+").join(re.escape(piece) for piece in word.split(" "))
+
+
+def noise_pattern(layout: ReportLayout) -> str:
+    """One regex telling noise lines, applied to the upper-cased trimmed line.
+
+    Equivalent to testing the line with white-space runs collapsed: it
+    contains a noise word or contact marker, or it is exactly a bare date
+    or a section column heading.
+    """
+    contains = [_word_pattern(w) for w in layout.all_noise_words]
+    whole = [BARE_DATE_PATTERN] + ["^" + _word_pattern(h) + "$" for h in layout.section_headings]
+    return "|".join(contains + whole)
+
+
 def line_flags(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     """Per-line flags of the state machine: end marker, noise and sale."""
     text = F.col("text")
-    compact = compact_upper(text)
-    noise = F.lit(False)
-    for word in layout.all_noise_words:
-        noise = noise | compact.contains(word)
-    noise = noise | compact.rlike(BARE_DATE_PATTERN) | compact.isin(*layout.section_headings)
+    upper = F.upper(text)
     return lines.select(
         "*",
-        F.upper(text).contains(layout.section_end_marker).alias("is_end"),
-        noise.alias("is_noise"),
+        upper.contains(layout.section_end_marker).alias("is_end"),
+        upper.rlike(noise_pattern(layout)).alias("is_noise"),
         is_sale_line(text).alias("is_sale"),
     )
 
@@ -273,9 +312,11 @@ def report_lines(pages: DataFrame) -> DataFrame:
 
 def sale_line_fields(pages: DataFrame) -> DataFrame:
     """The seven fields of every line matching the sale grammar, whatever the report state."""
-    lines = explode_lines(pages).where(is_sale_line(F.col("text")))
-    return lines.select(
-        "doc_id", "page_no", "line_no", *[sale_field(F.col("text"), n).alias(n) for n in SALE_FIELD_GROUPS]
+    lines = explode_lines(pages).withColumn("_parts", sale_parts(F.col("text")))
+    sales = lines.where(F.col("_parts") != F.col("text"))
+    fields = sale_fields_of(F.col("_parts"))
+    return sales.select(
+        "doc_id", "page_no", "line_no", *[v.alias(n) for n, v in zip(SALE_FIELDS, fields, strict=True)]
     )
 
 
@@ -287,19 +328,25 @@ def classify_report_lines(pages: DataFrame, layout: ReportLayout = AURORA_LAYOUT
 
 
 def seller_sections(classified: DataFrame) -> DataFrame:
-    """One row per line that opens a seller section, with the sales it keeps."""
-    openers = classified.where("sets_seller").select("doc_id", "page_no", "line_no", "seller", "text")
-    counts = (
-        classified.where(F.col("kept") & F.col("seller_page").isNotNull())
+    """One row per line that opens a seller section, with the sales it keeps.
+
+    A single aggregate keyed by the opening line: each kept line carries the
+    location of the line that set its seller, and the opening line carries
+    its own location.
+    """
+    opener = F.when(F.col("sets_seller"), F.struct("seller", "text"))
+    per_section = (
+        classified.where(F.col("seller_page").isNotNull() & (F.col("sets_seller") | F.col("kept")))
         .groupBy("doc_id", F.col("seller_page").alias("page_no"), F.col("seller_line").alias("line_no"))
-        .agg(F.count(F.lit(1)).alias("sales"))
+        .agg(F.max(opener).alias("_opener"), F.count(F.when(F.col("kept"), 1)).alias("sales"))
     )
-    return openers.join(counts, ["doc_id", "page_no", "line_no"], "left").select(
-        "doc_id", "page_no", "line_no", "seller", "text", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales")
+    return per_section.where(F.col("_opener").isNotNull()).select(
+        "doc_id", "page_no", "line_no", F.col("_opener.seller").alias("seller"), F.col("_opener.text").alias("text"),
+        F.col("sales").cast("bigint").alias("sales"),
     )
 
 
-DATE_AND_MONEY = r"(?U)\d{2}/\d{2}/\d{4}"
+DATE_AND_MONEY = _D + "{2}/" + _D + "{2}/" + _D + "{4}"
 
 
 def dropped_sale_lines(classified: DataFrame) -> DataFrame:
@@ -321,27 +368,33 @@ def printed_total(text: Column) -> Column:
 
 
 def report_total_reconciliation(classified: DataFrame) -> DataFrame:
-    """Printed section totals against the sum of the sales extracted for each section."""
-    ends = classified.where("is_end").select(
-        "doc_id", "section_no", "page_no", "line_no", "seller", printed_total(F.col("text")).alias("printed")
-    )
-    sums = (
-        classified.where("kept")
+    """Printed section totals against the sum of the sales extracted for each section.
+
+    A section ends at its end line, so grouping the lines by ``section_no``
+    (end lines before them) puts every section's kept sales and its closing
+    line in one group: one aggregate, no join.
+    """
+    amount = parse_money(sale_fields_of(sale_parts(F.col("text")))[4])
+    end_line = F.when(F.col("is_end"), F.struct("page_no", "line_no", "seller", printed_total(F.col("text")).alias("printed")))
+    per_section = (
+        classified.where(F.col("is_end") | F.col("kept"))
         .groupBy("doc_id", "section_no")
         .agg(
-            F.sum(parse_money(F.regexp_extract(F.col("text"), SALE_LINE_PATTERN, 5))).alias("extracted"),
-            F.count(F.lit(1)).alias("kept"),
+            F.max(end_line).alias("_end"),
+            F.sum(F.when(F.col("kept"), amount)).alias("extracted"),
+            F.count(F.when(F.col("kept"), 1)).alias("kept"),
         )
+        .where(F.col("_end").isNotNull())
     )
     money = "decimal(18,2)"
-    out = ends.join(sums, ["doc_id", "section_no"], "left").select(
+    out = per_section.select(
         "doc_id",
-        "page_no",
-        "line_no",
-        "seller",
-        "printed",
+        F.col("_end.page_no").alias("page_no"),
+        F.col("_end.line_no").alias("line_no"),
+        F.col("_end.seller").alias("seller"),
+        F.col("_end.printed").alias("printed"),
         F.coalesce(F.col("extracted"), F.lit(0)).try_cast(money).alias("extracted"),
-        F.coalesce(F.col("kept"), F.lit(0)).cast("bigint").alias("kept"),
+        F.col("kept").cast("bigint").alias("kept"),
     )
     return out.withColumn("diff", (F.col("printed") - F.col("extracted")).try_cast(money))
 

@@ -22,6 +22,15 @@ JOB_SETTINGS = {
 }
 
 
+# Local development only: tables are small but parsing them is CPU-bound, so
+# adaptive coalescing may keep shuffle partitions down to a few hundred KB and
+# every core gets work.  On a cluster the partitions are far larger anyway.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+}
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply :data:`JOB_SETTINGS` that the session does not set already."""
     for key, value in JOB_SETTINGS.items():
@@ -44,6 +53,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir:
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
+    for key, value in LOCAL_SETTINGS.items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
