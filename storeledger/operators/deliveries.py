@@ -17,10 +17,16 @@ def with_branch(df: DataFrame, profile: str = "profile") -> DataFrame:
 def documents(landing: DataFrame) -> DataFrame:
     """One row per delivered document with its branch, load day and arrival.
 
-    ``landing`` is ``report_pages`` or ``sheet_rows``: every row of a
-    document carries the same profile, load day and arrival time.
+    ``landing`` is ``report_pages`` or ``sheet_rows``.  A delivery belongs to
+    one branch: when some of its rows lack the branch name, the name given
+    on its other rows is used (null only when no row names one, which means
+    the default branch).
     """
-    return with_branch(landing.select("doc_id", "profile", "load_date", "arrival_ts").distinct())
+    per_doc = landing.groupBy("doc_id").agg(
+        F.max("profile").alias("profile"), F.max("load_date").alias("load_date"),
+        F.max("arrival_ts").alias("arrival_ts"),
+    )
+    return with_branch(per_doc)
 
 
 def latest_arrival_per_day(landing: DataFrame) -> DataFrame:
@@ -52,9 +58,9 @@ def report_page_inventory(pages: DataFrame) -> DataFrame:
     """Per delivered report: pages, pages carrying text, and repeated page rows."""
     has_text = F.col("text").isNotNull() & (strip_ws(F.col("text")) != "")
     per_doc = pages.groupBy("doc_id").agg(
-        F.first("profile").alias("profile"),
-        F.first("load_date").alias("load_date"),
-        F.first("arrival_ts").alias("arrival_ts"),
+        F.max("profile").alias("profile"),
+        F.max("load_date").alias("load_date"),
+        F.max("arrival_ts").alias("arrival_ts"),
         F.count_distinct("page_no").alias("pages"),
         F.count_distinct(F.when(has_text, F.col("page_no"))).alias("text_pages"),
         F.count(F.lit(1)).alias("_rows"),

@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.branches import branch_slug
 from storeledger.functions.headers import header_name, header_text
 from storeledger.functions.values import br_date
+from storeledger.operators.deliveries import documents
 
 DATE_COLUMN = "data"
 BRANCH_COLUMN = "filial"
@@ -54,15 +54,14 @@ def cell_as_text(cell: Column) -> Column:
 
 
 def header_cells(sheets: DataFrame) -> DataFrame:
-    """One row per header cell: ``doc_id, col_no, header, name`` plus the document columns."""
-    headers = sheets.where(F.col("row_no") == 0).select(
-        "doc_id", "profile", "load_date", "arrival_ts", F.posexplode("cells").alias("col_no", "cell")
-    )
+    """One row per header cell: ``doc_id, col_no, header, name`` plus the document's branch and days."""
+    headers = sheets.where(F.col("row_no") == 0).select("doc_id", F.posexplode("cells").alias("col_no", "cell"))
     text = header_text(F.col("cell"))
-    return headers.select(
-        "doc_id", "profile", "load_date", "arrival_ts", F.col("col_no").cast("int").alias("col_no"),
-        text.alias("header"), header_name(text, F.col("col_no")).alias("name"),
+    cells = headers.select(
+        "doc_id", F.col("col_no").cast("int").alias("col_no"), text.alias("header"),
+        header_name(text, F.col("col_no")).alias("name"),
     )
+    return cells.join(documents(sheets), "doc_id")
 
 
 def data_cells(sheets: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def infer_sheet_schema(sheets: DataFrame) -> DataFrame:
         .otherwise(F.lit(KIND_TEXT))
     )
     return header_cells(sheets).join(kinds, ["doc_id", "col_no"], "left").select(
-        "doc_id", "col_no", "header", "name", typ.alias("type"), "profile", "load_date", "arrival_ts"
+        "doc_id", "col_no", "header", "name", typ.alias("type"), "filial", "load_date", "arrival_ts"
     )
 
 
@@ -106,11 +105,11 @@ def header_collisions(sheets: DataFrame) -> DataFrame:
     grouped = header_cells(sheets).groupBy("doc_id", "name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sort_array(F.collect_list(F.struct("col_no", "header"))).alias("_cols"),
-        F.first("profile").alias("profile"),
+        F.first("filial").alias("filial"),
         F.first("load_date").alias("load_date"),
     )
     return grouped.where((F.col("name") == "") | (F.col("_n") >= 2)).select(
-        "doc_id", "name", branch_slug(F.col("profile")).alias("filial"), "load_date",
+        "doc_id", "name", "filial", "load_date",
         F.col("_cols.header").alias("headers"),
     )
 
@@ -119,18 +118,16 @@ def column_lists(sheets: DataFrame) -> DataFrame:
     """Per workbook: its column names in column order, and its document columns."""
     return header_cells(sheets).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("col_no", "name"))).alias("_cols"),
-        F.first("profile").alias("profile"),
+        F.first("filial").alias("filial"),
         F.first("load_date").alias("load_date"),
         F.first("arrival_ts").alias("arrival_ts"),
-    ).select("doc_id", "profile", "load_date", "arrival_ts", F.col("_cols.name").alias("columns"))
+    ).select("doc_id", "filial", "load_date", "arrival_ts", F.col("_cols.name").alias("columns"))
 
 
 def missing_date_column(sheets: DataFrame) -> DataFrame:
     """Workbooks whose columns include no business-date column."""
     cols = column_lists(sheets)
-    return cols.where(~F.array_contains("columns", DATE_COLUMN)).select(
-        "doc_id", branch_slug(F.col("profile")).alias("filial"), "load_date", "columns"
-    )
+    return cols.where(~F.array_contains("columns", DATE_COLUMN)).select("doc_id", "filial", "load_date", "columns")
 
 
 def accepted(sheets: DataFrame, need_date: bool = False) -> DataFrame:
@@ -148,12 +145,12 @@ def cells_long(sheets: DataFrame) -> DataFrame:
     column named ``filial`` are dropped: the branch comes from the delivery.
     """
     ok = accepted(sheets)
-    names = header_cells(ok).select("doc_id", "col_no", "name", "profile", "load_date").where(
+    names = header_cells(ok).select("doc_id", "col_no", "name", "filial", "load_date").where(
         F.col("name") != BRANCH_COLUMN
     )
     cells = data_cells(ok).join(names, ["doc_id", "col_no"], "inner")
     return cells.select(
-        "doc_id", branch_slug(F.col("profile")).alias("filial"), "load_date", "row_no", "name",
+        "doc_id", "filial", "load_date", "row_no", "name",
         F.col("cell.text").alias("text"), F.col("cell.num").alias("num"), F.col("cell.at").alias("at"),
     )
 
@@ -205,8 +202,8 @@ def delivery_rows(sheets: DataFrame, keep_names: tuple[str, ...] = ()) -> DataFr
     pivoted = wanted.groupBy("doc_id", "row_no").agg(
         *[F.first(F.when(F.col("name") == n, F.col("cell")), ignorenulls=True).alias(f"_c_{n}") for n in names]
     )
-    rows = ok.where(F.col("row_no") > 0).select(
-        "doc_id", "row_no", branch_slug(F.col("profile")).alias("filial"), "load_date", "arrival_ts"
+    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no").join(
+        documents(ok).select("doc_id", "filial", "load_date", "arrival_ts"), "doc_id"
     )
     out = rows.join(pivoted, ["doc_id", "row_no"], "left")
     return out.select(

@@ -154,10 +154,8 @@ def wide_rows(sheets: DataFrame, columns: list[tuple[str, str]], need_date: bool
     text.  ``filial`` is the branch slug of the delivery.
     """
     ok = W.accepted(sheets, need_date=need_date)
-    names = W.column_lists(ok).select("doc_id", "columns")
-    rows = ok.where(F.col("row_no") > 0).select(
-        "doc_id", "row_no", "profile", "load_date", "arrival_ts", "cells"
-    ).join(names, "doc_id", "inner")
+    names = W.column_lists(ok).select("doc_id", "columns", "filial", "load_date", "arrival_ts")
+    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells").join(names, "doc_id", "inner")
     entries = F.filter(
         F.arrays_zip(F.col("columns").alias("k"), F.col("cells").alias("v")),
         lambda e: e["k"].isNotNull() & (e["k"] != W.BRANCH_COLUMN),
@@ -172,13 +170,11 @@ def wide_rows(sheets: DataFrame, columns: list[tuple[str, str]], need_date: bool
             return cell.getField("at")
         return W.cell_as_text(cell)
 
-    from storeledger.functions.branches import branch_slug
-
     date_cell = F.col("_m").getItem(W.DATE_COLUMN)
     return rows.select(
         "doc_id", "row_no", "load_date", "arrival_ts",
         *[typed(n, k).alias(n) for n, k in columns],
-        branch_slug(F.col("profile")).alias("filial"),
+        "filial",
         W.day_of_cell(date_cell).alias("sale_day"),
     )
 

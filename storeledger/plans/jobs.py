@@ -90,7 +90,8 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
         sales, classified = extract_sales(chosen, layout)
         sales = scratch.materialize(sales)
-        lines = D.with_branch(classified).drop("profile", "seller_page", "seller_line", "section_no")
+        lines = classified.join(D.documents(chosen).select("doc_id", "filial", "load_date"), "doc_id").drop(
+            "seller_page", "seller_line", "section_no")
         lake.write_partitions(lines, lake_paths.lines, SILVER_PARTITIONS)
         counts = scratch.materialize(
             latest.join(sales.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left").select(

@@ -30,10 +30,11 @@ def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT) ->
     ``sales`` has one row per kept sale line, in the Silver seller layout,
     with ``filial`` derived from the document's branch name.
     """
-    lines = R.explode_lines(pages, keep=("profile", "load_date"))
+    lines = R.explode_lines(pages)
     classified = R.classify_lines(lines, layout)
     sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True))
-    sales = D.with_branch(sales).select(
+    docs = D.documents(pages).select("doc_id", "filial", "load_date")
+    sales = sales.join(docs, "doc_id").select(
         F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
     )
     return sales, classified

@@ -27,7 +27,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from storeledger.functions.branches import branch_slug
 from storeledger.operators import merge as M
 from storeledger.operators import workbooks as W
 from storeledger.sources.tables import CELL, SCHEMAS
@@ -66,8 +65,8 @@ def day_rows(rows: DataFrame) -> DataFrame:
 def detail_rows_by_name(sheets: DataFrame) -> DataFrame:
     """Data rows of mergeable workbooks with their cells keyed by column name."""
     ok = W.accepted(sheets, need_date=True)
-    names = W.column_lists(ok).select("doc_id", "columns")
-    rows = ok.where(F.col("row_no") > 0).join(names, "doc_id")
+    names = W.column_lists(ok).select("doc_id", "columns", "filial", "load_date", "arrival_ts")
+    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells").join(names, "doc_id")
     entries = F.filter(
         F.arrays_zip(F.col("columns").alias("k"), F.col("cells").alias("v")),
         lambda e: e["k"].isNotNull() & (e["k"] != W.BRANCH_COLUMN),
@@ -75,7 +74,7 @@ def detail_rows_by_name(sheets: DataFrame) -> DataFrame:
     by_name = F.map_from_entries(entries)
     return rows.select(
         "doc_id", "row_no", "load_date", "arrival_ts", by_name.alias("cells"),
-        branch_slug(F.col("profile")).alias("filial"),
+        "filial",
         W.day_of_cell(by_name.getItem(W.DATE_COLUMN)).alias("sale_day"),
     )
 
