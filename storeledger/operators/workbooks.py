@@ -3,9 +3,13 @@
 A decoded workbook arrives as ``sheet_rows``: row 0 holds the headers, later
 rows hold data; every cell is a struct ``(text, num, at)`` with at most one
 field set (all null is a blank cell).  Headers differ between workbooks, so
-the column set is data: the operators work on the long form
-``(doc_id, row_no, col_no, cell)`` and only the final Silver projection turns
-it wide.
+the column set is data.
+
+One aggregate per workbook (:func:`workbooks`) gives its branch, days and
+header names as arrays; data rows then find their cells by position in those
+arrays, row by row, without exploding or pivoting the cells.  Only column
+typing, which must look at every cell, works on the long form
+``(doc_id, row_no, col_no, cell)``.
 
 A workbook whose headers normalise to an empty or repeated name is rejected
 (it could not be written as a table), and one without a ``data`` column
@@ -17,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.functions.branches import branch_slug
 from storeledger.functions.headers import header_name, header_text
 from storeledger.functions.values import br_date
-from storeledger.operators.deliveries import documents
 
 DATE_COLUMN = "data"
 BRANCH_COLUMN = "filial"
@@ -53,15 +57,44 @@ def cell_as_text(cell: Column) -> Column:
     )
 
 
-def header_cells(sheets: DataFrame) -> DataFrame:
-    """One row per header cell: ``doc_id, col_no, header, name`` plus the document's branch and days."""
-    headers = sheets.where(F.col("row_no") == 0).select("doc_id", F.posexplode("cells").alias("col_no", "cell"))
-    text = header_text(F.col("cell"))
-    cells = headers.select(
-        "doc_id", F.col("col_no").cast("int").alias("col_no"), text.alias("header"),
-        header_name(text, F.col("col_no")).alias("name"),
+def workbooks(sheets: DataFrame) -> DataFrame:
+    """One row per delivered workbook.
+
+    Columns: ``doc_id, filial, load_date, arrival_ts``; ``headers`` and
+    ``names`` (header texts and normalised names in column order, empty
+    when the workbook has no header row); ``collides`` (some name is empty
+    or repeated) and ``has_date`` (a ``data`` column exists).  The branch is
+    the workbook's non-null branch name (default when no row names one).
+    """
+    per_doc = sheets.groupBy("doc_id").agg(
+        F.max("profile").alias("profile"),
+        F.max("load_date").alias("load_date"),
+        F.max("arrival_ts").alias("arrival_ts"),
+        F.first(F.when(F.col("row_no") == 0, F.col("cells")), ignorenulls=True).alias("_head"),
+    )
+    head = F.coalesce(F.col("_head"), F.array().cast(per_doc.schema["_head"].dataType))
+    with_names = per_doc.select(
+        "doc_id", branch_slug(F.col("profile")).alias("filial"), "load_date", "arrival_ts",
+        F.transform(head, lambda c: header_text(c)).alias("headers"),
+        F.transform(head, lambda c, i: header_name(header_text(c), i)).alias("names"),
+    )
+    names = F.col("names")
+    return with_names.select(
+        "*",
+        (F.exists(names, lambda n: n == "") | (F.size(F.array_distinct(names)) < F.size(names))).alias("collides"),
+        F.array_contains(names, DATE_COLUMN).alias("has_date"),
     )
-    return cells.join(documents(sheets), "doc_id")
+
+
+def header_cells(books: DataFrame) -> DataFrame:
+    """One row per header cell: ``doc_id, col_no, header, name`` and the workbook columns."""
+    return books.select(
+        "doc_id", "filial", "load_date", "arrival_ts",
+        F.posexplode(F.arrays_zip(F.col("headers").alias("header"), F.col("names").alias("name"))).alias(
+            "col_no", "h"
+        ),
+    ).select("doc_id", "filial", "load_date", "arrival_ts", F.col("col_no").cast("int").alias("col_no"),
+             F.col("h.header").alias("header"), F.col("h.name").alias("name"))
 
 
 def data_cells(sheets: DataFrame) -> DataFrame:
@@ -76,11 +109,11 @@ def data_cells(sheets: DataFrame) -> DataFrame:
 
 def normalize_headers(sheets: DataFrame) -> DataFrame:
     """Every distinct non-blank header text with its normalised column name."""
-    return header_cells(sheets).where(F.col("header").isNotNull()).select("header", "name").distinct()
+    return header_cells(workbooks(sheets)).where(F.col("header").isNotNull()).select("header", "name").distinct()
 
 
-def infer_sheet_schema(sheets: DataFrame) -> DataFrame:
-    """Per workbook column: header, name and the type its data cells take.
+def column_types(sheets: DataFrame) -> DataFrame:
+    """Per (doc_id, col_no): the type the column's data cells take.
 
     ``double`` if all non-blank cells are numbers, ``timestamp`` if all are
     date-times, ``string`` otherwise (text, mixed kinds, or no value at all).
@@ -90,52 +123,48 @@ def infer_sheet_schema(sheets: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind") == KIND_DATETIME, 1)).alias("_t"),
         F.count(F.when(F.col("kind") == KIND_TEXT, 1)).alias("_s"),
     )
-    typ = (
+    return kinds.select(
+        "doc_id", "col_no",
         F.when((F.col("_n") > 0) & (F.col("_t") == 0) & (F.col("_s") == 0), F.lit(KIND_NUMBER))
         .when((F.col("_t") > 0) & (F.col("_n") == 0) & (F.col("_s") == 0), F.lit(KIND_DATETIME))
-        .otherwise(F.lit(KIND_TEXT))
+        .otherwise(F.lit(KIND_TEXT)).alias("type"),
     )
-    return header_cells(sheets).join(kinds, ["doc_id", "col_no"], "left").select(
-        "doc_id", "col_no", "header", "name", typ.alias("type"), "filial", "load_date", "arrival_ts"
+
+
+def infer_sheet_schema(sheets: DataFrame, books: DataFrame | None = None) -> DataFrame:
+    """Per workbook column: header, name and the type its data cells take."""
+    books = workbooks(sheets) if books is None else books
+    return header_cells(books).join(column_types(sheets), ["doc_id", "col_no"], "left").select(
+        "doc_id", "col_no", "header", "name", F.coalesce("type", F.lit(KIND_TEXT)).alias("type"), "filial",
+        "load_date", "arrival_ts",
     )
 
 
 def header_collisions(sheets: DataFrame) -> DataFrame:
     """Workbooks with an empty or repeated column name, naming the headers at fault."""
-    grouped = header_cells(sheets).groupBy("doc_id", "name").agg(
+    cells = header_cells(workbooks(sheets).where("collides"))
+    grouped = cells.groupBy("doc_id", "name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sort_array(F.collect_list(F.struct("col_no", "header"))).alias("_cols"),
         F.first("filial").alias("filial"),
         F.first("load_date").alias("load_date"),
     )
     return grouped.where((F.col("name") == "") | (F.col("_n") >= 2)).select(
-        "doc_id", "name", "filial", "load_date",
-        F.col("_cols.header").alias("headers"),
+        "doc_id", "name", "filial", "load_date", F.col("_cols.header").alias("headers"),
     )
 
 
-def column_lists(sheets: DataFrame) -> DataFrame:
-    """Per workbook: its column names in column order, and its document columns."""
-    return header_cells(sheets).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("col_no", "name"))).alias("_cols"),
-        F.first("filial").alias("filial"),
-        F.first("load_date").alias("load_date"),
-        F.first("arrival_ts").alias("arrival_ts"),
-    ).select("doc_id", "filial", "load_date", "arrival_ts", F.col("_cols.name").alias("columns"))
-
-
 def missing_date_column(sheets: DataFrame) -> DataFrame:
     """Workbooks whose columns include no business-date column."""
-    cols = column_lists(sheets)
-    return cols.where(~F.array_contains("columns", DATE_COLUMN)).select("doc_id", "filial", "load_date", "columns")
+    return workbooks(sheets).where(~F.col("has_date")).select(
+        "doc_id", "filial", "load_date", F.col("names").alias("columns")
+    )
 
 
-def accepted(sheets: DataFrame, need_date: bool = False) -> DataFrame:
-    """Sheet rows of the workbooks that can be loaded (no header collision; a date column if asked)."""
-    bad = header_collisions(sheets).select("doc_id")
-    if need_date:
-        bad = bad.unionByName(missing_date_column(sheets).select("doc_id"))
-    return sheets.join(bad.distinct(), "doc_id", "left_anti")
+def accepted_books(books: DataFrame, need_date: bool = False) -> DataFrame:
+    """Workbooks that can be loaded: no header collision, and a date column if asked."""
+    ok = books.where(~F.col("collides"))
+    return ok.where("has_date") if need_date else ok
 
 
 def cells_long(sheets: DataFrame) -> DataFrame:
@@ -144,11 +173,9 @@ def cells_long(sheets: DataFrame) -> DataFrame:
     Workbooks with header collisions are skipped, and cells of a sheet
     column named ``filial`` are dropped: the branch comes from the delivery.
     """
-    ok = accepted(sheets)
-    names = header_cells(ok).select("doc_id", "col_no", "name", "filial", "load_date").where(
-        F.col("name") != BRANCH_COLUMN
-    )
-    cells = data_cells(ok).join(names, ["doc_id", "col_no"], "inner")
+    heads = header_cells(accepted_books(workbooks(sheets))).where(F.col("name") != BRANCH_COLUMN)
+    cells = data_cells(sheets).join(heads.select("doc_id", "col_no", "name", "filial", "load_date"),
+                                    ["doc_id", "col_no"], "inner")
     return cells.select(
         "doc_id", "filial", "load_date", "row_no", "name",
         F.col("cell.text").alias("text"), F.col("cell.num").alias("num"), F.col("cell.at").alias("at"),
@@ -157,8 +184,8 @@ def cells_long(sheets: DataFrame) -> DataFrame:
 
 def union_schema(sheets: DataFrame) -> DataFrame:
     """Union by name of the accepted workbooks' columns, with the type each widens to."""
-    ok = accepted(sheets)
-    schema = infer_sheet_schema(ok).where(F.col("name") != BRANCH_COLUMN)
+    books = accepted_books(workbooks(sheets))
+    schema = infer_sheet_schema(sheets, books).where(F.col("name") != BRANCH_COLUMN)
     per_name = schema.groupBy("name").agg(
         F.count_distinct("doc_id").alias("docs"), F.collect_set("type").alias("_types")
     ).select(
@@ -166,7 +193,7 @@ def union_schema(sheets: DataFrame) -> DataFrame:
         F.when(F.size("_types") == 1, F.col("_types")[0]).otherwise(F.lit(KIND_TEXT)).alias("type"),
         "docs",
     )
-    branch = ok.select("doc_id").distinct().agg(F.count(F.lit(1)).alias("docs")).select(
+    branch = books.agg(F.count(F.lit(1)).alias("docs")).select(
         F.lit(BRANCH_COLUMN).alias("name"), F.lit(KIND_TEXT).alias("type"), "docs"
     )
     return per_name.unionByName(branch)
@@ -187,27 +214,28 @@ def day_of_cell(cell: Column) -> Column:
     )
 
 
+def cell_named(name: str) -> Column:
+    """The cell of a data row under the column ``name`` (null when absent or beyond the row)."""
+    pos = F.array_position(F.col("names"), name)
+    return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+
+
+def book_rows(sheets: DataFrame, books: DataFrame) -> DataFrame:
+    """Data rows of the given workbooks with the workbook columns attached (``names`` included)."""
+    rows = sheets.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells")
+    return rows.join(books.select("doc_id", "filial", "load_date", "arrival_ts", "names"), "doc_id")
+
+
 def delivery_rows(sheets: DataFrame, keep_names: tuple[str, ...] = ()) -> DataFrame:
     """Data rows of the deliveries the Gold merge accepts, with branch and business day.
 
     One row per data row: ``doc_id, row_no, filial, load_date, arrival_ts,
     sale_day`` plus one struct column per name in ``keep_names`` holding that
-    cell (null when blank or absent).  Cells are found through the long form,
-    keyed by (doc_id, row_no), so a very large workbook spreads over tasks.
+    cell (null when blank or absent).
     """
-    ok = accepted(sheets, need_date=True)
-    names = tuple(dict.fromkeys((DATE_COLUMN,) + tuple(keep_names)))
-    heads = header_cells(ok).where(F.col("name").isin(*names)).select("doc_id", "col_no", "name")
-    wanted = data_cells(ok).join(heads, ["doc_id", "col_no"], "inner")
-    pivoted = wanted.groupBy("doc_id", "row_no").agg(
-        *[F.first(F.when(F.col("name") == n, F.col("cell")), ignorenulls=True).alias(f"_c_{n}") for n in names]
-    )
-    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no").join(
-        documents(ok).select("doc_id", "filial", "load_date", "arrival_ts"), "doc_id"
-    )
-    out = rows.join(pivoted, ["doc_id", "row_no"], "left")
-    return out.select(
+    rows = book_rows(sheets, accepted_books(workbooks(sheets), need_date=True))
+    return rows.select(
         "doc_id", "row_no", "filial", "load_date", "arrival_ts",
-        day_of_cell(F.col(f"_c_{DATE_COLUMN}")).alias("sale_day"),
-        *[F.col(f"_c_{n}").alias(n) for n in keep_names],
+        day_of_cell(cell_named(DATE_COLUMN)).alias("sale_day"),
+        *[cell_named(n).alias(n) for n in keep_names],
     )

@@ -94,22 +94,30 @@ def detail_daily_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _detail_numbers(sheets: DataFrame) -> DataFrame:
-    """Distinct sale numbers of the Gold detail rows, per branch and day, plus every Gold day."""
+    """Sale numbers of the Gold detail rows per branch and day (null where a row has none).
+
+    Numbers are made distinct per delivery first; the winning delivery of
+    each day is then found from that same distinct table, so the workbook
+    rows are read and shuffled once.
+    """
     rows = W.delivery_rows(sheets, (NUMBER_COLUMN,))
-    winners = _winning_days(sheets).select("filial", "sale_day", "doc_id")
     cell = F.col(NUMBER_COLUMN)
     num = cell.getField("num")
     number = F.when(num.isNotNull() & (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e18)), num.cast("bigint")).when(
         num.isNull(), integer_text(cell.getField("text"))
     )
-    gold_rows = rows.alias("r").join(
+    numbers = rows.select("filial", "sale_day", "doc_id", "arrival_ts", number.alias("number")).distinct()
+    winners = numbers.groupBy("filial", "sale_day").agg(F.max(F.struct("arrival_ts", "doc_id")).alias("_w")).select(
+        "filial", "sale_day", F.col("_w.doc_id").alias("doc_id")
+    )
+    gold_numbers = numbers.alias("r").join(
         winners.alias("w"),
         (F.col("r.filial") == F.col("w.filial"))
         & F.col("r.sale_day").eqNullSafe(F.col("w.sale_day"))
         & (F.col("r.doc_id") == F.col("w.doc_id")),
         "left_semi",
     )
-    return gold_rows.select("filial", "sale_day", number.alias("number"))
+    return gold_numbers.select("filial", "sale_day", "number")
 
 
 def cross_flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,29 +161,22 @@ def wide_rows(sheets: DataFrame, columns: list[tuple[str, str]], need_date: bool
     timestamps, and a column whose type differs between workbooks becomes
     text.  ``filial`` is the branch slug of the delivery.
     """
-    ok = W.accepted(sheets, need_date=need_date)
-    names = W.column_lists(ok).select("doc_id", "columns", "filial", "load_date", "arrival_ts")
-    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells").join(names, "doc_id", "inner")
-    entries = F.filter(
-        F.arrays_zip(F.col("columns").alias("k"), F.col("cells").alias("v")),
-        lambda e: e["k"].isNotNull() & (e["k"] != W.BRANCH_COLUMN),
-    )
-    rows = rows.withColumn("_m", F.map_from_entries(entries))
+    books = W.accepted_books(W.workbooks(sheets), need_date=need_date)
+    rows = W.book_rows(sheets, books)
 
     def typed(name: str, kind: str):
-        cell = F.col("_m").getItem(name)
+        cell = W.cell_named(name)
         if kind == W.KIND_NUMBER:
             return cell.getField("num")
         if kind == W.KIND_DATETIME:
             return cell.getField("at")
         return W.cell_as_text(cell)
 
-    date_cell = F.col("_m").getItem(W.DATE_COLUMN)
     return rows.select(
         "doc_id", "row_no", "load_date", "arrival_ts",
         *[typed(n, k).alias(n) for n, k in columns],
         "filial",
-        W.day_of_cell(date_cell).alias("sale_day"),
+        W.day_of_cell(W.cell_named(W.DATE_COLUMN)).alias("sale_day"),
     )
 
 

@@ -64,18 +64,15 @@ def day_rows(rows: DataFrame) -> DataFrame:
 
 def detail_rows_by_name(sheets: DataFrame) -> DataFrame:
     """Data rows of mergeable workbooks with their cells keyed by column name."""
-    ok = W.accepted(sheets, need_date=True)
-    names = W.column_lists(ok).select("doc_id", "columns", "filial", "load_date", "arrival_ts")
-    rows = ok.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells").join(names, "doc_id")
+    books = W.accepted_books(W.workbooks(sheets), need_date=True)
+    rows = W.book_rows(sheets, books)
     entries = F.filter(
-        F.arrays_zip(F.col("columns").alias("k"), F.col("cells").alias("v")),
+        F.arrays_zip(F.col("names").alias("k"), F.col("cells").alias("v")),
         lambda e: e["k"].isNotNull() & (e["k"] != W.BRANCH_COLUMN),
     )
-    by_name = F.map_from_entries(entries)
     return rows.select(
-        "doc_id", "row_no", "load_date", "arrival_ts", by_name.alias("cells"),
-        "filial",
-        W.day_of_cell(by_name.getItem(W.DATE_COLUMN)).alias("sale_day"),
+        "doc_id", "row_no", "load_date", "arrival_ts", F.map_from_entries(entries).alias("cells"), "filial",
+        W.day_of_cell(W.cell_named(W.DATE_COLUMN)).alias("sale_day"),
     )
 
 
