@@ -172,8 +172,11 @@ def sale_fields_of(parts: Column) -> list[Column]:
 
 
 def with_sale_fields(lines: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add the seven sale fields, null where the line is no sale (or ``only`` is false)."""
-    parts = sale_parts(F.col("text"))
+    """Add the seven sale fields, null where the line is no sale (or ``only`` is false).
+
+    Reuses the ``sale_parts`` column of classified lines when present.
+    """
+    parts = F.col("sale_parts") if "sale_parts" in lines.columns else sale_parts(F.col("text"))
     cond = (parts != F.col("text")) if only is None else only
     return lines.select(
         "*", *[F.when(cond, v).alias(n) for n, v in zip(SALE_FIELDS, sale_fields_of(parts), strict=True)]
@@ -201,11 +204,12 @@ def line_flags(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     """Per-line flags of the state machine: end marker, noise and sale."""
     text = F.col("text")
     upper = F.upper(text)
-    return lines.select(
+    parsed = lines.select("*", sale_parts(text).alias("sale_parts"))
+    return parsed.select(
         "*",
         upper.contains(layout.section_end_marker).alias("is_end"),
         upper.rlike(noise_pattern(layout)).alias("is_noise"),
-        is_sale_line(text).alias("is_sale"),
+        (F.col("sale_parts") != text).alias("is_sale"),
     )
 
 
@@ -374,7 +378,7 @@ def report_total_reconciliation(classified: DataFrame) -> DataFrame:
     (end lines before them) puts every section's kept sales and its closing
     line in one group: one aggregate, no join.
     """
-    amount = parse_money(sale_fields_of(sale_parts(F.col("text")))[4])
+    amount = parse_money(sale_fields_of(F.col("sale_parts"))[4])
     end_line = F.when(F.col("is_end"), F.struct("page_no", "line_no", "seller", printed_total(F.col("text")).alias("printed")))
     per_section = (
         classified.where(F.col("is_end") | F.col("kept"))

@@ -91,7 +91,7 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
         sales, classified = extract_sales(chosen, layout)
         sales = scratch.materialize(sales)
         lines = classified.join(D.documents(chosen).select("doc_id", "filial", "load_date"), "doc_id").drop(
-            "seller_page", "seller_line", "section_no")
+            "seller_page", "seller_line", "section_no", "sale_parts")
         lake.write_partitions(lines, lake_paths.lines, SILVER_PARTITIONS)
         counts = scratch.materialize(
             latest.join(sales.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left").select(

@@ -1,0 +1,234 @@
+"""Decoding Bronze documents into report pages and sheet rows.
+
+Decoding is per file, so it runs in ``mapInPandas`` over Bronze rows: each
+task decodes the files of its partition and emits their pages (seller
+reports) or sheet rows (detail workbooks).  Everything after decoding is
+plain Spark.  Decoders are pluggable functions ``bytes -> pages`` /
+``bytes -> rows``:
+
+* seller reports: a PDF text extractor that keeps the layout (runs of spaces)
+  when ``pdfplumber`` is installed; otherwise documents whose text pages are
+  separated by form feeds (as exported by text-mode PDF tools);
+* workbooks: ``.xlsx`` is read with ``zipfile`` and ``xml.etree`` (first sheet,
+  shared strings, inline strings, numbers, booleans and date-formatted
+  numbers); legacy ``.xls`` needs ``xlrd``.
+
+A file no decoder can read yields no rows; :func:`decode_failures` lists them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storeledger.sources.tables import SCHEMAS
+
+PDF_MAGIC = b"%PDF"
+XLSX_MAGIC = b"PK\x03\x04"
+XLS_MAGIC = b"\xd0\xcf\x11\xe0"
+PAGE_BREAK = "\f"
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Built-in spreadsheet number formats that display dates or times.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+_EPOCH = dt.datetime(1899, 12, 30)
+
+
+# ---------------------------------------------------------------- seller reports
+
+
+def text_pages(content: bytes) -> list[str] | None:
+    """Pages of a text export: UTF-8 text with pages separated by form feeds."""
+    if content.startswith(PDF_MAGIC):
+        return None
+    try:
+        return content.decode("utf-8").split(PAGE_BREAK)
+    except UnicodeDecodeError:
+        return None
+
+
+def pdf_pages(content: bytes) -> list[str] | None:
+    """Layout-preserving text of each PDF page, when a PDF text extractor is installed."""
+    if not content.startswith(PDF_MAGIC):
+        return text_pages(content)
+    try:
+        import pdfplumber
+    except ImportError:
+        return None
+    with pdfplumber.open(io.BytesIO(content)) as pdf:
+        return [page.extract_text(layout=True) or "" for page in pdf.pages]
+
+
+def decode_report_pages(bronze: DataFrame, decoder: Callable[[bytes], list[str] | None] = pdf_pages) -> DataFrame:
+    """Report pages (the ``report_pages`` layout) of the seller reports in Bronze."""
+    schema = SCHEMAS["report_pages"]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc_id, filial, load_date, arrival_ts, content in zip(
+                batch["doc_id"], batch["filial"], batch["load_date"], batch["arrival_ts"], batch["content"],
+                strict=True,
+            ):
+                pages = decoder(bytes(content)) if content is not None else None
+                for page_no, text in enumerate(pages or [], start=1):
+                    out.append((doc_id, filial, load_date, arrival_ts, page_no, text))
+            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    cols = bronze.select("doc_id", "filial", "load_date", "arrival_ts", "content")
+    return cols.mapInPandas(decode, schema)
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    try:
+        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+    except KeyError:
+        return []
+    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    try:
+        root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    except KeyError:
+        return set()
+    custom = {}
+    for fmt in root.findall("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code))
+    dates = set()
+    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)):
+        fmt_id = int(xf.get("numFmtId", "0"))
+        if fmt_id in _DATE_FORMAT_IDS or custom.get(fmt_id, False):
+            dates.add(i)
+    return dates
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    sheet = workbook.find("m:sheets/m:sheet", _NS)
+    rel_id = sheet.get(_REL_NS)
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else "xl/" + target
+    return "xl/worksheets/sheet1.xml"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def xlsx_rows(content: bytes) -> list[list[tuple]] | None:
+    """Rows of the first sheet of an ``.xlsx`` workbook, each a list of (text, num, at) cells."""
+    if not content.startswith(XLSX_MAGIC):
+        return None
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        strings = _shared_strings(book)
+        dates = _date_styles(book)
+        sheet = ElementTree.fromstring(book.read(_first_sheet(book)))
+    rows = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        cells: dict[int, tuple] = {}
+        for c in row.findall("m:c", _NS):
+            kind, style = c.get("t", "n"), int(c.get("s", "0"))
+            value = c.find("m:v", _NS)
+            raw = value.text if value is not None else None
+            if kind == "s" and raw is not None:
+                cell = (strings[int(raw)], None, None)
+            elif kind == "inlineStr":
+                cell = ("".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")), None, None)
+            elif kind in ("str", "e") and raw is not None:
+                cell = (raw, None, None)
+            elif kind == "b" and raw is not None:
+                cell = (None, float(raw), None)
+            elif kind == "d" and raw is not None:
+                cell = (None, None, dt.datetime.fromisoformat(raw))
+            elif raw is not None and style in dates:
+                cell = (None, None, _EPOCH + dt.timedelta(days=float(raw)))
+            elif raw is not None:
+                cell = (None, float(raw), None)
+            else:
+                cell = (None, None, None)
+            cells[_column_index(c.get("r"))] = cell
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i, (None, None, None)) for i in range(width)])
+    return rows
+
+
+def xls_rows(content: bytes) -> list[list[tuple]] | None:
+    """Rows of the first sheet of a legacy ``.xls`` workbook, when ``xlrd`` is installed."""
+    if not content.startswith(XLS_MAGIC):
+        return None
+    try:
+        import xlrd
+    except ImportError:
+        return None
+    book = xlrd.open_workbook(file_contents=content)
+    sheet = book.sheet_by_index(0)
+    out = []
+    for r in range(sheet.nrows):
+        row = []
+        for c in range(sheet.ncols):
+            cell = sheet.cell(r, c)
+            if cell.ctype == xlrd.XL_CELL_TEXT:
+                row.append((cell.value, None, None))
+            elif cell.ctype == xlrd.XL_CELL_DATE:
+                row.append((None, None, xlrd.xldate_as_datetime(cell.value, book.datemode)))
+            elif cell.ctype in (xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_BOOLEAN):
+                row.append((None, float(cell.value), None))
+            else:
+                row.append((None, None, None))
+        out.append(row)
+    return out
+
+
+def workbook_rows(content: bytes) -> list[list[tuple]] | None:
+    """Rows of a workbook, recognising the format by its leading bytes."""
+    return xlsx_rows(content) if content.startswith(XLSX_MAGIC) else xls_rows(content)
+
+
+def decode_sheet_rows(bronze: DataFrame,
+                      decoder: Callable[[bytes], list[list[tuple]] | None] = workbook_rows) -> DataFrame:
+    """Sheet rows (the ``sheet_rows`` layout) of the detail workbooks in Bronze; row 0 is the header."""
+    schema = SCHEMAS["sheet_rows"]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc_id, filial, load_date, arrival_ts, content in zip(
+                batch["doc_id"], batch["filial"], batch["load_date"], batch["arrival_ts"], batch["content"],
+                strict=True,
+            ):
+                rows = decoder(bytes(content)) if content is not None else None
+                for row_no, cells in enumerate(rows or []):
+                    out.append((doc_id, filial, load_date, arrival_ts, row_no,
+                                [{"text": t, "num": n, "at": a} for t, n, a in cells]))
+            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    cols = bronze.select("doc_id", "filial", "load_date", "arrival_ts", "content")
+    return cols.mapInPandas(decode, schema)
+
+
+def decode_failures(bronze: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Bronze documents that produced no decoded rows (unknown format or missing decoder)."""
+    return bronze.select("doc_id", "path", "filial", "load_date", F.hex(F.substring("content", 1, 4)).alias("magic")) \
+        .join(decoded.select("doc_id").distinct(), "doc_id", "left_anti")
