@@ -164,3 +164,43 @@ def test_state_does_not_cross_documents(spark):
     rows = [("a", "X", 1, "VENDEDORA UM\nCLIENTE A  Pix  01/01/2024  1  " + M), ("b", "X", 1, "COMPRADOR B  Pix  01/01/2024  2  " + M)]
     got = kept_rows(spark, rows)
     assert got == [("a", "VENDEDORA UM", "CLIENTE A", "Pix", "1"), ("b", "Desconhecido", "COMPRADOR B", "Pix", "2")]
+
+
+def _random_documents(seed: int, docs: int) -> list[tuple]:
+    """Random multi-page documents built from the kinds of lines a report holds (all made up)."""
+    import random
+
+    rnd = random.Random(seed)
+    money = ["R$ 10,00", "R$1.234,56", "R$ 0,5", "R$ -1,00"]
+    kinds = [
+        lambda: f"{rnd.choice(['ANA', 'BIA LIMA', 'CLIENTE PADRAO', 'JOAO  A'])}  {rnd.choice(['Pix', 'A-Vista', 'Crédito'])}"
+                f"  {rnd.choice(['05/03/2024', '31/02/2024'])}  {rnd.choice(['1', '007'])}  "
+                + "  ".join(rnd.choice(money) for _ in range(3)),
+        lambda: rnd.choice(["LOJAS AURORA LTDA", "CNPJ 1", "Período: x", "RELATÓRIO", "05/03/2024", "Fone (88) 1",
+                            "a@b", "Vendedor  Supervisor", "VENDEDOR", "Cliente  Tipo"]),
+        lambda: rnd.choice(["Total Venda:  R$ 1,00", "TOTAL  VENDA: R$ 2,00", "total venda: R$ 3,00"]),
+        lambda: rnd.choice(["PEDRO  CHEFE", "  MARIA\tLUZ", "NOT A HEADER", "XX  Pix  05/03/2024  8  R$ 1,00"]),
+        lambda: rnd.choice(["", "   ", " "]),
+    ]
+    rows = []
+    for d in range(docs):
+        for page in range(1, rnd.randint(1, 4) + 1):
+            if rnd.random() < 0.1:
+                rows.append((f"d{d}", "X", page, rnd.choice([None, ""])))
+                continue
+            lines = [rnd.choice(kinds)() for _ in range(rnd.randint(0, 12))]
+            rows.append((f"d{d}", "X", page, "\n".join(lines)))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_random_documents_match_sequential_model(spark, seed):
+    rows = _random_documents(seed, 150)
+    classified = R.classify_lines(R.explode_lines(pages_df(spark, rows)), R.AURORA_LAYOUT)
+    got = sorted(
+        tuple(r) for r in classified.select(
+            "doc_id", "page_no", "line_no", "text", "is_end", "is_noise", "is_sale", "waiting", "seller", "kept"
+        ).collect()
+    )
+    expected = _model_rows([(d, p, t) for d, _, p, t in rows], R.AURORA_LAYOUT.letterhead_words)
+    assert got == expected
