@@ -24,16 +24,18 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_pages")
 
 
-def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT) -> tuple[DataFrame, DataFrame]:
+def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT,
+                  docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of ``pages`` and return ``(sales, classified_lines)``.
 
     ``sales`` has one row per kept sale line, in the Silver seller layout,
-    with ``filial`` derived from the document's branch name.
+    with ``filial`` derived from the document's branch name.  ``docs``
+    (``doc_id, filial, load_date``) may be given when already known.
     """
     lines = R.explode_lines(pages)
     classified = R.classify_lines(lines, layout)
     sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True))
-    docs = D.documents(pages).select("doc_id", "filial", "load_date")
+    docs = (D.documents(pages) if docs is None else docs).select("doc_id", "filial", "load_date")
     sales = sales.join(docs, "doc_id").select(
         F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
     )
@@ -42,7 +44,9 @@ def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT) ->
 
 def seller_silver_rows(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT) -> DataFrame:
     """Silver seller rows of the latest delivery of each branch and load day."""
-    sales, _ = extract_sales(D.latest_documents(pages), layout)
+    latest = D.latest_arrival_per_day(pages).select("doc_id", "filial", "load_date")
+    chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
+    sales, _ = extract_sales(chosen, layout, docs=latest)
     return sales
 
 
