@@ -46,6 +46,18 @@ def sales_by_branch_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_gold(spark, tables_dir).groupBy("filial", "vendedor").agg(*_sums())
 
 
+def delivered_sales_by_branch_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and commissions per branch and seller, computed from the delivered report text.
+
+    Same figures as :func:`sales_by_branch_seller`, but over the Gold rebuilt
+    from every delivered report applied in arrival order (see
+    :func:`storeledger.plans.gold.delivered_gold`).
+    """
+    from storeledger.plans.gold import delivered_gold, typed
+
+    return typed(delivered_gold(spark, tables_dir)).groupBy("filial", "vendedor").agg(*_sums())
+
+
 def daily_branch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per branch: count, amount, commissions and distinct customers."""
     return typed_gold(spark, tables_dir).groupBy("filial", "sale_day").agg(

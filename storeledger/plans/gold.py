@@ -217,3 +217,22 @@ def vanished_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).alias("m")
     present_day = missing.join(gold_days, M._same_day(missing, gold_days), "left_semi")
     return present_day.select("filial", "sale_day", "numero_venda", F.col("_o.id").alias("last_batch_id"))
+
+
+def delivered_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold seller rows rebuilt from the report text itself.
+
+    Every delivered report in ``report_pages`` is extracted and applied, in
+    order of arrival (ties by document), to the seller history, each
+    replacing the business days it carries -- the batch form of the
+    streaming refresh, from Bronze text to Gold in one plan.
+    """
+    from storeledger.plans.reports import extract_sales
+
+    pages = read_table(spark, tables_dir, "report_pages")
+    from storeledger.operators import deliveries as D
+
+    docs = D.documents(pages)
+    sales, _ = extract_sales(pages, docs=docs)
+    batch = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+    return M.replace_days(history(spark, tables_dir), batch, ts_col="arrival_ts", id_col="doc_id")
