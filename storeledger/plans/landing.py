@@ -17,6 +17,7 @@ from storeledger.functions.branches import (
     object_key,
 )
 from storeledger.operators import payloads as P
+from storeledger.operators.deliveries import documents
 from storeledger.sources.tables import read_table
 
 
@@ -59,11 +60,10 @@ def branch_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Bronze object key of every delivered report and workbook."""
     def keys(df: DataFrame, dataset: str, stem: str, ext: str) -> DataFrame:
-        docs = df.select("doc_id", "profile", "load_date").dropDuplicates(["doc_id"])
-        slug = branch_slug(F.col("profile"))
+        docs = documents(df)
         return docs.select(
-            "doc_id", F.lit(dataset).alias("dataset"), slug.alias("filial"), "load_date",
-            object_key(dataset, stem, ext, slug, F.col("load_date")).alias("object_key"),
+            "doc_id", F.lit(dataset).alias("dataset"), "filial", "load_date",
+            object_key(dataset, stem, ext, F.col("filial"), F.col("load_date")).alias("object_key"),
         )
 
     return keys(read_table(spark, tables_dir, "report_pages"), SELLER_DATASET, SELLER_FILE_STEM, SELLER_EXTENSION
