@@ -182,11 +182,53 @@ def read_seller_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "DetailLake",
     "SellerLake",
     "clear_partitions",
+    "load_detail_silver",
+    "publish_detail_gold",
     "load_seller_silver",
     "publish_seller_gold",
     "read_seller_gold",
     "read_seller_silver",
     "seed_days",
 ]
+
+
+@dataclass(frozen=True)
+class DetailLake:
+    """Folders of the detail dataset: Silver rows, Gold rows and the Gold day index."""
+
+    silver: str
+    gold: str
+    days: str
+
+
+def load_detail_silver(spark: SparkSession, sheets: DataFrame, lake_paths: DetailLake) -> DataFrame:
+    """Load Silver detail rows of the latest workbook of each branch and load day present in ``sheets``.
+
+    Rows keep the workbook's values by normalised column name (a map), so
+    workbooks with different columns share one table; a rerun replaces the
+    day's partition.  Returns rows written per (filial, load_date).
+    """
+    from storeledger.streaming.detail_refresh import detail_rows_by_name
+
+    latest = D.latest_arrival_per_day(sheets).select("doc_id")
+    rows = detail_rows_by_name(sheets.join(latest, "doc_id", "left_semi"))
+    with lake.ScratchTables(spark, "detail-silver") as scratch:
+        staged = scratch.materialize(rows)
+        lake.write_partitions(staged, lake_paths.silver, SILVER_PARTITIONS)
+        counts = staged.groupBy("filial", "load_date", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
+        return _log(spark, counts, lake_paths.silver + "_log", "detail_silver")
+
+
+def publish_detail_gold(spark: SparkSession, sheets: DataFrame, lake_paths: DetailLake) -> None:
+    """Replace, in Gold detail, the business days carried by the workbooks in ``sheets``.
+
+    The newest delivery of each (filial, sale_day) wins, whatever the order
+    in which workbooks are published; publishing the same workbooks again
+    changes nothing.
+    """
+    from storeledger.streaming.detail_refresh import DetailPaths, apply_workbooks
+
+    apply_workbooks(spark, sheets, DetailPaths(gold=lake_paths.gold, days=lake_paths.days, checkpoint=""))

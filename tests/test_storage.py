@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from pyspark.sql import functions as F
+
 from storeledger.plans import jobs
 from storeledger.sources import lake
 from tests.test_reports import GOLDEN_PAGE_1, GOLDEN_PAGE_2
@@ -97,3 +99,23 @@ def test_unreadable_history_fails(spark, scratch_dir):
     assert lake.read_or_empty(spark, os.path.join(scratch_dir, "absent"), jobs.S.TOTALS_SCHEMA).count() == 0
     with pytest.raises(AnalysisException):
         raise AnalysisException("probe")
+
+
+def test_detail_publish_keeps_latest_delivery_per_day(spark, scratch_dir, data_root):
+    from storeledger.plans import detail
+    from storeledger.sources.tables import read_table
+    from storeledger.streaming.detail_refresh import read_gold
+
+    tables = os.path.join(data_root, "sf0.001")
+    sheets = read_table(spark, tables, "sheet_rows")
+    paths = jobs.DetailLake(silver=f"{scratch_dir}/dsilver", gold=f"{scratch_dir}/dgold", days=f"{scratch_dir}/ddays")
+    counts = jobs.load_detail_silver(spark, sheets, paths)
+    assert counts.count() > 0
+    # Publish in two halves, newest first: the result must not depend on the order.
+    cut = "2025-10-01"
+    jobs.publish_detail_gold(spark, sheets.where(f"arrival_ts >= '{cut}'"), paths)
+    jobs.publish_detail_gold(spark, sheets.where(f"arrival_ts < '{cut}'"), paths)
+    got = {(r["filial"], r["sale_day"]): r["n"] for r in
+           read_gold(spark, paths.gold).groupBy("filial", "sale_day").agg(F.count("*").alias("n")).collect()}
+    expected = {(r["filial"], r["sale_day"]): r["rows"] for r in detail.detail_gold_day_sources(spark, tables).collect()}
+    assert got == expected
