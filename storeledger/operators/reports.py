@@ -151,7 +151,9 @@ def sale_parts(text: Column) -> Column:
     One regex evaluation gives both the test (the result differs from the
     line only when the whole line matched) and the fields.
     """
-    return F.regexp_replace(text, SALE_LINE_PATTERN, _FIELD_SEP.join(f"${i}" for i in range(1, 8)))
+    # Every sale line holds "R$": other lines skip the regex.
+    replaced = F.regexp_replace(text, SALE_LINE_PATTERN, _FIELD_SEP.join(f"${i}" for i in range(1, 8)))
+    return F.when(text.contains("R$"), replaced).otherwise(text)
 
 
 def is_sale_line(text: Column) -> Column:

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators import reports as R
-from storeledger.plans.reports import extract_sales
 from storeledger.sources import lake
-from storeledger.sources.tables import SELLER_COLUMNS
+from storeledger.sources.tables import SALE_FIELDS, SELLER_COLUMNS
 from storeledger.streaming import seller_refresh as S
 from storeledger.streaming.versioned import replace_newer_days, seed_days
 
@@ -88,11 +87,13 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
     latest = D.latest_arrival_per_day(pages).select("filial", "load_date", "doc_id")
     with lake.ScratchTables(spark, "seller-silver") as scratch:
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
-        sales, classified = extract_sales(chosen, layout)
-        sales = scratch.materialize(sales)
-        lines = classified.join(D.documents(chosen).select("doc_id", "filial", "load_date"), "doc_id").drop(
-            "seller_page", "seller_line", "section_no", "sale_parts")
+        # Classified once, then both outputs are read from the written table.
+        classified = scratch.materialize(R.classify_lines(R.explode_lines(chosen), layout).join(latest, "doc_id"))
+        lines = classified.drop("seller_page", "seller_line", "section_no", "sale_parts")
         lake.write_partitions(lines, lake_paths.lines, SILVER_PARTITIONS)
+        sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True)).select(
+            F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
+        )
         counts = scratch.materialize(
             latest.join(sales.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left").select(
                 "filial", "load_date", "doc_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
