@@ -369,8 +369,10 @@ def dropped_sale_lines(classified: DataFrame) -> DataFrame:
 
 
 def printed_total(text: Column) -> Column:
-    """Amount after the last ``R$`` of a line, as decimal(18,2)."""
-    return F.when(text.contains("R$"), parse_money(F.substring_index(text, "R$", -1)))
+    """The amount printed after the last ``R$`` of a line, as decimal(18,2) (null if unreadable)."""
+    after = F.substring_index(text, "R$", -1)
+    amount = F.regexp_extract(after, "^" + WS + r"*(-?[\p{Nd}.,]+)", 1)
+    return F.when(text.contains("R$"), parse_money(amount))
 
 
 def report_total_reconciliation(classified: DataFrame) -> DataFrame:

@@ -204,3 +204,62 @@ def test_random_documents_match_sequential_model(spark, seed):
     )
     expected = _model_rows([(d, p, t) for d, _, p, t in rows], R.AURORA_LAYOUT.letterhead_words)
     assert got == expected
+
+
+def _money(text):
+    import decimal
+    import re as _re
+
+    cleaned = _re.sub(r"R\$|\.|\s", "", text).replace(",", ".")
+    try:
+        return decimal.Decimal(cleaned).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    except decimal.InvalidOperation:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sections_totals_and_drops_match_model(spark, data_root, folder):
+    import decimal
+    import re as _re
+
+    tables = os.path.join(data_root, folder)
+    pages = [(r["doc_id"], r["page_no"], r["text"]) for r in
+             RP._pages(spark, tables).select("doc_id", "page_no", "text").collect()]
+    docs = defaultdict(dict)
+    for doc_id, page_no, text in pages:
+        docs[doc_id][page_no] = text
+    sections, totals, drops = {}, {}, {}
+    for doc_id, doc_pages in docs.items():
+        opener, kept_sum, kept_n = None, decimal.Decimal("0.00"), 0
+        for r in classify(document_lines(list(doc_pages.items())), R.AURORA_LAYOUT.letterhead_words):
+            key = (doc_id, r["page_no"], r["line_no"])
+            sets = r["waiting"] and not (r["is_end"] or r["is_noise"] or r["is_sale"])
+            if sets:
+                opener = key
+                sections[key] = (r["seller"], 0)
+            if r["kept"]:
+                if opener is not None:
+                    sections[opener] = (sections[opener][0], sections[opener][1] + 1)
+                amount = _money(r["fields"][4])
+                kept_sum += amount if amount is not None else 0
+                kept_n += 1
+            if r["is_end"]:
+                m = _re.match(r"\s*(-?[\d.,]+)", r["text"].rsplit("R$", 1)[1]) if "R$" in r["text"] else None
+                printed = _money(m.group(1)) if m else None
+                diff = None if printed is None else printed - kept_sum
+                totals[key] = (r["seller"], printed, kept_sum, kept_n, diff)
+                kept_sum, kept_n = decimal.Decimal("0.00"), 0
+            if not r["kept"] and _re.search(r"\d{2}/\d{2}/\d{4}", r["text"]) and "R$" in r["text"]:
+                reason = ("noise_while_waiting" if r["is_sale"] and r["waiting"] and r["is_noise"] else
+                          "became_seller" if sets else "section_end" if r["is_end"] else "no_match")
+                drops[key] = reason
+    got_sections = {(r["doc_id"], r["page_no"], r["line_no"]): (r["seller"], r["sales"])
+                    for r in RP.seller_sections(spark, tables).collect()}
+    assert got_sections == sections
+    got_totals = {(r["doc_id"], r["page_no"], r["line_no"]): (r["seller"], r["printed"], r["extracted"], r["kept"],
+                                                             r["diff"])
+                  for r in RP.report_total_reconciliation(spark, tables).collect()}
+    assert got_totals == totals
+    got_drops = {(r["doc_id"], r["page_no"], r["line_no"]): r["reason"]
+                 for r in RP.dropped_sale_lines(spark, tables).collect()}
+    assert got_drops == drops
