@@ -109,5 +109,6 @@ def land_detail_workbooks(captures: DataFrame) -> DataFrame:
 
 def sessions_without(captures: DataFrame, landed: DataFrame) -> DataFrame:
     """Fetch sessions that produced no report, for the load log."""
-    return captures.select("capture_id", "profile").distinct().join(landed.select("capture_id"), "capture_id",
-                                                                     "left_anti")
+    sessions = captures.groupBy("capture_id").agg(F.max("profile").alias("profile"),
+                                                   F.min("captured_at").alias("started_at"))
+    return sessions.join(landed.select("capture_id"), "capture_id", "left_anti")

@@ -178,6 +178,26 @@ def _log(spark: SparkSession, counts: DataFrame, log_dir: str, step: str) -> Dat
     return logged.select(F.from_json("counts", counts.schema).alias("c")).select("c.*")
 
 
+def land_captured_reports(spark: SparkSession, captures: DataFrame, bronze_dir: str,
+                          workbooks: bool = False) -> DataFrame:
+    """Append the report of each fetch session to Bronze; return the sessions that produced none.
+
+    The first PDF (or, with ``workbooks``, the first workbook) of each session
+    is appended under its dated object key, partitioned by load day.  Earlier
+    arrivals are kept, and sessions already in Bronze are not landed again,
+    so a rerun over the same captures adds nothing.
+    """
+    from storeledger.operators import payloads as P
+
+    landed = P.land_detail_workbooks(captures) if workbooks else P.land_seller_reports(captures)
+    with lake.ScratchTables(spark, "captured-reports") as scratch:
+        present = lake.read_or_empty(spark, bronze_dir, landed.schema).select("capture_id")
+        staged = scratch.materialize(landed.join(present, "capture_id", "left_anti"))
+        staged.write.mode("append").partitionBy("load_date").parquet(bronze_dir)
+    bronze = spark.read.schema(landed.schema).parquet(bronze_dir)
+    return P.sessions_without(captures, bronze)
+
+
 def read_seller_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     return S.read_gold(spark, gold_dir)
 

@@ -61,11 +61,6 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Append rows to a partitioned table (earlier rows are kept)."""
-    df.repartition(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/storeledger/{name}-{uuid.uuid4().hex}"

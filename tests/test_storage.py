@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storeledger.plans import jobs
 from storeledger.sources import lake
-from tests.test_reports import GOLDEN_PAGE_1, GOLDEN_PAGE_2
 
 PAGE_SCHEMA = "doc_id string, profile string, load_date date, arrival_ts timestamp_ntz, page_no int, text string"
 HIST_SCHEMA = ("vendedor string, cliente string, tipo_venda string, data_venda string, numero_venda string, "
@@ -119,3 +118,20 @@ def test_detail_publish_keeps_latest_delivery_per_day(spark, scratch_dir, data_r
            read_gold(spark, paths.gold).groupBy("filial", "sale_day").agg(F.count("*").alias("n")).collect()}
     expected = {(r["filial"], r["sale_day"]): r["rows"] for r in detail.detail_gold_day_sources(spark, tables).collect()}
     assert got == expected
+
+
+def test_captured_reports_land_once(spark, scratch_dir, data_root):
+    from storeledger.plans import landing
+    from storeledger.sources.tables import read_table
+
+    tables = os.path.join(data_root, "odd")
+    captures = read_table(spark, tables, "captures")
+    bronze_dir = os.path.join(scratch_dir, "bronze_reports")
+    missing = jobs.land_captured_reports(spark, captures, bronze_dir)
+    expected = landing.land_seller_reports(spark, tables)
+    assert spark.read.parquet(bronze_dir).count() == expected.count()
+    no_report = {r["capture_id"] for r in captures.select("capture_id").distinct().collect()} - {
+        r["capture_id"] for r in expected.collect()}
+    assert {r["capture_id"] for r in missing.collect()} == no_report
+    jobs.land_captured_reports(spark, captures, bronze_dir)
+    assert spark.read.parquet(bronze_dir).count() == expected.count()
