@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from storeledger.plans import landing, landing_sql, reports
+from storeledger.plans import detail, detail_sql, landing, landing_sql, reports
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -28,3 +28,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     tables = os.path.join(data_root, folder)
     assert_same_rows(query(spark, tables), duck(tables), sql)
+
+
+DETAIL_CASES = [
+    (detail.normalize_headers, detail_sql.NORMALIZE_HEADERS_SQL),
+    (detail.header_collisions, detail_sql.HEADER_COLLISIONS_SQL),
+    (detail.missing_date_column, detail_sql.MISSING_DATE_COLUMN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", DETAIL_CASES, ids=[q.__name__ for q, _ in DETAIL_CASES])
+def test_detail_matches_reference_sql(spark, data_root, folder, query, sql):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(query(spark, tables), duck(tables), sql)
