@@ -37,6 +37,7 @@ and the seller is the last name set while waiting.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -273,7 +274,8 @@ def _document_level(scanned: DataFrame) -> DataFrame:
     return pages
 
 
-def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT,
+                   cut: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label report lines with the state machine.
 
     Input: ``doc_id, page_no, line_no, text`` (plus any extra columns).
@@ -283,8 +285,14 @@ def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> Da
     columns ``seller_page, seller_line`` (the line that set the current seller,
     null before the first) and ``section_no`` (number of end lines before this
     one in the document).
+
+    Both levels read the page-level scan.  ``cut`` (for instance
+    :meth:`storeledger.sources.lake.ScratchTables.materialize`) may write it
+    once so that it is not computed twice; without it the plan stays lazy.
     """
     scanned = _page_level(line_flags(lines, layout))
+    if cut is not None:
+        scanned = cut(scanned)
     carried = _document_level(scanned)
     joined = scanned.join(carried, ["doc_id", "page_no"], "inner")
     waiting = F.when(F.col("_in_waiting"), F.coalesce("_local_before", F.lit(True))).otherwise(

@@ -88,7 +88,9 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
     with lake.ScratchTables(spark, "seller-silver") as scratch:
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
         # Classified once, then both outputs are read from the written table.
-        classified = scratch.materialize(R.classify_lines(R.explode_lines(chosen), layout).join(latest, "doc_id"))
+        classified = scratch.materialize(
+            R.classify_lines(R.explode_lines(chosen), layout, scratch.materialize).join(latest, "doc_id")
+        )
         lines = classified.drop("seller_page", "seller_line", "section_no", "sale_parts")
         lake.write_partitions(lines, lake_paths.lines, SILVER_PARTITIONS)
         sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True)).select(

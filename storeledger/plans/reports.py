@@ -25,15 +25,16 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT,
-                  docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                  docs: DataFrame | None = None, cut=None) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of ``pages`` and return ``(sales, classified_lines)``.
 
     ``sales`` has one row per kept sale line, in the Silver seller layout,
     with ``filial`` derived from the document's branch name.  ``docs``
-    (``doc_id, filial, load_date``) may be given when already known.
+    (``doc_id, filial, load_date``) may be given when already known;
+    ``cut`` is passed to :func:`storeledger.operators.reports.classify_lines`.
     """
     lines = R.explode_lines(pages)
-    classified = R.classify_lines(lines, layout)
+    classified = R.classify_lines(lines, layout, cut)
     sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True))
     docs = (D.documents(pages) if docs is None else docs).select("doc_id", "filial", "load_date")
     sales = sales.join(docs, "doc_id").select(

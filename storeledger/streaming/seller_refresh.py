@@ -32,9 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from storeledger.functions.values import parse_money
+from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators import reports as R
 from storeledger.plans.reports import extract_sales
+from storeledger.sources.lake import ScratchTables
 from storeledger.sources.tables import SCHEMAS, SELLER_COLUMNS
 from storeledger.streaming.versioned import index_schema, replace_newer_days, seed_days
 
@@ -100,17 +102,18 @@ def apply_deliveries(spark: SparkSession, pages: DataFrame, paths: RefreshPaths,
     ``pages`` are decoded report pages of whole deliveries.  Idempotent: the
     same deliveries applied again leave Gold and the totals unchanged.
     """
-    sales, _ = extract_sales(pages, layout)
-    docs = pages.select("doc_id", "arrival_ts").distinct()
-    batch = M.with_sale_day(sales.join(docs, "doc_id"))
-    fresh = M.latest_batch_rows(batch, ts_col="arrival_ts", id_col="doc_id").select(
-        *[c for c in SELLER_COLUMNS if c != "filial"],
-        F.col("arrival_ts").alias("src_ts"),
-        F.col("doc_id").alias("src_id"),
-        "filial",
-        "sale_day",
-    )
-    replace_newer_days(spark, fresh, paths.gold, paths.totals, GOLD_STORE_SCHEMA, daily_totals, TOTALS_SCHEMA)
+    with ScratchTables(spark, "deliveries") as scratch:
+        docs = D.documents(pages)
+        sales, _ = extract_sales(pages, layout, docs=docs, cut=scratch.materialize)
+        batch = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+        fresh = M.latest_batch_rows(batch, ts_col="arrival_ts", id_col="doc_id").select(
+            *[c for c in SELLER_COLUMNS if c != "filial"],
+            F.col("arrival_ts").alias("src_ts"),
+            F.col("doc_id").alias("src_id"),
+            "filial",
+            "sale_day",
+        )
+        replace_newer_days(spark, fresh, paths.gold, paths.totals, GOLD_STORE_SCHEMA, daily_totals, TOTALS_SCHEMA)
 
 
 def start_seller_refresh(spark: SparkSession, landing_dir: str, history: DataFrame, paths: RefreshPaths,
