@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.values import integer_text
 from storeledger.operators import workbooks as W
-from storeledger.operators.merge import apply_order
+from storeledger.operators.merge import apply_order, latest_batch_rows
 from storeledger.plans.gold import batches, history, seller_gold
 from storeledger.sources.tables import read_table
 
@@ -188,8 +188,6 @@ def detail_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detail_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold detail rows: for each branch and business day, the rows of its latest delivery."""
-    from storeledger.operators.merge import latest_batch_rows
-
     sheets = _sheets(spark, tables_dir)
     silver = wide_rows(sheets, silver_columns(sheets), need_date=True)
     return latest_batch_rows(silver, ts_col="arrival_ts", id_col="doc_id")
