@@ -84,3 +84,11 @@ def test_closed_form_equals_sequential_replay(spark, seed):
     union_form = M.latest_batch_rows(b).select("filial", "sale_day", "v").unionByName(
         M.drop_reloaded_days(h, b).select("filial", "sale_day", "v"))
     assert sorted(rows(union_form), key=str) == expected
+
+
+def test_missing_column_gives_nulls(spark):
+    history = spark.createDataFrame([("a", "d1", 1)], SCHEMA)
+    t = dt.datetime(2024, 1, 1)
+    batch = spark.createDataFrame([("k", t, "a", "d2", 2, "x")], BATCH_SCHEMA + ", extra string")
+    merged = M.replace_days(history, batch, columns=["filial", "sale_day", "v", "extra"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", "d1", 1, None), ("a", "d2", 2, "x")]

@@ -135,3 +135,17 @@ def test_captured_reports_land_once(spark, scratch_dir, data_root):
     assert {r["capture_id"] for r in missing.collect()} == no_report
     jobs.land_captured_reports(spark, captures, bronze_dir)
     assert spark.read.parquet(bronze_dir).count() == expected.count()
+
+
+def test_published_gold_equals_dataframe_merge(spark, scratch_dir, data_root):
+    from storeledger.plans import gold
+    from storeledger.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.001")
+    paths = lake_at(scratch_dir)
+    history = read_table(spark, tables, "seller_history")
+    batches = read_table(spark, tables, "seller_batches")
+    jobs.publish_seller_gold(spark, history, batches, paths)
+    stored = sorted(map(tuple, jobs.read_seller_gold(spark, paths.gold).collect()), key=str)
+    merged = sorted(map(tuple, gold.sellers_to_gold(spark, tables).collect()), key=str)
+    assert stored == merged
