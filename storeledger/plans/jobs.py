@@ -64,7 +64,7 @@ def clear_partitions(spark: SparkSession, path: str, df_schema, partitions: list
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY "
-        f"({', '.join(part_cols)}) LOCATION '{path}'"
+        f"({', '.join(part_cols)}) LOCATION {_sql_literal(path)}"
     )
     try:
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
