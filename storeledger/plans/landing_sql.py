@@ -99,3 +99,14 @@ SELECT capture_id, {_slug('profile')} AS filial, CAST(captured_at AS DATE) AS lo
          || 'venda_detalhada_' || strftime(CAST(captured_at AS DATE), '%Y-%m-%d') || '.xlsx' AS object_key,
        content
 FROM first_book"""
+
+DELIVERY_CALENDAR_SQL = f"""WITH {_DOCS},
+sheet_docs AS (
+    SELECT doc_id, {_slug('max(profile)')} AS filial, max(load_date) AS load_date, max(arrival_ts) AS arrival_ts
+    FROM sheet_rows GROUP BY doc_id),
+s AS (SELECT filial, load_date, count(*) AS n, max(arrival_ts) AS last FROM docs GROUP BY ALL),
+d AS (SELECT filial, load_date, count(*) AS n, max(arrival_ts) AS last FROM sheet_docs GROUP BY ALL)
+SELECT coalesce(s.filial, d.filial) AS filial, coalesce(s.load_date, d.load_date) AS load_date,
+       coalesce(s.n, 0) AS seller_deliveries, coalesce(d.n, 0) AS detail_deliveries,
+       s.last AS last_seller_arrival, d.last AS last_detail_arrival
+FROM s FULL OUTER JOIN d ON s.filial = d.filial AND s.load_date = d.load_date"""

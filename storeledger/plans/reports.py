@@ -125,6 +125,28 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_arrivals(_pages(spark, tables_dir), read_table(spark, tables_dir, "sheet_rows"))
 
 
+def delivery_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and load day: seller reports and workbooks delivered, and when the last of each landed.
+
+    Days with only one kind of delivery show zero for the other, so gaps in
+    the portal's deliveries stand out.
+    """
+    def per_day(docs: DataFrame, kind: str) -> DataFrame:
+        return docs.groupBy("filial", "load_date").agg(
+            F.count(F.lit(1)).alias(f"{kind}_deliveries"), F.max("arrival_ts").alias(f"last_{kind}_arrival")
+        )
+
+    seller = per_day(D.documents(_pages(spark, tables_dir)), "seller")
+    detail = per_day(D.documents(read_table(spark, tables_dir, "sheet_rows")), "detail")
+    both = seller.join(detail, ["filial", "load_date"], "full")
+    return both.select(
+        "filial", "load_date",
+        F.coalesce("seller_deliveries", F.lit(0)).alias("seller_deliveries"),
+        F.coalesce("detail_deliveries", F.lit(0)).alias("detail_deliveries"),
+        "last_seller_arrival", "last_detail_arrival",
+    )
+
+
 def sellers_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver seller rows: the latest report of each branch and load day, one row per sale."""
     return seller_silver_rows(_pages(spark, tables_dir))

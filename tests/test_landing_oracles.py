@@ -14,6 +14,7 @@ CASES = [
     (reports.latest_arrival_per_day, landing_sql.LATEST_ARRIVAL_PER_DAY_SQL),
     (reports.distinct_report_pages, landing_sql.DISTINCT_REPORT_PAGES_SQL),
     (reports.late_arrivals, landing_sql.LATE_ARRIVALS_SQL),
+    (reports.delivery_calendar, landing_sql.DELIVERY_CALENDAR_SQL),
     (landing.branch_slugs, landing_sql.BRANCH_SLUGS_SQL),
     (landing.bronze_object_keys, landing_sql.BRONZE_OBJECT_KEYS_SQL),
     (landing.classify_payloads, landing_sql.CLASSIFY_PAYLOADS_SQL),
