@@ -37,7 +37,8 @@ def apply_order(ts_col: str = "loaded_at", id_col: str = "batch_id") -> Column:
     return F.struct(F.col(ts_col).alias("ts"), F.col(id_col).alias("id"))
 
 
-def _same_day(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()) -> Column:
+def same_day(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()) -> Column:
+    """Join condition: same branch, same business day (null days match), and equal ``extra`` columns."""
     cond = (left["filial"] == right["filial"]) & left["sale_day"].eqNullSafe(right["sale_day"])
     for c in extra:
         cond = cond & (left[c] == right[c])
@@ -53,7 +54,7 @@ def drop_reloaded_days(history: DataFrame, batches: DataFrame) -> DataFrame:
     """History rows whose branch and day no batch reloads (null days match null)."""
     days = batch_days(batches).alias("d")
     h = history.alias("h")
-    return h.join(days, _same_day(h, days), "left_anti")
+    return h.join(days, same_day(h, days), "left_anti")
 
 
 def last_batch_per_day(batches: DataFrame, ts_col: str = "loaded_at", id_col: str = "batch_id") -> DataFrame:
@@ -71,7 +72,7 @@ def latest_batch_rows(batches: DataFrame, ts_col: str = "loaded_at", id_col: str
     """All rows, repeats included, of the last batch holding each (filial, sale_day)."""
     winners = last_batch_per_day(batches, ts_col, id_col).select("filial", "sale_day", id_col).alias("w")
     b = batches.alias("b")
-    return b.join(winners, _same_day(b, winners, (id_col,)), "left_semi")
+    return b.join(winners, same_day(b, winners, (id_col,)), "left_semi")
 
 
 def replace_days(history: DataFrame, batches: DataFrame, ts_col: str = "loaded_at", id_col: str = "batch_id",
@@ -114,7 +115,7 @@ def merge_counts(history: DataFrame, batches: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("filial", "sale_day").orderBy("_order")
     d = per_day.alias("d")
     h = hist_day.alias("h")
-    per_day = d.join(h, _same_day(d, h), "left").select(
+    per_day = d.join(h, same_day(d, h), "left").select(
         "d.*", F.coalesce(F.col("h._hist_rows"), F.lit(0)).alias("_hist_rows")
     )
     per_day = per_day.withColumn(

@@ -165,11 +165,11 @@ def intraday_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     cur = numbers.alias("c")
     p = pairs.select("filial", "sale_day", "batch_id", "prev_batch_id").alias("p")
     # Numbers of each batch, paired with the batch that precedes it on the same day.
-    cur_nums = cur.join(p, M._same_day(cur, p, ("batch_id",))).select(
+    cur_nums = cur.join(p, M.same_day(cur, p, ("batch_id",))).select(
         "c.filial", "c.sale_day", "c.batch_id", "p.prev_batch_id", "c.numero_venda"
     )
     prev_nums = numbers.alias("n").join(
-        p, M._same_day(numbers.alias("n"), p) & (F.col("n.batch_id") == F.col("p.prev_batch_id"))
+        p, M.same_day(numbers.alias("n"), p) & (F.col("n.batch_id") == F.col("p.prev_batch_id"))
     ).select("n.filial", "n.sale_day", F.col("p.batch_id").alias("batch_id"), "p.prev_batch_id", "n.numero_venda")
 
     keys = ["filial", "sale_day", "batch_id", "numero_venda"]
@@ -188,7 +188,7 @@ def intraday_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 
     def attach(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
         l_, r_ = left.alias("l"), right.alias("r")
-        return l_.join(r_, M._same_day(l_, r_, ("batch_id",)), "left").select("l.*", F.col(f"r.{col}"))
+        return l_.join(r_, M.same_day(l_, r_, ("batch_id",)), "left").select("l.*", F.col(f"r.{col}"))
 
     out = attach(attach(pairs, added, "added"), removed, "removed")
     return out.select(
@@ -213,9 +213,9 @@ def vanished_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold_days = gold.select("filial", "sale_day").distinct().alias("gd")
     c = candidates.alias("c")
     missing = c.join(
-        gold_numbers, M._same_day(c, gold_numbers, ("numero_venda",)), "left_anti"
+        gold_numbers, M.same_day(c, gold_numbers, ("numero_venda",)), "left_anti"
     ).alias("m")
-    present_day = missing.join(gold_days, M._same_day(missing, gold_days), "left_semi")
+    present_day = missing.join(gold_days, M.same_day(missing, gold_days), "left_semi")
     return present_day.select("filial", "sale_day", "numero_venda", F.col("_o.id").alias("last_batch_id"))
 
 
