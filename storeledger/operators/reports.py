@@ -240,17 +240,25 @@ def _page_level(flags: DataFrame) -> DataFrame:
         "*",
         F.last(F.when(F.col("_candidate") & waiting_t, seller_line), ignorenulls=True).over(upto).alias("_seller_t"),
         F.last(F.when(F.col("_candidate") & waiting_f, seller_line), ignorenulls=True).over(upto).alias("_seller_f"),
-        F.last(F.col("_event"), ignorenulls=True).over(upto).alias("_local_after"),
     )
     return scanned
 
 
 def _document_level(scanned: DataFrame) -> DataFrame:
     """Carry state across pages: one summary row per page, scanned per document."""
+    # Built from the first window pass only (the state before each line), so
+    # the summary branch does not need the second pass.
+    name = F.struct(F.col("page_no").alias("sp"), F.col("line_no").alias("sl"),
+                    first_column(F.col("text")).alias("name"))
+    sets_t = F.col("_candidate") & F.coalesce(F.col("_local_before"), F.lit(True))
+    sets_f = F.col("_candidate") & F.coalesce(F.col("_local_before"), F.lit(False))
     pages = scanned.groupBy("doc_id", "page_no").agg(
-        F.max_by("_local_after", "line_no").alias("_page_state"),
-        F.max_by("_seller_t", "line_no").alias("_page_seller_t"),
-        F.max_by("_seller_f", "line_no").alias("_page_seller_f"),
+        F.max(F.when(F.col("_event").isNotNull(), F.struct(F.col("line_no").alias("k"), F.col("_event").alias("v"))))
+        .getField("v").alias("_page_state"),
+        F.max(F.when(sets_t, F.struct(F.col("line_no").alias("k"), name.alias("v")))).getField("v")
+        .alias("_page_seller_t"),
+        F.max(F.when(sets_f, F.struct(F.col("line_no").alias("k"), name.alias("v")))).getField("v")
+        .alias("_page_seller_f"),
         F.sum(F.col("is_end").cast("int")).alias("_page_ends"),
     )
     by_doc = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
