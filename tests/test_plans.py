@@ -13,6 +13,7 @@ QUERIES = [
     reports.dropped_sale_lines, reports.report_total_reconciliation, reports.seller_supervisor_pairs,
     reports.preview_report_lines, reports.report_page_inventory, reports.latest_arrival_per_day,
     reports.sellers_to_silver, reports.load_counts, reports.unknown_seller_sales, reports.backfill_sellers,
+    reports.delivery_calendar, reports.late_arrivals, runs.refresh_all_branches, detail.detail_to_gold,
     gold.sellers_to_gold, gold.replay_merges_in_order, gold.latest_batch_wins, gold.merge_counts, gold.gold_as_of,
     gold.typed_seller_sales, gold.invalid_sale_values, gold.gold_preview, gold.intraday_snapshot_changes,
     gold.vanished_sales, gold.delivered_gold,
