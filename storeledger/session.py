@@ -7,6 +7,8 @@ builds a small local session for development and tests.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (coalescing small shuffle
@@ -65,8 +67,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables."""
+    """The shared folder the cluster names for checkpoints and work tables.
+
+    A local session without one gets a folder of its own; on a cluster the
+    setting is required, since executors cannot see a folder of one machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
         raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder for their state")
+    root = tempfile.mkdtemp(prefix="storeledger-")
+    spark.conf.set("spark.checkpoint.dir", root)
     return root
