@@ -98,7 +98,7 @@ def train(texts: list[bytes], labels: np.ndarray, n_filters: int = 24, steps: in
     return net
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> tuple[list[bytes], np.ndarray]:
+def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 30_000) -> tuple[list[bytes], np.ndarray]:
     """A sample of labelled documents outside the held-out fold, picked by the hash of their ids."""
     picked = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), 5, 0))
@@ -119,22 +119,37 @@ def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_c
     return [t.encode() for t in rows["text"]], rows["quality"].to_numpy(float)
 
 
+def text_scores(tables: np.ndarray, net: ByteConvolution, texts: pa.Array) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for first, last, data, starts in text_slices(texts, 1 << 17):
+        codes, chunk = chunk_codes(data, starts)
+        pooled = np.maximum.reduceat(net.responses(tables, codes), chunk[:-1], axis=0)
+        scores[first:last] = net.probability(pooled)
+    return scores
+
+
 def score(docs: DataFrame, net: ByteConvolution) -> DataFrame:
     """Probability that a text is good, for every row of ``docs``; a null text counts as empty."""
     tables = net.tables()
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for first, last, data, starts in text_slices(batch.column("text"), 1 << 17):
-                codes, chunk = chunk_codes(data, starts)
-                pooled = np.maximum.reduceat(net.responses(tables, codes), chunk[:-1], axis=0)
-                scores[first:last] = net.probability(pooled)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(text_scores(tables, net, batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_batches, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, net: ByteConvolution, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``."""
+    tables = net.tables()
+
+    def filter_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(tables, net, batch.column("text")) >= threshold))
+
+    return docs.mapInArrow(filter_batches, docs.schema)
+
+
 def classify(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 30_000, threshold: float = 0.3) -> DataFrame:
     """Train on labelled documents and score all of ``docs``.
 

@@ -33,11 +33,11 @@ RULES = [
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules are made of to ``doc_id`` and drop the text."""
+    """The counts that the rules are made of, beside each whole row as ``document``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     spaced = F.translate(text, BLANKS, " " * len(BLANKS))
     split = docs.select(
-        "doc_id",
+        F.struct("*").alias("document"),
         F.length(text).alias("n_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.array_remove(F.split(spaced, " "), "").alias("words"),
@@ -71,7 +71,7 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda sofar: sofar["words"],
     )
     return repeated.select(
-        "doc_id",
+        "document",
         n_words.cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -98,6 +98,11 @@ def passes(rules: list[tuple[str, float | None, float | None]]) -> Column:
     return reduce(and_, bounds, F.lit(True))
 
 
+def fails() -> Column:
+    """Whether a text is too short, or mostly made of repeated three-word windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def apply_rules(docs: DataFrame, rules: list[tuple[str, float | None, float | None]] | None = None) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
@@ -106,21 +111,25 @@ def apply_rules(docs: DataFrame, rules: list[tuple[str, float | None, float | No
     pass every rule of the threshold table.  Null and empty texts have no words
     and fail.  Each row is judged on its own, repeated rows alike.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measure(docs).select(
-        "doc_id",
+        "document.doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & passes(RULES if rules is None else rules)).alias("kept"),
+        fails().alias("base_failed"),
+        (~fails() & passes(RULES if rules is None else rules)).alias("kept"),
         "n_stop_words",
         "n_lines",
     )
 
 
+def keep_passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`apply_rules` keeps."""
+    return measure(docs).where(~fails() & passes(RULES)).select("document.*")
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures and verdict of every document."""
     return apply_rules(read_documents(spark, tables_dir))

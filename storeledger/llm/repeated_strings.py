@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeledger.llm.fingerprints import names, sliding
 from storeledger.llm.texts import NO_ID, read_documents, text_slices, work_table
@@ -165,8 +166,8 @@ def cut_repeats(reach: int, keep_characters: bool):
                 totals.append((len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())))
             counts = zip(*totals, strict=True) if totals else [[]] * 3
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in counts]],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                [batch.column("document"), pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in counts]],
+                ["document", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
     return cut
@@ -177,9 +178,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
 
     Earlier means in a document with a smaller ``doc_id``, or further to the
     front of the same one; strings are compared as they stand in the input.
-    Returns ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes`` of the
-    input, ``n_removed`` and ``n_spans`` (removed runs), one row per row of
-    ``docs``.  With ``keep_characters`` a character is cut whole or not at all,
+    Returns ``document`` (all columns but the text), ``kept`` (the remaining
+    bytes), ``n_bytes`` of the input, ``n_removed`` and ``n_spans`` (removed
+    runs), one row per row of ``docs``.  With ``keep_characters`` a character is cut whole or not at all,
     so ``kept`` stays valid UTF-8.
 
     Null texts are empty, a null id comes before all others.  Rows that repeat
@@ -191,7 +192,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
         raise ValueError("min_bytes must be an even number from 4 on")
     half = min_bytes // 2
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
         F.shiftright(F.crc32(F.coalesce("text", F.lit("")).cast("binary")), 1).alias("version"),
         "text",
@@ -200,7 +201,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
     # Half-length strings at picked positions: those with a unique name are settled.
     same_name = Window.partitionBy("name")
     shared = (
-        texts.mapInArrow(sampled_positions(half), NAMED)
+        texts.select("key", "version", "text")
+        .mapInArrow(sampled_positions(half), NAMED)
         .withColumns({"n": F.count("*").over(same_name), "mixed": F.min("longer").over(same_name) != F.max("longer").over(same_name)})
         .where("repeated or n > 1")
     )
@@ -210,19 +212,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
     places = work_table(by_document(judged, covered=F.col("covered"), edges=~F.col("covered")), "repeat-places")
 
     # At the edges, full-length strings are compared one by one.
-    at_edges = texts.drop("doc_id").join(places.where(F.size("edges") > 0), ["key", "version"])
+    at_edges = texts.join(places.where(F.size("edges") > 0), ["key", "version"])
     compared = at_edges.select("key", "version", "text", "edges").mapInArrow(open_strings(half), NAMED)
     later = compared.withColumn("place", F.rank().over(in_order)).where("repeated or place > 1")
     repeats = by_document(later, repeats=F.lit(True))
 
     joined = texts.join(places.select("key", "version", "covered"), ["key", "version"], "left").join(repeats, ["key", "version"], "left")
-    return joined.select("doc_id", "text", "covered", "repeats").mapInArrow(
-        cut_repeats(min_bytes, keep_characters), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
+    return joined.select("document", "text", "covered", "repeats").mapInArrow(
+        cut_repeats(min_bytes, keep_characters),
+        StructType([texts.schema["document"], *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")]),
+    )
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """``docs`` with repeated strings cut from ``text``, and ``n_chars`` brought in line where there is one."""
+    text = F.decode("kept", "UTF-8")
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return remove_repeats(docs, min_bytes, keep_characters=True).select(
+        *[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns]
     )
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What repeated strings of 100 bytes take from every document."""
     return remove_repeats(read_documents(spark, tables_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
