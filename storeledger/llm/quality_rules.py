@@ -127,7 +127,9 @@ def apply_rules(docs: DataFrame, rules: list[tuple[str, float | None, float | No
 
 def keep_passing(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`apply_rules` keeps."""
-    return measure(docs).where(~fails() & passes(RULES)).select("document.*")
+    # A filter would be pushed below the measures and compute them again for every use.
+    kept = F.when(~fails() & passes(RULES), F.array("document"))
+    return measure(docs).select(F.explode(kept).alias("document")).select("document.*")
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
