@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.texts import work_table
 
-PAGE = 64  # entries of a node
+PAGE = 512  # entries of a node
 SLACK = 1e-6  # relative allowance for rounding in distances; scores themselves are exact
 
 
