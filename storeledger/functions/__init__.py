@@ -5,7 +5,7 @@ from storeledger.functions.headers import header_name, header_text
 from storeledger.functions.text import compact_upper, first_column, second_column, strip_ws
 from storeledger.functions.values import (
     br_date,
-    integer_text,
+    digits,
     is_valid_br_date,
     parse_money,
     sale_day_key,
@@ -19,7 +19,7 @@ __all__ = [
     "first_column",
     "header_name",
     "header_text",
-    "integer_text",
+    "digits",
     "is_valid_br_date",
     "object_key",
     "parse_money",

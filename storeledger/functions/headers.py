@@ -13,15 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storeledger.functions.text import strip_ws
+from storeledger.functions.values import number_text
 
 
 def header_text(cell: Column) -> Column:
     """Text of a header cell: its text, a number's decimal text, or a date-time's text."""
-    num = cell.getField("num")
-    num_text = F.when(
-        (num == F.floor(num)) & (F.abs(num) < F.lit(1e15)), num.cast("bigint").cast("string")
-    ).otherwise(num.cast("string"))
-    return F.coalesce(cell.getField("text"), num_text, cell.getField("at").cast("string"))
+    return F.coalesce(cell.getField("text"), number_text(cell.getField("num")), cell.getField("at").cast("string"))
 
 
 def header_name(text: Column, position: Column) -> Column:

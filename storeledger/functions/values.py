@@ -55,6 +55,24 @@ def sale_day_key(text: Column) -> Column:
     )
 
 
-def integer_text(text: Column) -> Column:
-    """Digits-only text as a bigint (leading zeros ignored), else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+def digits(text: Column) -> Column:
+    """Digits-only text without leading zeros, of any length, else null."""
+    return F.when(text.rlike(r"^[0-9]+$"), F.regexp_replace(text, r"^0+(?=[0-9])", ""))
+
+
+def number_text(num: Column) -> Column:
+    """Plain decimal text of a number of any size: ``2024`` for 2024.0, ``0.0008`` for 8.0E-4."""
+    written = F.abs(num).cast("string")
+    mantissa = F.substring_index(written, "E", 1)
+    whole = F.substring_index(mantissa, ".", 1)
+    fraction = F.regexp_replace(F.substring_index(mantissa, ".", -1), "^0$", "")
+    figures = F.concat(whole, fraction)
+    exponent = F.when(F.contains(written, F.lit("E")), F.substring_index(written, "E", -1).try_cast("int")).otherwise(F.lit(0))
+    point = F.length(whole) + exponent
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), figures))
+        .when(point >= F.length(figures), F.rpad(figures, point, "0"))
+        .otherwise(F.concat(F.substring(figures, F.lit(1), point), F.lit("."), F.substring(figures, point + 1, F.length(figures))))
+    )
+    finite = ~F.isnan(num) & (F.abs(num) < float("inf"))
+    return F.when(~finite, num.cast("string")).otherwise(F.concat(F.when(num < 0, F.lit("-")).otherwise(F.lit("")), plain))

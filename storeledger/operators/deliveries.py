@@ -48,9 +48,16 @@ def latest_arrival_per_day(landing: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(landing: DataFrame) -> DataFrame:
-    """Rows of ``landing`` that belong to the latest delivery of their branch and load day."""
-    chosen = latest_arrival_per_day(landing).select("doc_id")
+def latest_documents(landing: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Rows of ``landing`` that belong to the latest delivery of their branch and load day.
+
+    ``days`` (``filial``, ``load_date``) restricts them to some days.  The
+    branch is that of the whole delivery, so rows without one come along.
+    """
+    chosen = latest_arrival_per_day(landing)
+    if days is not None:
+        chosen = chosen.join(days.select("filial", "load_date").distinct(), ["filial", "load_date"], "left_semi")
+    chosen = chosen.select("doc_id")
     return landing.join(chosen, "doc_id", "left_semi")
 
 

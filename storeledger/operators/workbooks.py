@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.branches import branch_slug
 from storeledger.functions.headers import header_name, header_text
-from storeledger.functions.values import br_date
+from storeledger.functions.values import br_date, number_text
 
 DATE_COLUMN = "data"
 BRANCH_COLUMN = "filial"
@@ -33,13 +33,6 @@ KIND_DATETIME = "timestamp"
 KIND_TEXT = "string"
 
 
-def number_text(num: Column) -> Column:
-    """Decimal text of a number: ``2024`` for 2024.0, ``2.5`` for 2.5."""
-    return F.when(
-        (num == F.floor(num)) & (F.abs(num) < F.lit(1e15)), num.cast("bigint").cast("string")
-    ).otherwise(num.cast("string"))
-
-
 def cell_kind(cell: Column) -> Column:
     return (
         F.when(cell.getField("num").isNotNull(), F.lit(KIND_NUMBER))

@@ -152,11 +152,14 @@ def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per branch and day: the range of sale numbers and how many in it are missing."""
-    from storeledger.functions.values import integer_text
+    """Per branch and day: the range of sale numbers and how many in it are missing.
+
+    A number too long for the result's columns is an error, not a gap.
+    """
+    from storeledger.functions.values import digits
 
     numbered = typed_gold(spark, tables_dir).select(
-        "filial", "sale_day", integer_text(F.col("numero_venda")).alias("no")
+        "filial", "sale_day", digits(F.col("numero_venda")).cast("bigint").alias("no")
     ).where(F.col("no").isNotNull())
     per_day = numbered.groupBy("filial", "sale_day").agg(
         F.min("no").alias("first_no"), F.max("no").alias("last_no"), F.count_distinct("no").alias("present")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.functions.values import integer_text
+from storeledger.functions.values import digits, number_text
 from storeledger.operators import workbooks as W
 from storeledger.operators.merge import apply_order, latest_batch_rows
 from storeledger.plans.gold import batches, history, seller_gold
@@ -103,9 +103,7 @@ def _detail_numbers(sheets: DataFrame) -> DataFrame:
     rows = W.delivery_rows(sheets, (NUMBER_COLUMN,))
     cell = F.col(NUMBER_COLUMN)
     num = cell.getField("num")
-    number = F.when(num.isNotNull() & (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e18)), num.cast("bigint")).when(
-        num.isNull(), integer_text(cell.getField("text"))
-    )
+    number = digits(F.coalesce(number_text(num), cell.getField("text")))
     numbers = rows.select("filial", "sale_day", "doc_id", "arrival_ts", number.alias("number")).distinct()
     winners = numbers.groupBy("filial", "sale_day").agg(F.max(F.struct("arrival_ts", "doc_id")).alias("_w")).select(
         "filial", "sale_day", F.col("_w.doc_id").alias("doc_id")
@@ -123,7 +121,7 @@ def _detail_numbers(sheets: DataFrame) -> DataFrame:
 def cross_flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale numbers of the seller report matched against the detailed report, per branch and day."""
     seller = seller_gold(history(spark, tables_dir), batches(spark, tables_dir)).select(
-        "filial", "sale_day", integer_text(F.col("numero_venda")).alias("number"), F.lit(1).alias("_s"),
+        "filial", "sale_day", digits(F.col("numero_venda")).alias("number"), F.lit(1).alias("_s"),
         F.lit(0).alias("_d"),
     )
     detail = _detail_numbers(_sheets(spark, tables_dir)).select(

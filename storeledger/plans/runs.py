@@ -71,9 +71,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = cov.where(F.col("scope") != SCOPE_DETAIL).select(
         "filial", F.col("run_date").alias("load_date")
     ).distinct()
-    pages = D.with_branch(read_table(spark, tables_dir, "report_pages"))
-    pages = pages.join(wanted, ["filial", "load_date"], "left_semi").drop("filial")
-    sales, _ = extract_sales(D.latest_documents(pages))
+    sales, _ = extract_sales(D.latest_documents(read_table(spark, tables_dir, "report_pages"), wanted))
     seller_rows = sales.groupBy("filial", F.col("load_date").alias("run_date")).agg(
         F.count(F.lit(1)).alias("_seller_rows")
     )
@@ -106,9 +104,7 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
     # Seller flow (full scope only): Silver rows of the requested (branch, day) reports, one batch per run.
     full = run_days.where(F.col("scope") == SCOPE_FULL)
-    pages = D.with_branch(read_table(spark, tables_dir, "report_pages"))
-    pages = pages.join(full.select("filial", "load_date").distinct(), ["filial", "load_date"], "left_semi")
-    sales, _ = extract_sales(D.latest_documents(pages.drop("filial")))
+    sales, _ = extract_sales(D.latest_documents(read_table(spark, tables_dir, "report_pages"), full))
     seller_batches = M.with_sale_day(
         sales.join(full.select("filial", "load_date", "run_id", "requested_at"), ["filial", "load_date"])
         .withColumn("batch_id", F.col("run_id").cast("string"))
@@ -116,9 +112,7 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     seller_gold = M.replace_days(history(spark, tables_dir), seller_batches, ts_col="requested_at", id_col="batch_id")
 
     # Detail flow (every scope): the latest workbook of each requested (branch, day), merged by business day.
-    sheets = D.with_branch(read_table(spark, tables_dir, "sheet_rows"))
-    sheets = sheets.join(run_days.select("filial", "load_date").distinct(), ["filial", "load_date"], "left_semi")
-    sheets = D.latest_documents(sheets.drop("filial"))
+    sheets = D.latest_documents(read_table(spark, tables_dir, "sheet_rows"), run_days)
     silver = wide_rows(sheets, silver_columns(sheets), need_date=True)
     detail_batches = silver.join(run_days.select("filial", "load_date", "run_id", "requested_at"),
                                  ["filial", "load_date"])

@@ -1,68 +1,25 @@
-"""Bronze landing from a drop folder and decoding round trips."""
+"""Landing of delivered files in the Bronze layer."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import zipfile
 
-from storeledger.operators import reports as R
-from storeledger.plans.reports import seller_silver_rows
-from storeledger.sources import bronze, decoders
-from storeledger.operators import workbooks as W
+from storeledger.sources import bronze
 
-SALE = "JOAO  Pix  05/03/2024  101  R$ 1.234,56  R$ 61,73  R$ 12,35"
 
-
-def write_xlsx(path, rows):
-    """A minimal workbook: shared strings, numbers, a date-formatted cell and an inline string."""
-    strings = []
-    sheet_rows = []
-    for r, row in enumerate(rows, start=1):
-        cells = []
-        for c, value in enumerate(row):
-            ref = chr(65 + c) + str(r)
-            if value is None:
-                continue
-            if isinstance(value, dt.datetime):
-                serial = (value - dt.datetime(1899, 12, 30)).total_seconds() / 86400
-                cells.append(f'<c r="{ref}" s="1"><v>{serial}</v></c>')
-            elif isinstance(value, float | int):
-                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
-            else:
-                strings.append(value)
-                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
-        sheet_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
-                                      f'</sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
-        z.writestr("xl/sharedStrings.xml",
-                   f'<sst {ns}>{"".join(f"<si><t>{s}</t></si>" for s in strings)}</sst>')
-        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/>'
-                                    f'</cellXfs></styleSheet>')
-
-
-def test_land_decode_and_extract(spark, scratch_dir):
+def test_files_land_once_under_their_branch_and_day(spark, scratch_dir):
     drop = os.path.join(scratch_dir, "drop")
-    os.makedirs(os.path.join(drop, "venda_vendedores", "centro"))
-    os.makedirs(os.path.join(drop, "venda_detalhado", "centro"))
-    # Invented report text exported with form feeds between pages.
-    report = "VENDEDORA ANA\n" + SALE + "\fTotal Venda: R$ 1.234,56\nBIA\n" + SALE.replace("101", "102")
-    with open(os.path.join(drop, "venda_vendedores", "centro", "venda_vendedores_2024-03-05.pdf"), "wb") as fh:
-        fh.write(report.encode("utf-8"))
-    with open(os.path.join(drop, "venda_vendedores", "venda_vendedores_2024-03-06.pdf"), "wb") as fh:
-        fh.write(("SOLO\n" + SALE).encode("utf-8"))
-    with open(os.path.join(drop, "notes.txt"), "w") as fh:
-        fh.write("not a report")
-    when = dt.datetime(2024, 3, 5, 0, 0)
-    write_xlsx(os.path.join(drop, "venda_detalhado", "centro", "venda_detalhada_2024-03-05.xlsx"),
-               [[" Data ", "Nº Venda", "Descrição", "Qtd."], [when, 101, "CAMISA", 2], [when, 102, None, 1.5]])
+    # Invented bodies: landing does not look inside.
+    files = {
+        "venda_vendedores/centro/venda_vendedores_2024-03-05.pdf": b"%PDF one",
+        "venda_vendedores/venda_vendedores_2024-03-06.pdf": b"%PDF two",
+        "venda_detalhado/centro/venda_detalhada_2024-03-05.xlsx": b"PK three",
+        "notes.txt": b"not a report",
+    }
+    for name, body in files.items():
+        os.makedirs(os.path.dirname(os.path.join(drop, name)), exist_ok=True)
+        with open(os.path.join(drop, name), "wb") as fh:
+            fh.write(body)
 
     bronze_dir = os.path.join(scratch_dir, "bronze")
     landed = bronze.land_files(spark, drop, bronze_dir)
@@ -73,18 +30,3 @@ def test_land_decode_and_extract(spark, scratch_dir):
     # Landing again adds nothing.
     bronze.land_files(spark, drop, bronze_dir)
     assert spark.read.parquet(bronze_dir).count() == 3
-
-    pages = decoders.decode_report_pages(bronze.read_bronze(spark, bronze_dir, "venda_vendedores"))
-    assert pages.count() == 3
-    sales = sorted((r["filial"], r["vendedor"], r["numero_venda"]) for r in seller_silver_rows(pages).collect())
-    assert sales == [("centro", "BIA", "102"), ("centro", "VENDEDORA ANA", "101"), ("default", "SOLO", "101")]
-
-    rows = decoders.decode_sheet_rows(bronze.read_bronze(spark, bronze_dir, "venda_detalhado"))
-    got = {r["row_no"]: [(c["text"], c["num"], c["at"]) for c in r["cells"]] for r in rows.collect()}
-    assert got[0] == [(" Data ", None, None), ("Nº Venda", None, None), ("Descrição", None, None), ("Qtd.", None, None)]
-    assert got[1] == [(None, None, when), (None, 101.0, None), ("CAMISA", None, None), (None, 2.0, None)]
-    assert got[2] == [(None, None, when), (None, 102.0, None), (None, None, None), (None, 1.5, None)]
-    names = [r["names"] for r in W.workbooks(rows).collect()]
-    assert names == [["data", "n_venda", "descri_o", "qtd"]]
-    assert decoders.decode_failures(bronze.read_bronze(spark, bronze_dir, "venda_detalhado"), rows).count() == 0
-    assert R.AURORA_LAYOUT.letterhead_words

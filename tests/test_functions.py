@@ -16,7 +16,7 @@ from storeledger.functions import (
     parse_money,
     sale_day_key,
 )
-from storeledger.functions.values import br_date
+from storeledger.functions.values import br_date, digits, number_text
 
 
 def one_col(spark, values, ddl="v string"):
@@ -71,3 +71,17 @@ def test_header_names(spark):
     )
     got = [r[0] for r in df.select(header_name(F.col("h"), F.col("i"))).collect()]
     assert got == ["data", "c_digo", "ltima_compra", "unnamed_3", "2024", "filial", "", "valor", "descri_o"]
+
+
+def test_number_text_is_plain_decimal_at_any_size(spark):
+    cases = {
+        12345678.5: "12345678.5", 0.0008: "0.0008", 1e15: "1" + "0" * 15, 1.5e22: "15" + "0" * 21,
+        2024.0: "2024", -2.5: "-2.5", 0.0: "0", 0.5: "0.5", 1234567890123.25: "1234567890123.25",
+    }
+    got = {r["v"]: r["t"] for r in one_col(spark, list(cases), "v double").select("v", number_text(F.col("v")).alias("t")).collect()}
+    assert got == cases
+
+
+def test_digits_keep_long_sale_numbers(spark):
+    rows = one_col(spark, ["0" * 3 + "9" * 25, "000", "12a", None]).select(digits(F.col("v"))).collect()
+    assert [r[0] for r in rows] == ["9" * 25, "0", None, None]

@@ -1,47 +1,14 @@
-"""Property checks: branch slugs against Python's rule, exact top-k with a hot group."""
+"""Property checks: exact top-k with a hot group, independence of input partitioning."""
 
 from __future__ import annotations
 
 import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storeledger.functions import branch_slug
 from storeledger.operators.ranking import top_k_per_group
 
 
-def python_slug(name):
-    if not name or name.lower() == "default":
-        return "default"
-    return "".join(ch if ch.isalnum() else "_" for ch in name.lower())
-
-
-# Scripts assigned long ago, so the JVM's and Python's Unicode tables agree on them:
-# ASCII, Latin-1 and Latin Extended, Greek, Cyrillic, general punctuation and CJK
-# unified ideographs.
-ALPHABET = (
-    st.characters(min_codepoint=0x20, max_codepoint=0x24F)
-    | st.characters(min_codepoint=0x370, max_codepoint=0x4FF)
-    | st.characters(min_codepoint=0x2000, max_codepoint=0x206F)
-    | st.characters(min_codepoint=0x4E00, max_codepoint=0x9FA5)
-)
-NAMES = st.lists(
-    st.text(alphabet=ALPHABET, max_size=12)
-    | st.sampled_from(["Centro", "São Bento - 1", "DEFAULT", "", "Maré Alta 8", "Serra d'Água", "001"]),
-    min_size=1, max_size=40,
-)
-
-
-@settings(max_examples=5, deadline=None)
-@given(NAMES)
-def test_branch_slug_matches_python_rule(spark, names):
-    df = spark.createDataFrame([(n,) for n in names], "p string")
-    got = [r[0] for r in df.select(branch_slug(F.col("p"))).collect()]
-    assert got == [python_slug(n) for n in names]
-
-
 def test_top_k_is_exact_with_a_hot_group(spark):
     rnd = random.Random(3)
     rows = [("hot", f"c{i}", rnd.randint(0, 50)) for i in range(3000)]

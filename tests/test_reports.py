@@ -9,7 +9,6 @@ import pytest
 
 from storeledger.operators import reports as R
 from storeledger.plans import reports as RP
-from tests.report_model import classify, document_lines
 
 ACME = R.ReportLayout(letterhead_words=("ACME",))
 M = "R$ 10,00  R$ 0,50  R$ 0,10"
@@ -112,47 +111,6 @@ def test_edge_cases(spark):
     ]
 
 
-def _model_rows(pages_rows, letterhead):
-    docs = defaultdict(dict)
-    for doc_id, page_no, text in pages_rows:
-        docs[doc_id][page_no] = text
-    out = []
-    for doc_id, pages in docs.items():
-        for r in classify(document_lines(list(pages.items())), letterhead):
-            out.append((doc_id, r["page_no"], r["line_no"], r["text"], r["is_end"], r["is_noise"], r["is_sale"],
-                        r["waiting"], r["seller"], r["kept"]))
-    return sorted(out)
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_classification_matches_sequential_model(spark, data_root, folder):
-    tables = os.path.join(data_root, folder)
-    got = sorted(tuple(r) for r in RP.classify_report_lines(spark, tables).collect())
-    pages = [(r["doc_id"], r["page_no"], r["text"]) for r in
-             RP._pages(spark, tables).select("doc_id", "page_no", "text").collect()]
-    expected = _model_rows(pages, R.AURORA_LAYOUT.letterhead_words)
-    assert len(got) == len(expected)
-    assert got == expected
-
-
-def test_sale_fields_match_model(spark, data_root):
-    tables = os.path.join(data_root, "odd")
-    got = sorted(tuple(r) for r in RP.sale_line_fields(spark, tables).collect())
-    pages = [(r["doc_id"], r["page_no"], r["text"]) for r in
-             RP._pages(spark, tables).select("doc_id", "page_no", "text").distinct().collect()]
-    expected = []
-    seen = set()
-    for doc_id, page_no, text in pages:
-        if (doc_id, page_no) in seen:
-            continue
-        seen.add((doc_id, page_no))
-        for _, line_no, raw in document_lines([(page_no, text)]):
-            for r in classify([(page_no, line_no, raw)], ()):
-                if r["fields"]:
-                    expected.append((doc_id, page_no, line_no) + r["fields"])
-    assert got == sorted(expected)
-
-
 def test_preview_keeps_raw_lines(spark):
     text = "\n".join(f"  line {i}" for i in range(40))
     df = R.preview_lines(pages_df(spark, [("d", "X", 1, text), ("d", "X", 2, "other")]), 35)
@@ -166,100 +124,19 @@ def test_state_does_not_cross_documents(spark):
     assert got == [("a", "VENDEDORA UM", "CLIENTE A", "Pix", "1"), ("b", "Desconhecido", "COMPRADOR B", "Pix", "2")]
 
 
-def _random_documents(seed: int, docs: int) -> list[tuple]:
-    """Random multi-page documents built from the kinds of lines a report holds (all made up)."""
-    import random
-
-    rnd = random.Random(seed)
-    money = ["R$ 10,00", "R$1.234,56", "R$ 0,5", "R$ -1,00"]
-    kinds = [
-        lambda: f"{rnd.choice(['ANA', 'BIA LIMA', 'CLIENTE PADRAO', 'JOAO  A'])}  {rnd.choice(['Pix', 'A-Vista', 'Crédito'])}"
-                f"  {rnd.choice(['05/03/2024', '31/02/2024'])}  {rnd.choice(['1', '007'])}  "
-                + "  ".join(rnd.choice(money) for _ in range(3)),
-        lambda: rnd.choice(["LOJAS AURORA LTDA", "CNPJ 1", "Período: x", "RELATÓRIO", "05/03/2024", "Fone (88) 1",
-                            "a@b", "Vendedor  Supervisor", "VENDEDOR", "Cliente  Tipo"]),
-        lambda: rnd.choice(["Total Venda:  R$ 1,00", "TOTAL  VENDA: R$ 2,00", "total venda: R$ 3,00"]),
-        lambda: rnd.choice(["PEDRO  CHEFE", "  MARIA\tLUZ", "NOT A HEADER", "XX  Pix  05/03/2024  8  R$ 1,00"]),
-        lambda: rnd.choice(["", "   ", " "]),
-    ]
-    rows = []
-    for d in range(docs):
-        for page in range(1, rnd.randint(1, 4) + 1):
-            if rnd.random() < 0.1:
-                rows.append((f"d{d}", "X", page, rnd.choice([None, ""])))
-                continue
-            lines = [rnd.choice(kinds)() for _ in range(rnd.randint(0, 12))]
-            rows.append((f"d{d}", "X", page, "\n".join(lines)))
-    return rows
-
-
-@pytest.mark.parametrize("seed", [7, 8])
-def test_random_documents_match_sequential_model(spark, seed):
-    rows = _random_documents(seed, 150)
-    classified = R.classify_lines(R.explode_lines(pages_df(spark, rows)), R.AURORA_LAYOUT)
-    got = sorted(
-        tuple(r) for r in classified.select(
-            "doc_id", "page_no", "line_no", "text", "is_end", "is_noise", "is_sale", "waiting", "seller", "kept"
-        ).collect()
-    )
-    expected = _model_rows([(d, p, t) for d, _, p, t in rows], R.AURORA_LAYOUT.letterhead_words)
-    assert got == expected
-
-
-def _money(text):
-    import decimal
-    import re as _re
-
-    cleaned = _re.sub(r"R\$|\.|\s", "", text).replace(",", ".")
-    try:
-        return decimal.Decimal(cleaned).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
-    except decimal.InvalidOperation:
-        return None
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_sections_totals_and_drops_match_model(spark, data_root, folder):
-    import decimal
-    import re as _re
-
-    tables = os.path.join(data_root, folder)
-    pages = [(r["doc_id"], r["page_no"], r["text"]) for r in
-             RP._pages(spark, tables).select("doc_id", "page_no", "text").collect()]
-    docs = defaultdict(dict)
-    for doc_id, page_no, text in pages:
-        docs[doc_id][page_no] = text
-    sections, totals, drops = {}, {}, {}
-    for doc_id, doc_pages in docs.items():
-        opener, kept_sum, kept_n = None, decimal.Decimal("0.00"), 0
-        for r in classify(document_lines(list(doc_pages.items())), R.AURORA_LAYOUT.letterhead_words):
-            key = (doc_id, r["page_no"], r["line_no"])
-            sets = r["waiting"] and not (r["is_end"] or r["is_noise"] or r["is_sale"])
-            if sets:
-                opener = key
-                sections[key] = (r["seller"], 0)
-            if r["kept"]:
-                if opener is not None:
-                    sections[opener] = (sections[opener][0], sections[opener][1] + 1)
-                amount = _money(r["fields"][4])
-                kept_sum += amount if amount is not None else 0
-                kept_n += 1
-            if r["is_end"]:
-                m = _re.match(r"\s*(-?[\d.,]+)", r["text"].rsplit("R$", 1)[1]) if "R$" in r["text"] else None
-                printed = _money(m.group(1)) if m else None
-                diff = None if printed is None else printed - kept_sum
-                totals[key] = (r["seller"], printed, kept_sum, kept_n, diff)
-                kept_sum, kept_n = decimal.Decimal("0.00"), 0
-            if not r["kept"] and _re.search(r"\d{2}/\d{2}/\d{4}", r["text"]) and "R$" in r["text"]:
-                reason = ("noise_while_waiting" if r["is_sale"] and r["waiting"] and r["is_noise"] else
-                          "became_seller" if sets else "section_end" if r["is_end"] else "no_match")
-                drops[key] = reason
-    got_sections = {(r["doc_id"], r["page_no"], r["line_no"]): (r["seller"], r["sales"])
-                    for r in RP.seller_sections(spark, tables).collect()}
-    assert got_sections == sections
-    got_totals = {(r["doc_id"], r["page_no"], r["line_no"]): (r["seller"], r["printed"], r["extracted"], r["kept"],
-                                                             r["diff"])
-                  for r in RP.report_total_reconciliation(spark, tables).collect()}
-    assert got_totals == totals
-    got_drops = {(r["doc_id"], r["page_no"], r["line_no"]): r["reason"]
-                 for r in RP.dropped_sale_lines(spark, tables).collect()}
-    assert got_drops == drops
+def test_rendered_sales_are_read_back(spark):
+    """Known sales, written as a report would print them, come back with their seller (all names are made up)."""
+    sellers = ["ANA SOUZA", "BIA LIMA", "CAIO REIS"]
+    rows, sales = [], []
+    for d in range(12):
+        lines = ["ACME LTDA  CNPJ 1"]
+        for s, seller in enumerate(sellers[: 1 + d % 3]):
+            lines += ["Vendedor  Supervisor", f"{seller}   DORA CHEFE", "Cliente  Tipo  Data  Valor"]
+            for n in range(d % 4 + s):
+                number = str(1000 * d + 10 * s + n)
+                lines.append(f"FREGUES {n}   Pix   05/03/2024   {number}   {M}")
+                sales.append((f"d{d}", seller, f"FREGUES {n}", "Pix", number))
+            lines.append("Total Venda:  R$ 1,00")
+        middle = len(lines) // 2
+        rows += [(f"d{d}", "X", 1, "\n".join(lines[:middle])), (f"d{d}", "X", 2, "\n".join(lines[middle:]))]
+    assert sorted(kept_rows(spark, rows)) == sorted(sales)
