@@ -10,8 +10,8 @@ Subpackages:
 
 * ``functions``  -- column expressions (branch slugs, object keys, money and
   date typing, header normalisation, whitespace handling).
-* ``sources``    -- landing tables, Bronze payloads, file decoders and the
-  partitioned Silver/Gold storage.
+* ``sources``    -- landing tables, Bronze payloads and the partitioned
+  Silver/Gold storage.
 * ``operators``  -- DataFrame -> DataFrame building blocks (report line
   classification, replace-by-day merge, workbook schema inference, ...).
 * ``plans``      -- the jobs and reports built from the operators.

@@ -1 +1 @@
-"""Inputs and storage: landing tables, Bronze payloads, decoders, Silver/Gold tables."""
+"""Inputs and storage: landing tables, Bronze payloads, Silver/Gold tables."""
