@@ -5,7 +5,8 @@
 Runs, for every named branch (none means the default branch) and the given
 load day, the seller flow (latest report of the day to Silver, then Silver to
 Gold) and the detail flow (latest workbook of the day to Silver, then to
-Gold).  ``--scope detail`` runs the detail flow only.  Branches are a column
+Gold).  ``--scope detail`` runs the detail flow only.  The printed log tells what
+each step loaded and which branches had no delivery.  Branches are a column
 of one Spark plan, not a loop; the run day is explicit, never the clock, so
 any past day can be backfilled.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +54,18 @@ def refresh(spark: SparkSession, tables_dir: str, lake_dir: str, run_date: str,
         days=os.path.join(lake_dir, "gold", "venda_detalhado_dias"),
     )
     logs = {}
+    without_input = []
     sheets = read_table(spark, tables_dir, "sheet_rows").where(F.col("load_date") == F.to_date(F.lit(run_date)))
     sheet_docs = D.documents(sheets).join(wanted, ["filial", "load_date"], "left_semi").select("doc_id")
+    without_input.append(branches_without(wanted, sheets, "detail"))
     day_sheets = sheets.join(sheet_docs, "doc_id", "left_semi")
     logs["detail_silver"] = jobs.load_detail_silver(spark, day_sheets, detail_lake)
     latest = D.latest_arrival_per_day(day_sheets).select("doc_id")
-    jobs.publish_detail_gold(spark, day_sheets.join(latest, "doc_id", "left_semi"), detail_lake)
+    logs["detail_gold"] = jobs.publish_detail_gold(spark, day_sheets.join(latest, "doc_id", "left_semi"), detail_lake)
     if scope == "full":
         pages = read_table(spark, tables_dir, "report_pages").where(F.col("load_date") == F.to_date(F.lit(run_date)))
         page_docs = D.documents(pages).join(wanted, ["filial", "load_date"], "left_semi").select("doc_id")
+        without_input.append(branches_without(wanted, pages, "sellers"))
         day_pages = pages.join(page_docs, "doc_id", "left_semi")
         logs["seller_silver"] = jobs.load_seller_silver(spark, day_pages, seller_lake)
         silver = jobs.read_seller_silver(spark, seller_lake.silver).join(wanted, ["filial", "load_date"], "left_semi")
@@ -68,9 +73,15 @@ def refresh(spark: SparkSession, tables_dir: str, lake_dir: str, run_date: str,
             "loaded_at", F.current_timestamp().cast("timestamp_ntz"))
         history = read_table(spark, tables_dir, "seller_history")
         logs["seller_gold"] = jobs.publish_seller_gold(spark, history, batch, seller_lake)
+    logs["without_input"] = reduce(DataFrame.union, without_input)
     return logs
 
 
+def branches_without(wanted: DataFrame, landed: DataFrame, flow: str) -> DataFrame:
+    """The wanted branch days for which nothing was delivered."""
+    return wanted.join(D.documents(landed), ["filial", "load_date"], "left_anti").select(F.lit(flow).alias("flow"), "filial", "load_date")
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder of the landing tables")

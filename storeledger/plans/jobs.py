@@ -17,14 +17,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators import reports as R
 from storeledger.sources import lake
 from storeledger.sources.tables import SALE_FIELDS, SELLER_COLUMNS
+from storeledger.streaming import detail_refresh
 from storeledger.streaming import seller_refresh as S
-from storeledger.streaming.versioned import replace_newer_days, seed_days
+from storeledger.streaming.versioned import replace_newer_days
 
 SILVER_PARTITIONS = ["filial", "load_date"]
 LOG_SCHEMA = "run string, logged_at timestamp, counts string, step string"
@@ -41,85 +43,73 @@ class SellerLake:
     log: str
 
 
-def _sql_literal(value) -> str:
-    if hasattr(value, "isoformat"):
-        return f"DATE'{value.isoformat()}'"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the given (filial, load_date) partitions of a Silver table by ``rows``.
 
-
-def clear_partitions(spark: SparkSession, path: str, df_schema, partitions: list[dict]) -> None:
-    """Empty the given partitions of a partitioned Parquet table.
-
-    Runs a static ``INSERT OVERWRITE ... PARTITION (...)`` with no rows
-    through a temporary external table over ``path``: Spark replaces each
-    partition by nothing, and every other partition is left as it is.
+    A day without rows is overwritten with one blank row, which the readers
+    skip: so days are cleared in the same write as the others are loaded.
     """
-    if not partitions:
-        return
-    name = f"storeledger_clear_{abs(hash(path)) % 10**12}"
-    part_cols = list(partitions[0].keys())
-    data_cols = [f for f in df_schema.fields if f.name not in part_cols]
-    part_fields = [f for f in df_schema.fields if f.name in part_cols]
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY "
-        f"({', '.join(part_cols)}) LOCATION {_sql_literal(path)}"
-    )
-    try:
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for values in partitions:
-            spec = ", ".join(f"{k}={_sql_literal(v)}" for k, v in values.items())
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {empty} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    blank = days.select(*SILVER_PARTITIONS).distinct().join(rows.select(*SILVER_PARTITIONS), SILVER_PARTITIONS, "left_anti")
+    lake.write_partitions(rows.unionByName(blank, allowMissingColumns=True), path, SILVER_PARTITIONS)
 
 
 def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: SellerLake,
-                       layout: R.ReportLayout = R.AURORA_LAYOUT) -> DataFrame:
+                       layout: R.ReportLayout = R.AURORA_LAYOUT, clear: DataFrame | None = None) -> DataFrame:
     """Load Silver seller rows for the branch days present in ``pages``; return the load counts.
 
     ``pages`` are the report pages of the days to (re)load, every delivery
     of those days included: the latest delivery of each (filial, load_date)
-    is read.  Returns one row per (filial, load_date) with the document read
-    and the number of Silver rows written (0 for a report without sales).
+    is read.  Days in ``clear`` that have no delivery are emptied.  Returns one
+    row per (filial, load_date) with the document read and the number of Silver
+    rows written (0 for a report without sales).
     """
-    latest = D.latest_arrival_per_day(pages).select("filial", "load_date", "doc_id")
     with lake.ScratchTables(spark, "seller-silver") as scratch:
+        latest = scratch.materialize(D.latest_arrival_per_day(pages).select("filial", "load_date", "doc_id"))
+        days = latest.select(*SILVER_PARTITIONS)
+        if clear is not None:
+            days = scratch.materialize(days.union(clear.select(*SILVER_PARTITIONS)))
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
         # Classified once, then both outputs are read from the written table.
         classified = scratch.materialize(
             R.classify_lines(R.explode_lines(chosen), layout, scratch.materialize).join(latest, "doc_id")
         )
-        lines = classified.drop("seller_page", "seller_line", "section_no", "sale_parts")
-        lake.write_partitions(lines, lake_paths.lines, SILVER_PARTITIONS)
+        replace_days(classified.drop("seller_page", "seller_line", "section_no", "sale_parts"), days, lake_paths.lines)
         sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True)).select(
             F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
         )
-        counts = scratch.materialize(
-            latest.join(sales.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left").select(
-                "filial", "load_date", "doc_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-            )
-        )
-        lake.write_partitions(sales, lake_paths.silver, SILVER_PARTITIONS)
-        empty_days = [
-            {"filial": r["filial"], "load_date": r["load_date"]}
-            for r in counts.where(F.col("rows") == 0).select("filial", "load_date").collect()
-        ]
-        clear_partitions(spark, lake_paths.silver, sales.schema, empty_days)
-        return _log(spark, counts, lake_paths.log, "silver")
+        replace_days(sales, days, lake_paths.silver)
+        return _log(spark, rows_per_delivery(latest, sales), lake_paths.log, "silver")
 
 
-def read_seller_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+def rows_per_delivery(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """How many rows each chosen delivery gave, deliveries without any included."""
+    counts = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    return latest.join(counts, "doc_id", "left").select(
+        "filial", "load_date", "doc_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def backfill_seller_silver(spark: SparkSession, pages: DataFrame, from_day: str, to_day: str, lake_paths: SellerLake,
+                           layout: R.ReportLayout = R.AURORA_LAYOUT) -> DataFrame:
+    """Rebuild Silver for the load days from ``from_day`` to ``to_day`` (inclusive); return the load counts.
+
+    Days of the range that are stored but no longer have a report are
+    emptied; days outside the range are left as they are.
+    """
+    in_range = F.col("load_date").between(F.to_date(F.lit(from_day)), F.to_date(F.lit(to_day)))
+    stored = read_seller_silver(spark, lake_paths.silver).where(in_range).select(*SILVER_PARTITIONS).distinct()
+    return load_seller_silver(spark, pages.where(in_range), lake_paths, layout, clear=stored)
 
+
+def read_seller_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Silver seller rows, without the blank rows of cleared days."""
     schema = StructType(
         [StructField(c, StringType()) for c in SELLER_COLUMNS if c != "filial"]
         + [StructField("doc_id", StringType()), StructField("page_no", IntegerType()),
            StructField("line_no", IntegerType()), StructField("filial", StringType()),
            StructField("load_date", DateType())]
     )
-    return lake.read_or_empty(spark, silver_dir, schema)
+    return lake.read_or_empty(spark, silver_dir, schema).where("doc_id IS NOT NULL")
 
 
 def publish_seller_gold(spark: SparkSession, history: DataFrame, batches: DataFrame,
@@ -149,22 +139,28 @@ def _publish(spark: SparkSession, before: DataFrame, batches: DataFrame, lake_pa
     replace_newer_days(spark, fresh, lake_paths.gold, lake_paths.days, S.GOLD_STORE_SCHEMA, S.daily_totals,
                        S.TOTALS_SCHEMA)
     after = lake.read_or_empty(spark, lake_paths.days, S.TOTALS_SCHEMA)
+    return merge_report(before, after, fresh.select("filial").distinct(), "sales")
+
+
+def merge_report(before: DataFrame, after: DataFrame, touched: DataFrame, rows: str) -> DataFrame:
+    """What a merge did to each touched branch, from the day index before and after it.
+
+    ``rows`` names the index column with the rows of a day.  Returns rows
+    removed, days replaced, days added and the final size.
+    """
     b, a = before.alias("b"), after.alias("a")
-    changed = b.join(a, (F.col("b.filial") == F.col("a.filial")) & F.col("b.sale_day").eqNullSafe(F.col("a.sale_day")),
-                     "inner").where(~F.col("b.src_id").eqNullSafe(F.col("a.src_id")))
-    removed = changed.groupBy(F.col("b.filial").alias("filial")).agg(
-        F.sum("b.sales").alias("removed"), F.count(F.lit(1)).alias("days_replaced")
+    same_day = (F.col("b.filial") == F.col("a.filial")) & F.col("b.sale_day").eqNullSafe(F.col("a.sale_day"))
+    known = F.col("b.filial").isNotNull()
+    replaced = known & ~F.col("b.src_id").eqNullSafe(F.col("a.src_id"))
+    per_branch = a.join(b, same_day, "left").groupBy(F.col("a.filial").alias("filial")).agg(
+        F.sum(F.when(replaced, F.col(f"b.{rows}"))).alias("removed"),
+        F.count(F.when(replaced, 1)).alias("days_replaced"),
+        F.count(F.when(~known, 1)).alias("days_added"),
+        F.sum(f"a.{rows}").alias("total"),
     )
-    new_days = a.join(b, (F.col("b.filial") == F.col("a.filial")) & F.col("b.sale_day").eqNullSafe(F.col("a.sale_day")),
-                      "left_anti").groupBy(F.col("a.filial").alias("filial")).agg(F.count(F.lit(1)).alias("days_added"))
-    size = after.groupBy("filial").agg(F.sum("sales").alias("total"))
-    touched = fresh.select("filial").distinct()
-    return (
-        touched.join(removed, "filial", "left").join(new_days, "filial", "left").join(size, "filial", "left")
-        .select("filial", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
-                F.coalesce("days_replaced", F.lit(0)).cast("bigint").alias("days_replaced"),
-                F.coalesce("days_added", F.lit(0)).cast("bigint").alias("days_added"),
-                F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    counts = ["removed", "days_replaced", "days_added", "total"]
+    return touched.join(per_branch, "filial", "left").select(
+        "filial", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
 
 
@@ -207,14 +203,14 @@ def read_seller_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
 __all__ = [
     "DetailLake",
     "SellerLake",
-    "clear_partitions",
+    "backfill_seller_silver",
     "load_detail_silver",
     "publish_detail_gold",
     "load_seller_silver",
     "publish_seller_gold",
+    "read_detail_silver",
     "read_seller_gold",
     "read_seller_silver",
-    "seed_days",
 ]
 
 
@@ -231,27 +227,35 @@ def load_detail_silver(spark: SparkSession, sheets: DataFrame, lake_paths: Detai
     """Load Silver detail rows of the latest workbook of each branch and load day present in ``sheets``.
 
     Rows keep the workbook's values by normalised column name (a map), so
-    workbooks with different columns share one table; a rerun replaces the
-    day's partition.  Returns rows written per (filial, load_date).
+    workbooks with different columns share one table.  A rerun replaces the
+    day's partition; a day whose latest workbook is rejected or has no rows is
+    emptied.  Returns the rows written per (filial, load_date).
     """
-    from storeledger.streaming.detail_refresh import detail_rows_by_name
-
-    latest = D.latest_arrival_per_day(sheets).select("doc_id")
-    rows = detail_rows_by_name(sheets.join(latest, "doc_id", "left_semi"))
     with lake.ScratchTables(spark, "detail-silver") as scratch:
-        staged = scratch.materialize(rows)
-        lake.write_partitions(staged, lake_paths.silver, SILVER_PARTITIONS)
-        counts = staged.groupBy("filial", "load_date", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
-        return _log(spark, counts, lake_paths.silver + "_log", "detail_silver")
+        latest = scratch.materialize(D.latest_arrival_per_day(sheets).select("filial", "load_date", "doc_id"))
+        chosen = sheets.join(latest, "doc_id", "left_semi")
+        staged = scratch.materialize(detail_refresh.detail_rows_by_name(chosen, need_date=False))
+        replace_days(staged, latest, lake_paths.silver)
+        return _log(spark, rows_per_delivery(latest, staged), lake_paths.silver + "_log", "detail_silver")
+
 
+def read_detail_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Silver detail rows, without the blank rows of cleared days."""
+    return lake.read_or_empty(spark, silver_dir, detail_refresh.SILVER_SCHEMA).where("doc_id IS NOT NULL")
 
-def publish_detail_gold(spark: SparkSession, sheets: DataFrame, lake_paths: DetailLake) -> None:
-    """Replace, in Gold detail, the business days carried by the workbooks in ``sheets``.
+
+def publish_detail_gold(spark: SparkSession, sheets: DataFrame, lake_paths: DetailLake) -> DataFrame:
+    """Replace, in Gold detail, the business days carried by the workbooks in ``sheets``; return merge counts.
 
     The newest delivery of each (filial, sale_day) wins, whatever the order
     in which workbooks are published; publishing the same workbooks again
-    changes nothing.
+    changes nothing.  Returns, per branch: rows removed, days replaced, days
+    added and final Gold size.
     """
-    from storeledger.streaming.detail_refresh import DetailPaths, apply_workbooks
-
-    apply_workbooks(spark, sheets, DetailPaths(gold=lake_paths.gold, days=lake_paths.days, checkpoint=""))
+    paths = detail_refresh.DetailPaths(gold=lake_paths.gold, days=lake_paths.days, checkpoint="")
+    with lake.ScratchTables(spark, "detail-gold") as scratch:
+        before = scratch.materialize(lake.read_or_empty(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA))
+        detail_refresh.apply_workbooks(spark, sheets, paths)
+        after = lake.read_or_empty(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA)
+        counts = merge_report(before, after, D.documents(sheets).select("filial").distinct(), "rows")
+        return _log(spark, counts, lake_paths.gold + "_log", "detail_gold")

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeledger.session import checkpoint_root
@@ -34,26 +35,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions present in ``df`` and keep all others.
 
-    Rows are hash-clustered by the partition columns over
-    ``spark.sql.shuffle.partitions`` writers, so each partition is written by
-    one task (one file) and many partitions are written in parallel.
+    Rows are gathered by partition, so a small partition is one file; adaptive
+    execution splits large partitions over several writers and merges small ones.
     """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(writers, *partition_cols)
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

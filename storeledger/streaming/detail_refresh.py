@@ -1,6 +1,6 @@
 """Streaming detail refresh: workbook deliveries in, Gold detail rows out.
 
-Each delivered workbook (decoded sheet rows, one file per delivery) replaces,
+Each delivered workbook (decoded sheet rows) replaces,
 for its branch, the business days its rows carry; across deliveries the
 latest arrival (ties by ``doc_id``) wins each day, whatever the order in which
 files are picked up.  Gold detail rows keep the workbook's values as a map
@@ -30,7 +30,8 @@ from pyspark.sql.types import (
 from storeledger.operators import merge as M
 from storeledger.operators import workbooks as W
 from storeledger.sources.tables import CELL, SCHEMAS
-from storeledger.streaming.versioned import index_schema, replace_newer_days
+from storeledger.streaming.landing import whole_deliveries
+from storeledger.streaming.versioned import folder_day, index_schema, replace_newer_days
 
 DETAIL_STORE_SCHEMA = StructType(
     [
@@ -46,6 +47,10 @@ DETAIL_STORE_SCHEMA = StructType(
 )
 
 
+# Columns of the rows that detail_rows_by_name gives.
+SILVER_SCHEMA = StructType(
+    [StructField("arrival_ts", TimestampNTZType())] + [f for f in DETAIL_STORE_SCHEMA.fields if not f.name.startswith("src_")]
+)
 DAYS_SCHEMA = index_schema(StructType([StructField("rows", LongType())]))
 
 
@@ -62,9 +67,13 @@ def day_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("filial", "sale_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def detail_rows_by_name(sheets: DataFrame) -> DataFrame:
-    """Data rows of mergeable workbooks with their cells keyed by column name."""
-    books = W.accepted_books(W.workbooks(sheets), need_date=True)
+def detail_rows_by_name(sheets: DataFrame, need_date: bool = True) -> DataFrame:
+    """Data rows of accepted workbooks with their cells keyed by column name.
+
+    ``need_date`` leaves out workbooks without a business-date column, which
+    cannot be merged into Gold.
+    """
+    books = W.accepted_books(W.workbooks(sheets), need_date=need_date)
     rows = W.book_rows(sheets, books)
     entries = F.filter(
         F.arrays_zip(F.col("names").alias("k"), F.col("cells").alias("v")),
@@ -94,7 +103,7 @@ def start_detail_refresh(spark: SparkSession, landing_dir: str, paths: DetailPat
     stream = reader.parquet(landing_dir)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_workbooks(batch.sparkSession, batch, paths)
+        apply_workbooks(batch.sparkSession, whole_deliveries(batch, landing_dir), paths)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -103,6 +112,7 @@ def start_detail_refresh(spark: SparkSession, landing_dir: str, paths: DetailPat
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """Gold detail rows: branch, business day, source delivery, row and its cells by name."""
-    return spark.read.schema(DETAIL_STORE_SCHEMA).parquet(gold_dir).select(
+    stored = spark.read.schema(DETAIL_STORE_SCHEMA).parquet(gold_dir)
+    return stored.withColumn("sale_day", folder_day(F.col("sale_day"))).select(
         "filial", "sale_day", "doc_id", "row_no", "load_date", "cells"
     )

@@ -1,8 +1,8 @@
 """Streaming seller refresh: report deliveries in, Gold seller rows and daily totals out.
 
-Deliveries (decoded report pages, one file per delivery) stream into a
-landing folder.  Every micro-batch runs the batch extraction on the
-deliveries it holds and replaces, in Gold, the business days those deliveries
+Deliveries (decoded report pages) stream into a landing folder.  Every
+micro-batch runs the batch extraction on the deliveries it brings pages of,
+with all their pages landed so far, and replaces, in Gold, the business days those deliveries
 carry.  There is no watermark: a late delivery still replaces its days.
 
 Ordering and exactly-once
@@ -38,7 +38,8 @@ from storeledger.operators import reports as R
 from storeledger.plans.reports import extract_sales
 from storeledger.sources.lake import ScratchTables
 from storeledger.sources.tables import SCHEMAS, SELLER_COLUMNS
-from storeledger.streaming.versioned import index_schema, replace_newer_days, seed_days
+from storeledger.streaming.landing import whole_deliveries
+from storeledger.streaming.versioned import folder_day, index_schema, replace_newer_days, seed_days
 
 GOLD_STORE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in SELLER_COLUMNS if c != "filial"]
@@ -84,7 +85,7 @@ TOTALS_SCHEMA = index_schema(FIGURES)
 
 
 def seed(spark: SparkSession, history: DataFrame, paths: RefreshPaths) -> None:
-    """Write the initial history into an empty Gold (and its daily totals), once."""
+    """Write the initial history into Gold and its daily totals, once."""
     rows = M.with_sale_day(history).select(
         *[c for c in SELLER_COLUMNS if c != "filial"],
         F.lit(None).cast("timestamp_ntz").alias("src_ts"),
@@ -133,7 +134,7 @@ def start_seller_refresh(spark: SparkSession, landing_dir: str, history: DataFra
     stream = reader.parquet(landing_dir)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_deliveries(batch.sparkSession, batch, paths, layout)
+        apply_deliveries(batch.sparkSession, whole_deliveries(batch, landing_dir), paths, layout)
         if on_batch is not None:
             on_batch(epoch_id)
 
@@ -144,7 +145,8 @@ def start_seller_refresh(spark: SparkSession, landing_dir: str, history: DataFra
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """Gold seller rows in the nine-column layout plus ``sale_day``."""
-    return spark.read.schema(GOLD_STORE_SCHEMA).parquet(gold_dir).select(*M.GOLD_COLUMNS)
+    stored = spark.read.schema(GOLD_STORE_SCHEMA).parquet(gold_dir)
+    return stored.withColumn("sale_day", folder_day(F.col("sale_day"))).select(*M.GOLD_COLUMNS)
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:

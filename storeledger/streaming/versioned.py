@@ -15,15 +15,19 @@ is written first and the index second; if a run stops in between, the next
 run sees the old version, takes the same decision and rewrites the same
 partitions, so applying rows again -- or in any order -- gives the same
 result.
+
+The initial history is the oldest version of every day.  A mark beside the
+store, written last, tells that all of it arrived; until then each start
+applies it again, which leaves days of newer deliveries alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from storeledger.sources import lake
 
@@ -39,6 +43,20 @@ def index_schema(figures: StructType) -> StructType:
     )
 
 
+def day_folder(day: Column) -> Column:
+    """The partition value of a business day.
+
+    Partition folders cannot tell an empty text from null, so an empty text
+    becomes ``~``, and texts that begin with ``~`` get one more.
+    """
+    return F.when((day == "") | day.startswith("~"), F.concat(F.lit("~"), day)).otherwise(day)
+
+
+def folder_day(folder: Column) -> Column:
+    """The business day of a partition value made by :func:`day_folder`."""
+    return F.when(folder.startswith("~"), folder.substr(F.lit(2), F.length(folder))).otherwise(folder)
+
+
 def _same_day(a: str, b: str):
     return (F.col(f"{a}.filial") == F.col(f"{b}.filial")) & F.col(f"{a}.sale_day").eqNullSafe(F.col(f"{b}.sale_day"))
 
@@ -54,13 +72,12 @@ def day_index_rows(rows: DataFrame, figures: Callable[[DataFrame], DataFrame], s
 
 def seed_days(spark: SparkSession, rows: DataFrame, store: str, index: str, store_schema: StructType,
               figures: Callable[[DataFrame], DataFrame], idx_schema: StructType) -> None:
-    """Write initial rows (with null versions) and their day index into an empty store."""
-    if lake.table_exists(spark, store):
+    """Write initial rows (with null versions) and their day index, unless that was completed before."""
+    mark = f"{store.rstrip('/')}_seeded"
+    if not lake.read_or_empty(spark, mark, StructType([StructField("id", LongType())])).isEmpty():
         return
-    with lake.ScratchTables(spark, "seed") as scratch:
-        rows = scratch.materialize(rows.select(*[f.name for f in store_schema.fields]))
-        lake.write_partitions(rows, store, PARTITIONS)
-        lake.write_partitions(day_index_rows(rows, figures, idx_schema), index, ["filial"])
+    replace_newer_days(spark, rows, store, index, store_schema, figures, idx_schema)
+    spark.range(1).write.mode("overwrite").parquet(mark)
 
 
 def replace_newer_days(spark: SparkSession, fresh: DataFrame, store: str, index: str, store_schema: StructType,
@@ -82,7 +99,7 @@ def replace_newer_days(spark: SparkSession, fresh: DataFrame, store: str, index:
             .select("n.filial", "n.sale_day")
         )
         replacing = fresh.alias("f").join(winners.alias("w"), _same_day("f", "w"), "left_semi")
-        lake.write_partitions(replacing, store, PARTITIONS)
+        lake.write_partitions(replacing.withColumn("sale_day", day_folder(F.col("sale_day"))), store, PARTITIONS)
 
         # Day index of the touched branches: untouched days kept, replaced days renewed.
         new_index = day_index_rows(replacing, figures, idx_schema)

@@ -6,8 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
-
 from pyspark.sql import functions as F
 
 from storeledger.plans import jobs
@@ -81,6 +79,78 @@ def test_gold_publish_touches_only_reloaded_days(spark, scratch_dir):
     assert again == gold
 
 
+def test_first_write_is_completed_after_an_interruption(spark, scratch_dir, monkeypatch):
+    paths = lake_at(f"{scratch_dir}/interrupted")
+    hist = spark.createDataFrame(
+        [("S", f"C{i}", "Pix", day, str(i), "R$ 1,00", "R$ 0,10", "R$ 0,01", "a")
+         for i, day in enumerate(["01/03/2024", "", None, "~"])], HIST_SCHEMA)
+    none = spark.createDataFrame([], BATCH_SCHEMA)
+    write = lake.write_partitions
+
+    def stop_before_the_index(df, path, columns):
+        if path == paths.days:
+            raise KeyboardInterrupt
+        write(df.where("cliente = 'C0'"), path, columns)
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(lake, "write_partitions", stop_before_the_index)
+        jobs.publish_seller_gold(spark, hist, none, paths)
+    jobs.publish_seller_gold(spark, hist, none, paths)
+    assert sorted(r["cliente"] for r in jobs.read_seller_gold(spark, paths.gold).collect()) == ["C0", "C1", "C2", "C3"]
+    assert sum(r["sales"] for r in spark.read.parquet(paths.days).collect()) == 4
+
+
+def test_empty_and_missing_days_are_kept_apart(spark, scratch_dir):
+    from storeledger.streaming import detail_refresh as detail
+
+    paths = detail.DetailPaths(gold=f"{scratch_dir}/apart/gold", days=f"{scratch_dir}/apart/days", checkpoint="")
+    sheet = "doc_id string, profile string, load_date date, arrival_ts timestamp_ntz, row_no int, cells array<struct<text string, num double, at timestamp>>"
+
+    def workbook(name, hour, day):
+        at = dt.datetime(2024, 3, 5, hour)
+        return [(name, "Centro", at.date(), at, 0, [("Data", None, None), ("Cliente", None, None)]),
+                (name, "Centro", at.date(), at, 1, [(day, None, None), ("ANA", None, None)])]
+
+    for delivery in (workbook("w1", 10, None), workbook("w2", 14, "")):
+        detail.apply_workbooks(spark, spark.createDataFrame(delivery, sheet), paths)
+    stored = {(r["doc_id"], r["sale_day"]) for r in detail.read_gold(spark, paths.gold).collect()}
+    assert stored == {("w1", None), ("w2", "")}
+
+
+def test_delivery_split_over_micro_batches_ends_complete(spark, scratch_dir):
+    from storeledger.streaming import seller_refresh as sellers
+
+    root = f"{scratch_dir}/split"
+    paths = sellers.RefreshPaths(gold=f"{root}/gold", totals=f"{root}/totals", checkpoint=f"{root}/checkpoint")
+    day, at = dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 10)
+    for page in (1, 2):
+        text = f"VENDEDORA\nCLIENTE{page}  Pix  05/03/2024  {page}  R$ 1,00  R$ 0,10  R$ 0,01"
+        rows = spark.createDataFrame([("d1", "Centro", day, at, page, text)], PAGE_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        sellers.start_seller_refresh(spark, f"{root}/landing", spark.createDataFrame([], HIST_SCHEMA), paths).awaitTermination()
+    assert sorted(r["numero_venda"] for r in sellers.read_gold(spark, paths.gold).collect()) == ["1", "2"]
+
+
+def test_backfill_replaces_only_its_range(spark, scratch_dir):
+    paths = lake_at(f"{scratch_dir}/backfill")
+
+    def report(doc_id, day, number):
+        date = dt.date(2024, 3, day)
+        text = f"VENDEDORA\nANA  Pix  0{day}/03/2024  {number}  R$ 1,00  R$ 0,10  R$ 0,01"
+        return doc_id, "Centro", date, dt.datetime(2024, 3, day, 10), 1, text
+
+    before = spark.createDataFrame([report(f"d{day}", day, day) for day in (4, 5, 6)], PAGE_SCHEMA)
+    jobs.load_seller_silver(spark, before, paths)
+    # Day 5 has a corrected report, day 6 none any more, day 4 lies outside the range.
+    now = spark.createDataFrame([report("x4", 4, 40), report("x5", 5, 50)], PAGE_SCHEMA)
+    counts = jobs.backfill_seller_silver(spark, now, "2024-03-05", "2024-03-06", paths)
+    assert [(r["doc_id"], r["rows"]) for r in counts.collect()] == [("x5", 1)]
+    stored = jobs.read_seller_silver(spark, paths.silver).collect()
+    assert sorted(r["numero_venda"] for r in stored) == ["4", "50"]
+    lines = spark.read.parquet(paths.lines).where("doc_id IS NOT NULL")
+    assert {r["doc_id"] for r in lines.collect()} == {"d4", "x5"}
+
+
 def test_missing_date_column_is_rejected(spark, scratch_dir):
     hist = spark.createDataFrame([], HIST_SCHEMA)
     batch = spark.createDataFrame([], BATCH_SCHEMA).drop("data_venda")
@@ -96,8 +166,6 @@ def test_unreadable_history_fails(spark, scratch_dir):
     with pytest.raises(Exception):
         lake.read_or_empty(spark, bad, jobs.S.TOTALS_SCHEMA).collect()
     assert lake.read_or_empty(spark, os.path.join(scratch_dir, "absent"), jobs.S.TOTALS_SCHEMA).count() == 0
-    with pytest.raises(AnalysisException):
-        raise AnalysisException("probe")
 
 
 def test_detail_publish_keeps_latest_delivery_per_day(spark, scratch_dir, data_root):
