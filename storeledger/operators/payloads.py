@@ -54,11 +54,12 @@ def distinct_responses(captures: DataFrame) -> DataFrame:
 
 
 def classify_payloads(captures: DataFrame) -> DataFrame:
-    resp = distinct_responses(captures)
-    return resp.select(
+    """Kind and size of each response; bodies are read where they lie, only the findings are shuffled."""
+    found = captures.select(
         "capture_id", "seq", is_pdf(F.col("content_type"), F.col("content")).alias("is_pdf"),
         payload_kind(F.col("content")).alias("kind"), F.length("content").cast("int").alias("bytes"),
     )
+    return distinct_responses(found)
 
 
 def first_pdf_per_capture(captures: DataFrame) -> DataFrame:

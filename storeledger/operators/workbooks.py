@@ -166,9 +166,11 @@ def cells_long(sheets: DataFrame) -> DataFrame:
     Workbooks with header collisions are skipped, and cells of a sheet
     column named ``filial`` are dropped: the branch comes from the delivery.
     """
-    heads = header_cells(accepted_books(workbooks(sheets))).where(F.col("name") != BRANCH_COLUMN)
-    cells = data_cells(sheets).join(heads.select("doc_id", "col_no", "name", "filial", "load_date"),
-                                    ["doc_id", "col_no"], "inner")
+    rows = book_rows(sheets, accepted_books(workbooks(sheets)))
+    cells = rows.select(
+        "doc_id", "filial", "load_date", "row_no",
+        F.inline(F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("cell"))),
+    ).where((F.col("name") != BRANCH_COLUMN) & cell_kind(F.col("cell")).isNotNull())
     return cells.select(
         "doc_id", "filial", "load_date", "row_no", "name",
         F.col("cell.text").alias("text"), F.col("cell.num").alias("num"), F.col("cell.at").alias("at"),

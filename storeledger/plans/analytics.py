@@ -181,16 +181,15 @@ def branch_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_month = _dated(spark, tables_dir).groupBy("filial", _month().alias("month")).agg(
         F.coalesce(F.sum("amount"), F.lit(0).cast(SUM_TYPE)).alias("amount")
     )
-    prev = per_month.select(
-        "filial",
-        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("month"),
-        F.col("amount").alias("prev_amount"),
-    )
-    joined = per_month.join(prev, ["filial", "month"], "left")
+    in_order = Window.partitionBy("filial").orderBy("month")
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -1), "yyyy-MM")
+    # The row before counts only if it is the calendar month before.
+    previous = F.when(F.lag("month").over(in_order) == month_before, F.lag("amount").over(in_order))
+    compared = per_month.withColumn("prev_amount", previous)
     growth = F.when(F.col("prev_amount").isNull() | (F.col("prev_amount") == 0), F.lit(None).cast("double")).otherwise(
         F.col("amount").cast("double") / F.col("prev_amount").cast("double") - 1
     )
-    return joined.select("filial", "month", "amount", "prev_amount", growth.alias("growth"))
+    return compared.select("filial", "month", "amount", "prev_amount", growth.alias("growth"))
 
 
 def sales_rollup_branch_seller(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,74 +149,54 @@ def gold_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intraday_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each reload changed a branch's day: sale numbers added and removed versus the previous batch."""
+    """How each reload changed a branch's day: sale numbers added and removed versus the previous batch.
+
+    Each sale number counts for its own batch and for the next one of the
+    day; one aggregate then tells numbers of both from those of only one.
+    """
     b = batches(spark, tables_dir)
     per_batch = b.groupBy("filial", "sale_day", "batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max(M.apply_order()).alias("_order")
     )
     by_day = Window.partitionBy("filial", "sale_day").orderBy("_order")
-    pairs = per_batch.select(
-        "filial", "sale_day", "batch_id", "rows",
-        F.lag("batch_id").over(by_day).alias("prev_batch_id"),
-        F.lag("rows").over(by_day).alias("prev_rows"),
-    ).where(F.col("prev_batch_id").isNotNull())
-
-    numbers = b.select("filial", "sale_day", "batch_id", "numero_venda").distinct()
-    cur = numbers.alias("c")
-    p = pairs.select("filial", "sale_day", "batch_id", "prev_batch_id").alias("p")
-    # Numbers of each batch, paired with the batch that precedes it on the same day.
-    cur_nums = cur.join(p, M.same_day(cur, p, ("batch_id",))).select(
-        "c.filial", "c.sale_day", "c.batch_id", "p.prev_batch_id", "c.numero_venda"
-    )
-    prev_nums = numbers.alias("n").join(
-        p, M.same_day(numbers.alias("n"), p) & (F.col("n.batch_id") == F.col("p.prev_batch_id"))
-    ).select("n.filial", "n.sale_day", F.col("p.batch_id").alias("batch_id"), "p.prev_batch_id", "n.numero_venda")
-
-    keys = ["filial", "sale_day", "batch_id", "numero_venda"]
-
-    def minus(a: DataFrame, b_: DataFrame) -> DataFrame:
-        a_, bb = a.alias("a"), b_.alias("bb")
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & (a_[k].eqNullSafe(bb[k]) if k == "sale_day" else a_[k] == bb[k])
-        return a_.join(bb, cond, "left_anti")
-
-    added = minus(cur_nums, prev_nums).groupBy("filial", "sale_day", "batch_id").agg(F.count(F.lit(1)).alias("added"))
-    removed = minus(prev_nums, cur_nums).groupBy("filial", "sale_day", "batch_id").agg(
-        F.count(F.lit(1)).alias("removed")
+    reload = F.struct("batch_id", F.lag("batch_id").over(by_day).alias("prev_batch_id"),
+                      "rows", F.lag("rows").over(by_day).alias("prev_rows"))
+    steps = per_batch.withColumn("own", reload).withColumn("next", F.lead("own").over(by_day)).alias("s")
+    rows = b.select("filial", "sale_day", "batch_id", "numero_venda").alias("r")
+    uses = F.explode(F.array(F.struct(F.col("s.own").alias("reload"), F.lit(True).alias("now")),
+                             F.struct(F.col("s.next").alias("reload"), F.lit(False).alias("now")))).alias("use")
+    used = rows.join(steps, M.same_day(rows, steps, ("batch_id",))).select("r.filial", "r.sale_day", "r.numero_venda", uses)
+    numbers = (
+        used.where("use.reload.prev_batch_id IS NOT NULL")
+        .groupBy("filial", "sale_day", F.col("use.reload").alias("reload"), "numero_venda")
+        .agg(F.bool_or("use.now").alias("now"), F.bool_or(~F.col("use.now")).alias("before"))
     )
-
-    def attach(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
-        l_, r_ = left.alias("l"), right.alias("r")
-        return l_.join(r_, M.same_day(l_, r_, ("batch_id",)), "left").select("l.*", F.col(f"r.{col}"))
-
-    out = attach(attach(pairs, added, "added"), removed, "removed")
-    return out.select(
-        "filial", "sale_day", "batch_id", "prev_batch_id",
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
-        F.col("rows").cast("bigint"), F.col("prev_rows").cast("bigint"),
+    changes = numbers.groupBy("filial", "sale_day", "reload").agg(
+        F.count_if(~F.col("before")).alias("added"), F.count_if(~F.col("now")).alias("removed")
     )
+    return changes.select("filial", "sale_day", "reload.batch_id", "reload.prev_batch_id", "added", "removed",
+                          "reload.rows", "reload.prev_rows")
 
 
 def vanished_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales that disappeared because a later reload of their day no longer held them."""
+    """Sales that disappeared because a later reload of their day no longer held them.
+
+    Gold holds the rows of a day's last batch, so a number vanished if that
+    batch lacks it; days that no batch reloads lose nothing.
+    """
     hist, batch = history(spark, tables_dir), batches(spark, tables_dir)
-    gold = seller_gold(hist, batch)
-    candidates = (
+    sales = (
         hist.select("filial", "sale_day", "numero_venda", F.lit(None).cast(ORDER_TYPE).alias("_o"))
         .unionByName(batch.select("filial", "sale_day", "numero_venda", M.apply_order().alias("_o")))
-        .groupBy("filial", "sale_day", "numero_venda")
-        .agg(F.max("_o").alias("_o"))
+        .alias("s")
+    )
+    last = M.last_batch_per_day(batch).alias("d")
+    numbers = sales.join(last, M.same_day(sales, last)).groupBy("s.filial", "s.sale_day", "s.numero_venda").agg(
+        F.max("s._o").alias("_o"), F.bool_or(F.col("s._o.id") == F.col("d.batch_id")).alias("_stays")
+    )
+    return numbers.where(~F.coalesce("_stays", F.lit(False))).select(
+        "filial", "sale_day", "numero_venda", F.col("_o.id").alias("last_batch_id")
     )
-    gold_numbers = gold.select("filial", "sale_day", "numero_venda").distinct().alias("g")
-    gold_days = gold.select("filial", "sale_day").distinct().alias("gd")
-    c = candidates.alias("c")
-    missing = c.join(
-        gold_numbers, M.same_day(c, gold_numbers, ("numero_venda",)), "left_anti"
-    ).alias("m")
-    present_day = missing.join(gold_days, M.same_day(missing, gold_days), "left_semi")
-    return present_day.select("filial", "sale_day", "numero_venda", F.col("_o.id").alias("last_batch_id"))
 
 
 def delivered_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,3 +179,25 @@ def test_run_summary_counts_whole_deliveries(spark, odd):
     silver = seller_silver_rows(deliveries.latest_documents(pages)).join(days, ["filial", "load_date"], "left_semi")
     some = seller_silver_rows(deliveries.latest_documents(pages, days))
     assert sorted(map(tuple, some.collect()), key=str) == sorted(map(tuple, silver.select(some.columns).collect()), key=str)
+
+
+def test_cells_are_listed_under_their_column(spark):
+    import datetime as dt
+
+    from storeledger.operators.workbooks import cells_long
+
+    at = dt.datetime(2024, 3, 5, 10)
+    rows = [
+        (0, [("Data", None, None), ("Filial", None, None), ("Qtd.", None, None)]),
+        (1, [("05/03/2024", None, None), ("x", None, None), (None, 2.0, None), ("beyond the header", None, None)]),
+        (2, [(None, None, None), None, (None, 3.0, None)]),
+        (3, []),
+    ]
+    sheets = spark.createDataFrame(
+        [("w1", "Centro", at.date(), at, row_no, cells) for row_no, cells in rows],
+        "doc_id string, profile string, load_date date, arrival_ts timestamp_ntz, row_no int, "
+        "cells array<struct<text string, num double, at timestamp>>",
+    )
+    found = cells_long(sheets).select("filial", "row_no", "name", "text", "num").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("centro", 1, "data", "05/03/2024", None), ("centro", 1, "qtd", None, 2.0), ("centro", 2, "qtd", None, 3.0)]
