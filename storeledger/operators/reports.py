@@ -19,25 +19,17 @@ The state starts once per document and survives page breaks.
 
 Distributed form
 ----------------
-A "last non-null value so far" is associative, so the scan runs in two
-levels instead of funnelling a whole document through one task:
-
-1. per page (window on ``doc_id, page_no``), the scan is computed for both
-   possible incoming states (waiting or not) and summarised into one row per
-   page;
-2. per document, a window over the page summaries (one small row per page)
-   gives each page its real incoming state and seller;
-3. the page results are joined back to the lines.
-
-Any candidate line leaves the machine "not waiting" and any end line leaves it
-"waiting", so ``waiting`` before a line is the last of those events before it,
-and the seller is the last name set while waiting.
+The state at a line is a "last non-null value so far": any candidate line
+leaves the machine "not waiting" and any end line leaves it "waiting", so
+``waiting`` is the last of those events before the line, and the seller is the
+last name set while waiting.  Both are windows over the lines of a document.
+Documents are a few pages long and only their number grows, so pages are
+shuffled once, by document, and everything after that stays in place.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -128,10 +120,10 @@ def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Pages with null or empty text give nothing.  Extra page columns named in
     ``keep`` are carried along.
     """
-    # Explicit key filters keep both levels of the scan on one identical page
-    # shuffle, which Spark then computes once and reuses.
+    # Dealt by document first: removing repeats and the windows of
+    # classify_lines then need no shuffle of their own.
     keyed = pages.where(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull())
-    exploded = distinct_pages(keyed).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
+    exploded = distinct_pages(keyed.repartition("doc_id")).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
         "doc_id",
         "page_no",
         *keep,
@@ -216,74 +208,7 @@ def line_flags(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     )
 
 
-def _page_level(flags: DataFrame) -> DataFrame:
-    """Scan each page under both possible incoming states."""
-    candidate = ~F.col("is_end") & ~F.col("is_noise") & ~F.col("is_sale")
-    by_page = Window.partitionBy("doc_id", "page_no").orderBy("line_no")
-    before = by_page.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    event = F.when(F.col("is_end"), F.lit(True)).when(candidate, F.lit(False))
-    name = first_column(F.col("text"))
-    seller_line = F.struct(F.col("page_no").alias("sp"), F.col("line_no").alias("sl"), name.alias("name"))
-
-    scanned = flags.select(
-        "*",
-        candidate.alias("_candidate"),
-        event.alias("_event"),
-        F.last(event, ignorenulls=True).over(before).alias("_local_before"),
-        F.sum(F.col("is_end").cast("int")).over(before).alias("_local_ends"),
-    )
-    waiting_t = F.coalesce(F.col("_local_before"), F.lit(True))
-    waiting_f = F.coalesce(F.col("_local_before"), F.lit(False))
-    scanned = scanned.select(
-        "*",
-        F.last(F.when(F.col("_candidate") & waiting_t, seller_line), ignorenulls=True).over(upto).alias("_seller_t"),
-        F.last(F.when(F.col("_candidate") & waiting_f, seller_line), ignorenulls=True).over(upto).alias("_seller_f"),
-    )
-    return scanned
-
-
-def _document_level(scanned: DataFrame) -> DataFrame:
-    """Carry state across pages: one summary row per page, scanned per document."""
-    # Built from the first window pass only (the state before each line), so
-    # the summary branch does not need the second pass.
-    name = F.struct(F.col("page_no").alias("sp"), F.col("line_no").alias("sl"),
-                    first_column(F.col("text")).alias("name"))
-    sets_t = F.col("_candidate") & F.coalesce(F.col("_local_before"), F.lit(True))
-    sets_f = F.col("_candidate") & F.coalesce(F.col("_local_before"), F.lit(False))
-    pages = scanned.groupBy("doc_id", "page_no").agg(
-        F.max(F.when(F.col("_event").isNotNull(), F.struct(F.col("line_no").alias("k"), F.col("_event").alias("v"))))
-        .getField("v").alias("_page_state"),
-        F.max(F.when(sets_t, F.struct(F.col("line_no").alias("k"), name.alias("v")))).getField("v")
-        .alias("_page_seller_t"),
-        F.max(F.when(sets_f, F.struct(F.col("line_no").alias("k"), name.alias("v")))).getField("v")
-        .alias("_page_seller_f"),
-        F.sum(F.col("is_end").cast("int")).alias("_page_ends"),
-    )
-    by_doc = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    pages = pages.select(
-        "*",
-        F.coalesce(F.last("_page_state", ignorenulls=True).over(by_doc), F.lit(True)).alias("_in_waiting"),
-        F.coalesce(F.sum("_page_ends").over(by_doc), F.lit(0)).alias("_in_ends"),
-    )
-    pages = pages.select(
-        "doc_id",
-        "page_no",
-        "_in_waiting",
-        "_in_ends",
-        F.last(
-            F.when(F.col("_in_waiting"), F.col("_page_seller_t")).otherwise(F.col("_page_seller_f")),
-            ignorenulls=True,
-        )
-        .over(by_doc)
-        .alias("_in_seller"),
-    )
-    return pages
-
-
-def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT,
-                   cut: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> DataFrame:
     """Label report lines with the state machine.
 
     Input: ``doc_id, page_no, line_no, text`` (plus any extra columns).
@@ -293,37 +218,27 @@ def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT,
     columns ``seller_page, seller_line`` (the line that set the current seller,
     null before the first) and ``section_no`` (number of end lines before this
     one in the document).
-
-    Both levels read the page-level scan.  ``cut`` (for instance
-    :meth:`storeledger.sources.lake.ScratchTables.materialize`) may write it
-    once so that it is not computed twice; without it the plan stays lazy.
     """
-    scanned = _page_level(line_flags(lines, layout))
-    if cut is not None:
-        scanned = cut(scanned)
-    carried = _document_level(scanned)
-    joined = scanned.join(carried, ["doc_id", "page_no"], "inner")
-    waiting = F.when(F.col("_in_waiting"), F.coalesce("_local_before", F.lit(True))).otherwise(
-        F.coalesce("_local_before", F.lit(False))
-    )
-    seller = F.coalesce(
-        F.when(F.col("_in_waiting"), F.col("_seller_t")).otherwise(F.col("_seller_f")), F.col("_in_seller")
-    )
-    out = joined.select(
+    in_document = Window.partitionBy("doc_id").orderBy("page_no", "line_no")
+    before = in_document.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_document.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    candidate = ~F.col("is_end") & ~F.col("is_noise") & ~F.col("is_sale")
+    now_waiting = F.when(F.col("is_end"), F.lit(True)).when(candidate, F.lit(False))
+    flagged = line_flags(lines, layout)
+    scanned = flagged.select(
         "*",
-        waiting.alias("waiting"),
-        seller.alias("_seller"),
-        (F.col("_in_ends") + F.coalesce("_local_ends", F.lit(0))).alias("section_no"),
-    )
-    internal = [c for c in out.columns if c.startswith("_")]
-    return out.select(
-        *[c for c in out.columns if c not in internal and c != "waiting"],
-        "waiting",
+        F.coalesce(F.last(now_waiting, ignorenulls=True).over(before), F.lit(True)).alias("waiting"),
+        F.coalesce(F.sum(F.col("is_end").cast("int")).over(before), F.lit(0)).alias("section_no"),
+    ).withColumn("sets_seller", F.col("waiting") & candidate)
+    opener = F.struct("page_no", "line_no", first_column(F.col("text")).alias("name"))
+    named = scanned.withColumn("_seller", F.last(F.when(F.col("sets_seller"), opener), ignorenulls=True).over(upto))
+    return named.select(
+        *scanned.columns,
         F.coalesce(F.col("_seller.name"), F.lit(layout.unknown_seller)).alias("seller"),
-        (F.col("waiting") & F.col("_candidate")).alias("sets_seller"),
         (F.col("is_sale") & ~F.col("is_end") & ~(F.col("waiting") & F.col("is_noise"))).alias("kept"),
-        F.col("_seller.sp").alias("seller_page"),
-        F.col("_seller.sl").alias("seller_line"),
+        F.col("_seller.page_no").alias("seller_page"),
+        F.col("_seller.line_no").alias("seller_line"),
     )
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.values import br_date, is_valid_br_date, parse_money, sale_day_key
+from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators.ranking import top_k_per_group
+from storeledger.plans.reports import extract_sales
+from storeledger.sources.lake import written_once
 from storeledger.sources.tables import SELLER_COLUMNS, read_table
 
 # Moment used by the registered point-in-time rebuild of the Gold table.
@@ -205,14 +208,12 @@ def delivered_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every delivered report in ``report_pages`` is extracted and applied, in
     order of arrival (ties by document), to the seller history, each
     replacing the business days it carries -- the batch form of the
-    streaming refresh, from Bronze text to Gold in one plan.
+    streaming refresh, from Bronze text to Gold.  The merge reads the sales
+    three times, so they are extracted once and written.
     """
-    from storeledger.plans.reports import extract_sales
-
     pages = read_table(spark, tables_dir, "report_pages")
-    from storeledger.operators import deliveries as D
-
     docs = D.documents(pages)
     sales, _ = extract_sales(pages, docs=docs)
-    batch = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+    dated = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+    batch = written_once(dated.select(*M.GOLD_COLUMNS, "doc_id", "arrival_ts"), "delivered-sales")
     return M.replace_days(history(spark, tables_dir), batch, ts_col="arrival_ts", id_col="doc_id")

@@ -55,6 +55,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/storeledger/{name}-{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that a query reads several times to shared storage, and read them back.
+
+    For queries that return a lazy DataFrame, which may be read after they end;
+    the folder stays until the platform clears the checkpoint root.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class ScratchTables:
     """Intermediate tables written to shared storage and removed when the block ends.
 

@@ -105,8 +105,8 @@ def apply_deliveries(spark: SparkSession, pages: DataFrame, paths: RefreshPaths,
     """
     with ScratchTables(spark, "deliveries") as scratch:
         docs = D.documents(pages)
-        sales, _ = extract_sales(pages, layout, docs=docs, cut=scratch.materialize)
-        batch = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+        sales, _ = extract_sales(pages, layout, docs=docs)
+        batch = scratch.materialize(M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id")))
         fresh = M.latest_batch_rows(batch, ts_col="arrival_ts", id_col="doc_id").select(
             *[c for c in SELLER_COLUMNS if c != "filial"],
             F.col("arrival_ts").alias("src_ts"),

@@ -60,3 +60,15 @@ def test_plan_shape(spark, data_root, query):
     assert not [n for n in PYTHON_NODES if n in plan], plan
     # No window or sort over all rows in one task.
     assert not single_task_exchanges(plan), plan
+
+
+@pytest.mark.parametrize("query", [reports.classify_report_lines, reports.sellers_to_silver, reports.load_counts])
+def test_report_lines_are_split_once(spark, data_root, query):
+    plan = query(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate posexplode") == 1, plan
+
+
+def test_classification_moves_pages_once_and_joins_nothing(spark, data_root):
+    df = reports.classify_report_lines(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan, plan
