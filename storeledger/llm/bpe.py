@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -27,6 +28,13 @@ def stretches(text: str) -> list[str]:
     return parts
 
 
+@lru_cache(maxsize=1)
+def code_table(tokenizer_json: str) -> WordTable:
+    """Number of ids, ids and decoded bytes of each word; one table serves all tasks of a Python worker."""
+    pieces = byte_pieces(tokenizer_json)
+    return WordTable(tokenizer_json, lambda ids: (len(ids), ",".join(map(str, ids)), b"".join([pieces[i] for i in ids])))
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every text and decode the ids again.
 
@@ -37,15 +45,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Each task splits its texts into words, encodes every distinct word once
     and joins the ids back by position.  Decoding joins ids to their pieces.
-    The table of words is bounded and outlives a batch, so frequent words are
-    encoded once per task.
+    The table of words is bounded and outlives a task, so frequent words are
+    encoded once in each Python worker.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = byte_pieces(tokenizer_json)
-        table = WordTable(tokenizer_json, lambda ids: (len(ids), ",".join(map(str, ids)), b"".join([pieces[i] for i in ids])))
+        table = code_table(tokenizer_json)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)

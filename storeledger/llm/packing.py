@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
@@ -73,6 +74,12 @@ def best_fit_decreasing(lengths: list[int], size: int) -> tuple[list[int], list[
     return sequences, offsets
 
 
+@lru_cache(maxsize=1)
+def id_table(tokenizer_json: str) -> WordTable:
+    """Ids of each word as little-endian bytes; one table serves all tasks of a Python worker."""
+    return WordTable(tokenizer_json, lambda ids: b"".join([i.to_bytes(4, "little") for i in ids]))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     """Tokenize every text, end it with the end token and cut it into full windows and a rest."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -80,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_json, lambda ids: b"".join([i.to_bytes(4, "little") for i in ids]))
+        table = id_table(tokenizer_json)
         for batch in batches:
             rows = []
             for first in range(0, batch.num_rows, 200):

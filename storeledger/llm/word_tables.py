@@ -20,7 +20,12 @@ STRETCH = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
 class WordTable(dict):
-    """Encoded form of each distinct word seen, bounded to ``max_words`` entries."""
+    """Encoded form of each distinct word seen.
+
+    Holds at most ``max_words`` entries, and as many again of an older
+    generation: when the table is full it starts anew, and words that come back
+    are taken from the older one, so only words not seen for long are forgotten.
+    """
 
     def __init__(self, tokenizer_json: str, record, max_words: int = 400_000):
         super().__init__()
@@ -30,17 +35,22 @@ class WordTable(dict):
         self.tokenizer.no_padding()
         self.record = record
         self.max_words = max_words
+        self.older = {}
 
     def learn(self, words: Iterable) -> None:
-        """Encode the words that the table lacks, each once."""
+        """Make sure that the table has all these words, encoding those that it has not met."""
         words = set(words)
         missing = [w for w in words if w not in self]
         if len(self) + len(missing) > self.max_words:
+            self.older = dict(self)
             self.clear()
             missing = list(words)
-        if missing:
-            texts = [w.decode() if isinstance(w, bytes) else w for w in missing]
-            for word, encoding in zip(missing, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        known = self.older
+        self.update({w: known[w] for w in missing if w in known})
+        new = [w for w in missing if w not in known]
+        if new:
+            texts = [w.decode() if isinstance(w, bytes) else w for w in new]
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
                 self[word] = self.record(encoding.ids)
 
 

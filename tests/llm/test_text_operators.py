@@ -12,7 +12,16 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from storeledger.llm import bpe, language_model, near_duplicates, packing, quality_model, quality_rules, repeated_strings
+from storeledger.llm import (
+    bpe,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_strings,
+    word_tables,
+)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # Extra columns carry names that the operators use inside.
@@ -144,3 +153,12 @@ def test_empty_tables(spark):
     assert quality_rules.apply_rules(docs).count() == 0
     assert packing.pack(docs, os.path.join(folder, "word_bpe_49k.json")).count() == 0
     assert language_model.score_texts(docs, docs["doc_id"] > 0).count() == 0
+
+
+def test_full_word_table_still_has_every_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        table = word_tables.WordTable(f.read(), tuple, max_words=5)
+    encode = table.tokenizer.encode
+    for words in (["a", "b", "c"], ["b", "d", "e", "f"], ["a", "b"], ["g", "h", "i", "j", "k", "l", "m"], ["a", "m"]):
+        table.learn(words)
+        assert {w: table[w] for w in words} == {w: tuple(encode(w, add_special_tokens=False).ids) for w in words}
