@@ -22,12 +22,13 @@ STRETCH = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 class WordTable(dict):
     """Encoded form of each distinct word seen.
 
-    Holds at most ``max_words`` entries, and as many again of an older
+    Holds about ``max_words`` entries, and as many again of an older
     generation: when the table is full it starts anew, and words that come back
     are taken from the older one, so only words not seen for long are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, record, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, record, max_words: int = 400_000, ends_apart: bool = False):
+        """``ends_apart``: words are bytes, and the tokenizer parts letters from the punctuation behind them."""
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -35,6 +36,7 @@ class WordTable(dict):
         self.tokenizer.no_padding()
         self.record = record
         self.max_words = max_words
+        self.ends_apart = ends_apart
         self.older = {}
 
     def learn(self, words: Iterable) -> None:
@@ -45,6 +47,19 @@ class WordTable(dict):
             self.older = dict(self)
             self.clear()
             missing = list(words)
+        ended = {}
+        if self.ends_apart:
+            for word in missing:
+                stem = word.rstrip(b".,;:!?")
+                if len(stem) < len(word) and stem[-1:].isalnum() and word not in self.older:
+                    ended[word] = stem, word[len(stem) :]
+        self._add({w for w in missing if w not in ended}.union(*ended.values()))
+        for word, (stem, end) in ended.items():
+            self[word] = self[stem] + self[end]
+
+    def _add(self, words: set) -> None:
+        """Take words from the older generation, and encode the others."""
+        missing = [w for w in words if w not in self]
         known = self.older
         self.update({w: known[w] for w in missing if w in known})
         new = [w for w in missing if w not in known]

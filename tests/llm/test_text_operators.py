@@ -162,3 +162,11 @@ def test_full_word_table_still_has_every_word():
     for words in (["a", "b", "c"], ["b", "d", "e", "f"], ["a", "b"], ["g", "h", "i", "j", "k", "l", "m"], ["a", "m"]):
         table.learn(words)
         assert {w: table[w] for w in words} == {w: tuple(encode(w, add_special_tokens=False).ids) for w in words}
+
+
+def test_words_with_punctuation_behind_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        table = word_tables.WordTable(f.read(), lambda ids: tuple(ids), ends_apart=True)
+    words = ["a.", "dogs'.", "it's,", "...", "é,", "e\u0301!", "x”.", "12.", "a.b.", "<|endoftext|>.", "<|endoftext|", "a!?", "Ab:;", "A'S.", "²."]
+    table.learn(w.encode() for w in words)
+    assert {w: table[w.encode()] for w in words} == {w: tuple(table.tokenizer.encode(w, add_special_tokens=False).ids) for w in words}
