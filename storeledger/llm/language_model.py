@@ -1,22 +1,23 @@
-"""Prediction by partial matching: code length of whole texts under a byte-context trie learned from the corpus.
-
-A text is a series of words and an end.  The trie predicts each byte of a word
-from all the bytes before it in the word, then, where it has not seen the byte
-there, from the two bytes before it, from one, and from none.  Contexts start
-anew with each word, so its probability under the learned trie is computed once,
-not once per occurrence.  On top the model adapts to the text it reads: words
-that the text has used become likelier, at the cost of new ones.
+"""Prediction by partial matching: code length of whole texts under a byte-context model learned from the corpus.
+
+A text is read as one stream: its words, a space after each, and an end.  Each
+byte is predicted from the five bytes before it, whichever words they belong
+to, and, as far as the corpus has not settled it there, from four, three, two,
+one and none.  So the model knows what follows what across words as well as
+within them.  On top it adapts to the text it reads: words that the text has
+used become likelier, at the cost of new ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from math import log10
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.texts import held_out, read_documents, work_table
@@ -24,8 +25,11 @@ from storeledger.llm.texts import held_out, read_documents, work_table
 # White space never occurs in words, so these codes are free: what surrounds words, and the end of a text.
 EDGE, STOP = 32, 10
 
-# Words are dealt to tasks by so many first bytes.
-PREFIX = 2
+# Bytes in a window: one predicted, in the lowest byte of its code, and those before it.
+SPAN = 6
+
+# Words whose windows are held at once.
+PART_TOKENS = 300_000
 
 BLOCK_TOKENS = 4_000_000
 
@@ -58,26 +62,57 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield record(every, learned)
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Three-byte codes (two of context, one predicted) of all words in a row, and where each word begins."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    text = np.frombuffer(b"  " + b"  ".join(words) + b"  ", np.uint8).astype(np.int32)
-    codes = (text[:-2] << 16) | (text[1:-1] << 8) | text[2:]
-    # One code of each gap between words has the edge as its last byte and middle of the next word's context.
-    begins = np.concatenate([[0], np.cumsum(lengths + 1)])[:-1]
-    keep = np.ones(len(codes), bool)
-    keep[begins[1:] - 1] = False
-    return codes[keep], np.concatenate([[0], np.cumsum(lengths)])[:-1]
-
-
-def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def windows(texts: list[list[bytes]]) -> np.ndarray:
+    """Codes of the windows that end at each byte of the texts, in order; a text begins after spaces."""
+    start = bytes([EDGE]) * (SPAN - 1)
+    data = np.frombuffer(b"".join([start + b" ".join([*words, bytes([STOP])]) for words in texts]), np.uint8).astype(np.int64)
+    threes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    codes = (threes[:-3] << 24) | threes[3:]
+    # Only before a text does a space follow a space or an end.
+    last = codes & 0xFFFF
+    return codes[(last != (EDGE << 8 | EDGE)) & (last != (STOP << 8 | EDGE))]
+
+
+def parts_of(texts: Iterable[pa.Scalar]) -> Iterator[list[list[bytes]]]:
+    """The words of each text, in parts of about ``PART_TOKENS`` words."""
+    part, n = [], 0
+    for text in texts:
+        part.append(words_of(text.as_py()))
+        n += len(part[-1]) + 1
+        if n >= PART_TOKENS:
+            yield part
+            part, n = [], 0
+    if part:
+        yield part
+
+
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sum of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(counts[order], first)
+
+
+def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each block of documents, and how often texts to learn from have them; a task holds whole blocks."""
+    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for batch in batches:
-        if batch.num_rows:
-            codes, begins = spelled(batch.column("word").to_pylist())
-            times = np.repeat(batch.column("learned").to_numpy(), np.diff(np.append(begins, len(codes))))
-            found, where = np.unique(codes, return_inverse=True)
-            counts = np.bincount(where, times).astype(np.int64)
-            yield pa.record_batch([pa.array(found, pa.int32()), pa.array(counts)], ["code", "n"])
+        blocks = batch.column("block").to_numpy()
+        for block in np.unique(blocks).tolist():
+            rows = batch.filter(pa.array(blocks == block))
+            learn = rows.column("learn")
+            for times, chosen in ((0, pc.invert(learn)), (1, learn)):
+                for part in parts_of(rows.filter(chosen).column("text")):
+                    codes, counts = np.unique(windows(part), return_counts=True)
+                    found.setdefault(block, []).append((codes, counts * times))
+            if len(found[block]) > 8:
+                found[block] = [summed(*map(np.concatenate, zip(*found[block], strict=True)))]
+    for block, pieces in found.items():
+        codes, counts = summed(*map(np.concatenate, zip(*pieces, strict=True)))
+        whole = pa.record_batch([pa.array(np.full(len(codes), block)), pa.array(codes), pa.array(counts)], ["block", "code", "learned"])
+        for first in range(0, len(codes), 100_000):
+            yield whole.slice(first, 100_000)
 
 
 def escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -114,47 +149,49 @@ class ShortContexts:
         return self.table[(i[codes >> 16] * self.size + i[(codes >> 8) & 255]) * self.size + i[codes & 255]].astype(float)
 
 
-def word_scores(words: list[bytes], learned: list[int], short: ShortContexts) -> np.ndarray:
-    """Log probability of each word; ``words`` holds all that begin with the same ``PREFIX`` bytes as any of them."""
-    if not words:
-        return np.zeros(0)
-    # What followed each beginning of a word, from PREFIX bytes on, and how often.
-    followers: dict[bytes, dict[int, int]] = {}
-    for word, times in zip(words, learned, strict=True):
-        if times:
-            for i in range(PREFIX, len(word) + 1):
-                node = followers.setdefault(word[:i], {})
-                symbol = word[i] if i < len(word) else EDGE
-                node[symbol] = node.get(symbol, 0) + times
-    sums = {beginning: sum(node.values()) for beginning, node in followers.items()}
-
-    codes, begins = spelled(words)
-    by_short = short.scores(codes)
-    scores = np.empty(len(words))
-    for n, (word, at) in enumerate(zip(words, begins.tolist(), strict=True)):
-        score = by_short[at : at + min(PREFIX, len(word) + 1)].sum()
-        for i in range(PREFIX, len(word) + 1):
-            node = followers.get(word[:i])
-            if node is None:  # nor will any longer beginning be known
-                score += by_short[at + i : at + len(word) + 1].sum()
-                break
-            symbol = word[i] if i < len(word) else EDGE
-            if symbol in node:
-                score += log10((node[symbol] - 0.5) / sums[word[:i]])
-            else:
-                context = int(codes[at + i]) & ~255
-                excluded = (10 ** short.scores(context | np.fromiter(node, np.int64))).sum()
-                score += log10(len(node) / 2 / sums[word[:i]] / max(1e-12, 1 - excluded)) + by_short[at + i]
-        scores[n] = score
-    return scores
-
-
-def adapted(at: np.ndarray, learned_scores: np.ndarray, end_score: float, trust: float) -> float:
-    """Log probability of a text, given its words' numbers and their log probability under the learned trie.
+def window_chances(counted: DataFrame, short: ShortContexts) -> DataFrame:
+    """Probability of the last byte of each window (``code``, ``learned``) after the others, as ``chance``.
+
+    Every distinct byte seen after a context gives half an occurrence to the
+    next shorter context, which shares them out among all bytes.
+    """
+    shared = counted.sparkSession.sparkContext.broadcast(short)
+
+    def after_two(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = 10 ** shared.value.scores(batch.column("code").to_numpy() & 0xFFFFFF)
+            yield batch.append_column("shorter", pa.array(chances))
+
+    chances = None
+    for size in range(4, SPAN + 1):
+        code = F.col("code").bitwiseAND(F.lit((1 << 8 * size) - 1))
+        level = counted.groupBy(code.alias("code")).agg(F.sum("learned").alias("learned"))
+        if chances is None:
+            level = level.mapInArrow(after_two, "code long, learned long, shorter double")
+        else:
+            level = level.withColumn("rest", F.col("code").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)))
+            level = level.join(chances.select(F.col("code").alias("rest"), F.col("chance").alias("shorter")), "rest")
+        context = Window.partitionBy(F.shiftright("code", 8))
+        total, distinct = F.sum("learned").over(context), F.count(F.when(F.col("learned") > 0, 1)).over(context)
+        mixed = (F.greatest(F.col("learned") - 0.5, F.lit(0.0)) + distinct / 2 * F.col("shorter")) / total
+        chances = level.select("code", F.when(total > 0, mixed).otherwise(F.col("shorter")).alias("chance"))
+    return chances
+
+
+def token_scores(texts: list[list[bytes]], known: pd.Index, scores: np.ndarray) -> np.ndarray:
+    """Log probability of each word with the space after it, and of each text's end, in order."""
+    codes = windows(texts)
+    last = codes & 255
+    ends = np.flatnonzero((last == EDGE) | (last == STOP))
+    return np.add.reduceat(scores[known.get_indexer(codes)], np.append(0, ends[:-1] + 1))
+
+
+def adapted(at: np.ndarray, learned_scores: np.ndarray, trust: float) -> float:
+    """Log probability of a text, given its words' numbers and the log probability of each word and the end where they stand.
 
     The text's own words are the longest context: a word used before is
-    predicted by its occurrences, and the escape to the trie weighs as much as
-    ``trust`` words.
+    predicted by its occurrences, and the escape to the learned contexts weighs
+    as much as ``trust`` words.
     """
     order = np.argsort(at, kind="stable")
     in_order = at[order]
@@ -162,9 +199,9 @@ def adapted(at: np.ndarray, learned_scores: np.ndarray, end_score: float, trust:
     new[1:] = in_order[1:] != in_order[:-1]
     places = np.arange(len(at))
     used = places - np.maximum.accumulate(np.where(new, places, 0))
-    scores = learned_scores[in_order] + np.log10(trust)
+    scores = learned_scores[order] + np.log10(trust)
     scores = np.where(new, scores, np.log10(used + 10.0**scores + new))
-    return float(scores.sum() + end_score + np.log10(trust) - np.log10(np.arange(len(at) + 1) + trust).sum())
+    return float(scores.sum() + learned_scores[-1] + np.log10(trust) - np.log10(np.arange(len(at) + 1) + trust).sum())
 
 
 def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,15 +222,15 @@ def score_texts(docs: DataFrame, learn: Column, trust: float = 400.0) -> DataFra
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (log10 probability under
-    smoothed word frequencies) and ``score`` (under the context trie), one row
+    smoothed word frequencies) and ``score`` (under the byte contexts), one row
     for each row of ``docs``.  A null text is empty and has its end only.
     Without rows to learn from, every byte is equally likely.
 
-    Word counts cover all learned texts and never leave the cluster.  Documents
-    are dealt into blocks of a few million words; each block receives the
-    counts and scores of its own distinct words.  The trie's long contexts are
-    dealt out by the first bytes of the words; its short ones have at most 256^3
-    nodes, whatever the corpus, so the driver and every executor can hold them.
+    Word and context counts cover all learned texts and never leave the cluster.
+    Documents are dealt into blocks of a few million words; each block receives
+    the counts of its own distinct words and the scores of its own windows.
+    Contexts of up to two bytes have at most 256^3 nodes, whatever the corpus,
+    so the driver and every executor can hold them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     counted = texts.select("text", "learn").mapInArrow(count_words, "word binary, n long, learned long")
@@ -203,39 +240,38 @@ def score_texts(docs: DataFrame, learn: Column, trust: float = 400.0) -> DataFra
     train_tokens = (totals[1] or 0) + n_ends
     distinct_tokens = totals[2] + (n_ends > 0)
 
-    contexts = words.where("learned > 0").select("word", "learned").mapInArrow(count_contexts, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    end_code = (EDGE << 16) | (EDGE << 8) | STOP
-    short = ShortContexts(np.append(contexts["code"].to_numpy(np.int64), end_code), np.append(contexts["n"].to_numpy(float), n_ends))
-    end_score = float(short.scores(np.array([end_code]))[0])
-    shared = docs.sparkSession.sparkContext.broadcast(short)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if found is not None:
-            scores = word_scores(found.column("word").to_pylist(), found.column("learned").to_pylist(), shared.value)
-            yield from found.append_column("score", pa.array(scores)).to_batches(100_000)
-
-    by_beginning = words.select("word", "learned").repartition(F.substring("word", 1, PREFIX))
-    scored_words = by_beginning.mapInArrow(score_words, "word binary, learned long, score double")
+    blocks = 1 + (totals[0] or 0) // BLOCK_TOKENS
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text", "learn").repartition("block")
+    used = work_table(dealt.mapInArrow(count_windows, "block long, code long, learned long"), "windows")
+    counted = work_table(used.groupBy("code").agg(F.sum("learned").alias("learned")), "window-counts")
+    last_three = F.col("code").bitwiseAND(F.lit(0xFFFFFF)).alias("code")
+    contexts = counted.where("learned > 0").groupBy(last_three).agg(F.sum("learned").alias("n")).toPandas()
+    short = ShortContexts(contexts["code"].to_numpy(np.int64), contexts["n"].to_numpy(float))
 
     def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
+        by_window = known.filter(known.column("word").is_null())
+        window_index, window_scores = pd.Index(by_window.column("code").to_numpy()), np.log10(by_window.column("chance").to_numpy())
+        known = known.filter(known.column("word").is_valid())
         spelled_words = known.column("word").to_pylist()
         place = dict(zip(spelled_words, range(len(spelled_words)), strict=True))
         learned = known.column("learned").to_numpy()
-        by_count, by_trie = np.log10(learned + 1.0), known.column("score").to_numpy()
+        by_count = np.log10(learned + 1.0)
         smoothing = np.log10(train_tokens + distinct_tokens + 1.0)
         rows = []
-        for text in texts.column("text"):
-            at = np.array([place[w] for w in words_of(text.as_py())], np.int64)
-            n = len(at) + 1
-            base = by_count[at].sum() + np.log10(n_ends + 1.0) - n * smoothing
-            rows.append((n, int((learned[at] > 0).sum()) + (n_ends > 0), float(base), adapted(at, by_trie, end_score, trust)))
+        for part in parts_of(texts.column("text")):
+            scores = token_scores(part, window_index, window_scores)
+            for words in part:
+                at = np.array([place[w] for w in words], np.int64)
+                n = len(at) + 1
+                base = by_count[at].sum() + np.log10(n_ends + 1.0) - n * smoothing
+                rows.append((n, int((learned[at] > 0).sum()) + (n_ends > 0), float(base), adapted(at, scores[:n], trust)))
+                scores = scores[n:]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)] if rows else [[]] * 4
         return pa.table([texts.column("doc_id"), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    blocks = 1 + (totals[0] or 0) // BLOCK_TOKENS
-    dealt = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text").repartition("block")
-    known = dealt.mapInArrow(distinct_words, "block long, word binary").join(scored_words, "word")
+    block_words = dealt.mapInArrow(distinct_words, "block long, word binary").join(words.select("word", "learned"), "word")
+    block_windows = used.select("block", "code").join(window_chances(counted, short), "code")
+    known = block_words.unionByName(block_windows, allowMissingColumns=True)
     scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         lambda key, left, right: score_block(left, right), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )

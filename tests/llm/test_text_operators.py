@@ -135,6 +135,33 @@ def test_language_model(spark, rows):
         assert sum(10 ** short.scores(context | np.arange(256))) == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    rnd = random.Random(5)
+    vocabulary = ["".join(rnd.choice("abcdefghij") for _ in range(rnd.randint(2, 6))) for _ in range(60)]
+    follows = {w: rnd.sample(vocabulary, 2) for w in vocabulary}  # made-up prose: two words can follow each
+    texts = []
+    for _ in range(300):
+        words = [rnd.choice(vocabulary)]
+        while len(words) < 40:
+            words.append(rnd.choice(follows[words[-1]]))
+        texts.append(words)
+    shuffled = [rnd.sample(words, len(words)) for words in texts[:50]]
+    docs = frame(spark, list(enumerate(map(" ".join, shuffled + texts))))
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["doc_id"] >= 100).collect()}
+    for i in range(50):
+        assert got[50 + i]["base_score"] == pytest.approx(got[i]["base_score"])
+        assert got[50 + i]["score"] > max(got[i]["score"], got[50 + i]["base_score"])
+
+
+def test_window_chances_add_up(spark):
+    context = int.from_bytes(b"d the", "big") << 8
+    learned = {context | ord("n"): 3, context | ord("m"): 1}
+    counted = spark.createDataFrame([(context | b, learned.get(context | b, 0)) for b in range(256)], "code long, learned long")
+    short = language_model.ShortContexts(np.array([c & 0xFFFFFF for c in learned]), np.array([3.0, 1.0]))
+    chances = {r["code"] & 255: r["chance"] for r in language_model.window_chances(counted, short).collect()}
+    assert sum(chances.values()) == pytest.approx(1, abs=1e-5) and chances[ord("n")] > chances[ord("m")] > chances[ord("x")] > 0
+
+
 def test_classifier_learns_and_scores_odd_texts(spark):
     good = [(i, f"The house of number {i} is old. It has a roof.") for i in range(60)]
     bad = [(100 + i, f"BUY### NOW*** {i}!! CHEAP$$$ DEAL&&& {i}") for i in range(60)]
