@@ -92,10 +92,13 @@ def backfill_seller_silver(spark: SparkSession, pages: DataFrame, from_day: str,
     """Rebuild Silver for the load days from ``from_day`` to ``to_day`` (inclusive); return the load counts.
 
     Days of the range that are stored but no longer have a report are
-    emptied; days outside the range are left as they are.
+    emptied, those without sales included, as they may have classified lines;
+    days outside the range are left as they are.
     """
     in_range = F.col("load_date").between(F.to_date(F.lit(from_day)), F.to_date(F.lit(to_day)))
-    stored = read_seller_silver(spark, lake_paths.silver).where(in_range).select(*SILVER_PARTITIONS).distinct()
+    partitions = StructType([StructField("filial", StringType()), StructField("load_date", DateType())])
+    silver, lines = (lake.read_or_empty(spark, path, partitions) for path in (lake_paths.silver, lake_paths.lines))
+    stored = silver.union(lines).where(in_range).distinct()
     return load_seller_silver(spark, pages.where(in_range), lake_paths, layout, clear=stored)
 
 

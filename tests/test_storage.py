@@ -151,6 +151,16 @@ def test_backfill_replaces_only_its_range(spark, scratch_dir):
     assert {r["doc_id"] for r in lines.collect()} == {"d4", "x5"}
 
 
+def test_backfill_empties_days_without_sales(spark, scratch_dir):
+    paths = lake_at(f"{scratch_dir}/no-sales")
+    day = dt.date(2024, 3, 5)
+    report = spark.createDataFrame([("d1", "Centro", day, dt.datetime(2024, 3, 5, 10), 1, "VENDEDORA\nnada")], PAGE_SCHEMA)
+    jobs.load_seller_silver(spark, report, paths)
+    assert spark.read.parquet(paths.lines).where("doc_id IS NOT NULL").count() > 0
+    jobs.backfill_seller_silver(spark, report.limit(0), "2024-03-05", "2024-03-05", paths)
+    assert spark.read.parquet(paths.lines).where("doc_id IS NOT NULL").count() == 0
+
+
 def test_missing_date_column_is_rejected(spark, scratch_dir):
     hist = spark.createDataFrame([], HIST_SCHEMA)
     batch = spark.createDataFrame([], BATCH_SCHEMA).drop("data_venda")
