@@ -29,7 +29,7 @@ EDGE, STOP = 32, 10
 SPAN = 6
 
 # Words whose windows are held at once.
-PART_TOKENS = 300_000
+PART_TOKENS = 60_000
 
 BLOCK_TOKENS = 4_000_000
 
@@ -65,9 +65,9 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def windows(texts: list[list[bytes]]) -> np.ndarray:
     """Codes of the windows that end at each byte of the texts, in order; a text begins after spaces."""
     start = bytes([EDGE]) * (SPAN - 1)
-    data = np.frombuffer(b"".join([start + b" ".join([*words, bytes([STOP])]) for words in texts]), np.uint8).astype(np.int64)
+    data = np.frombuffer(b"".join([start + b" ".join([*words, bytes([STOP])]) for words in texts]), np.uint8).astype(np.int32)
     threes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    codes = (threes[:-3] << 24) | threes[3:]
+    codes = (threes[:-3].astype(np.int64) << 24) | threes[3:]
     # Only before a text does a space follow a space or an end.
     last = codes & 0xFFFF
     return codes[(last != (EDGE << 8 | EDGE)) & (last != (STOP << 8 | EDGE))]
@@ -106,7 +106,7 @@ def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for part in parts_of(rows.filter(chosen).column("text")):
                     codes, counts = np.unique(windows(part), return_counts=True)
                     found.setdefault(block, []).append((codes, counts * times))
-            if len(found[block]) > 8:
+            if len(found[block]) > 16:
                 found[block] = [summed(*map(np.concatenate, zip(*found[block], strict=True)))]
     for block, pieces in found.items():
         codes, counts = summed(*map(np.concatenate, zip(*pieces, strict=True)))

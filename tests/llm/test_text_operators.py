@@ -153,6 +153,13 @@ def test_language_model_knows_the_order_of_words(spark):
         assert got[50 + i]["score"] > max(got[i]["score"], got[50 + i]["base_score"])
 
 
+def test_words_with_a_common_beginning_are_spread(spark):
+    docs = frame(spark, [(i, f"https://example.org/{i}") for i in range(50)])
+    scored = language_model.score_texts(docs, docs["doc_id"] > 9)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(block" in plan and "hashpartitioning(substr" not in plan
+
+
 def test_window_chances_add_up(spark):
     context = int.from_bytes(b"d the", "big") << 8
     learned = {context | ord("n"): 3, context | ord("m"): 1}
