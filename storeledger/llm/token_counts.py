@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeledger.llm.texts import read_documents
-from storeledger.llm.word_tables import STRETCH
+from storeledger.llm.word_tables import STRETCH, byte_pieces
 
-# The parts into which a byte-level tokenizer cuts plain ASCII before it joins bytes.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+# The parts into which a byte-level tokenizer cuts plain ASCII before it joins bytes: words, numbers,
+# short endings, other signs and white space.
+ASCII_PATTERN = r" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
+ASCII_PARTS = re.compile(ASCII_PATTERN, re.ASCII)
 
 # Parts longer than this are counted but not kept: they hardly ever come back.
 LONGEST_KEPT = 64
@@ -43,34 +47,51 @@ class TextParts:
         return (ASCII_PARTS if text.isascii() else STRETCH).findall(text)
 
 
+class PartEncoder:
+    """Number of tokens of single parts."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        # tiktoken encodes a short string several times as fast, from the same vocabulary, if the order of
+        # ids is the order of joining.  Letters outside ASCII are left to the tokenizer's own tables.
+        self.quick = None
+        model = json.loads(tokenizer_json)["model"]
+        joined = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if all(a < b for a, b in pairwise(joined)) and not model.get("ignore_merges"):
+            pieces = byte_pieces(tokenizer_json)
+            ranks = {pieces[i]: i for piece, i in model["vocab"].items() if piece not in self.special}
+            self.quick = tiktoken.Encoding("parts", pat_str=ASCII_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, part: str) -> int:
+        if self.quick and part.isascii() and part not in self.special:
+            return len(self.quick.encode_ordinary(part))
+        return len(self.tokenizer.encode(part, add_special_tokens=False).ids)
+
+
 class PartLengths(dict):
     """Number of tokens of each part: the frequent ones for good, the others as long as there is room."""
 
     def __init__(self, tokenizer_json: str, frequent: dict[str, int], room: int = 400_000):
         super().__init__(frequent)
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+        self.encode = PartEncoder(tokenizer_json)
         self.frequent = frequent
-        self.room = room
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.most = len(frequent) + room
 
-    def encoded(self, parts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def __missing__(self, part: str) -> int:
+        length = self.encode(part)
+        if len(part) <= LONGEST_KEPT:
+            if len(self) >= self.most:
+                self.clear()
+                self.update(self.frequent)
+            self[part] = length
+        return length
 
-    def count(self, texts: list[list[str]]) -> list[int]:
-        """Tokens of each text, given as parts; parts not met before are encoded together, once."""
-        missing = [part for part in set(chain.from_iterable(texts)) if part not in self]
-        if len(self) - len(self.frequent) > self.room:
-            self.clear()
-            self.update(self.frequent)
-            missing = [part for part in set(chain.from_iterable(texts)) if part not in self]
-        self.update(zip(missing, self.encoded(missing), strict=True))
-        counts = [sum(map(self.__getitem__, parts)) for parts in texts]
-        for part in missing:
-            if len(part) > LONGEST_KEPT:
-                del self[part]
-        return counts
+    def count(self, parts: list[str]) -> int:
+        return sum(map(self.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)
@@ -89,15 +110,16 @@ def frequent_parts(docs: DataFrame, tokenizer_json: str, size: int, per_task: in
     """The ``size`` most frequent parts of all texts, about.
 
     Every task counts the parts of its texts and passes on the ``per_task``
-    most frequent ones only, so the parts themselves are never shuffled.  A
-    task that meets more than ``counted`` parts forgets the rarer half.
+    most frequent ones only, so the parts themselves are never shuffled.  Parts
+    met once among many texts are passed over, and a task that holds more than
+    ``counted`` parts forgets the rarer half.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, counts = TextParts(tokenizer_json), Counter()
         for part in slices(batches):
             met = Counter(chain.from_iterable(parts(text or "") for text in part.column("text").to_pylist()))
-            counts.update({p: n for p, n in met.items() if len(p) <= LONGEST_KEPT})
+            counts.update({p: n for p, n in met.items() if n > 1 and len(p) <= LONGEST_KEPT})
             if len(counts) > counted:
                 counts = Counter(dict(counts.most_common(counted // 2)))
         best = counts.most_common(per_task)
@@ -125,13 +147,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 32_768, p
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     common = frequent_parts(docs, tokenizer_json, frequent, per_task)
-    lengths = PartLengths(tokenizer_json, {}).encoded(common)
-    table = docs.sparkSession.sparkContext.broadcast(dict(zip(common, lengths, strict=True)))
+    encode = PartEncoder(tokenizer_json)
+    table = docs.sparkSession.sparkContext.broadcast({part: encode(part) for part in common})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, known = TextParts(tokenizer_json), part_lengths(tokenizer_json, table)
         for part in slices(batches):
-            counts = known.count([parts(text or "") for text in part.column("text").to_pylist()])
+            counts = [known.count(parts(text or "")) for text in part.column("text").to_pylist()]
             yield pa.record_batch([part.column("doc_id"), part.column("n_bytes"), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

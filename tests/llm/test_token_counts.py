@@ -44,10 +44,10 @@ def test_counts_equal_the_tokenizers(spark, tokenizer_file):
 def test_full_table_forgets_rare_parts_only(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as f:
         lengths = token_counts.PartLengths(f.read(), {" the": 1}, room=4)
-    encode = lengths.tokenizer.encode
-    for texts in ([["a", "b", " the"]], [["c", "d"], ["e", "x" * 99]], [["a", " the"], ["f", "g", "x" * 99]], [["a"], []]):
-        assert lengths.count(texts) == [sum(len(encode(p, add_special_tokens=False).ids) for p in parts) for parts in texts]
-        assert lengths[" the"] == 1 and "x" * 99 not in lengths
+    encode = lengths.encode.tokenizer.encode
+    for part in ("a", "b", " the", "c", "d", "e", "x" * 99, "a", " the", "é", "x" * 99, "a"):
+        assert lengths.count([part, "a"]) == len(encode(part, add_special_tokens=False).ids) + 1
+        assert lengths[" the"] == 1 and "x" * 99 not in lengths and len(lengths) <= 5
 
 
 def test_frequent_parts_come_from_all_texts(spark, tokenizer_file):
