@@ -62,17 +62,28 @@ def digits(text: Column) -> Column:
 
 def number_text(num: Column) -> Column:
     """Plain decimal text of a number of any size: ``2024`` for 2024.0, ``0.0008`` for 8.0E-4."""
-    written = F.abs(num).cast("string")
+    # Nearly all numbers of a sheet are whole; the others take the long way, bound once by the lambda.
+    is_whole = (F.abs(num) < 1e15) & (num == F.floor(num))
+    other = F.get(F.transform(F.array(F.abs(num).cast("string")), _plain_digits), F.lit(0))
+    finite = ~F.isnan(num) & (F.abs(num) < float("inf"))
+    return (
+        F.when(is_whole, F.floor(num).cast("string"))
+        .when(~finite, num.cast("string"))
+        .when(num < 0, F.concat(F.lit("-"), other))
+        .otherwise(other)
+    )
+
+
+def _plain_digits(written: Column) -> Column:
+    """A positive number's text without exponent: its figures with the point moved to its place."""
     mantissa = F.substring_index(written, "E", 1)
     whole = F.substring_index(mantissa, ".", 1)
     fraction = F.regexp_replace(F.substring_index(mantissa, ".", -1), "^0$", "")
     figures = F.concat(whole, fraction)
     exponent = F.when(F.contains(written, F.lit("E")), F.substring_index(written, "E", -1).try_cast("int")).otherwise(F.lit(0))
     point = F.length(whole) + exponent
-    plain = (
+    return (
         F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), figures))
         .when(point >= F.length(figures), F.rpad(figures, point, "0"))
         .otherwise(F.concat(F.substring(figures, F.lit(1), point), F.lit("."), F.substring(figures, point + 1, F.length(figures))))
     )
-    finite = ~F.isnan(num) & (F.abs(num) < float("inf"))
-    return F.when(~finite, num.cast("string")).otherwise(F.concat(F.when(num < 0, F.lit("-")).otherwise(F.lit("")), plain))

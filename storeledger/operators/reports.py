@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.text import WS, first_column, strip_ws
+from storeledger.functions.text import WS, first_column, second_column, strip_ws
 from storeledger.functions.values import parse_money
 
 UNKNOWN_SELLER = "Desconhecido"
@@ -217,7 +217,8 @@ def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> Da
     section), ``kept`` (the line is emitted as a sale), and the locating
     columns ``seller_page, seller_line`` (the line that set the current seller,
     null before the first) and ``section_no`` (number of end lines before this
-    one in the document).
+    one in the document).  ``supervisor`` is the second column of the line that
+    set the seller, null if it has none.
     """
     in_document = Window.partitionBy("doc_id").orderBy("page_no", "line_no")
     before = in_document.rowsBetween(Window.unboundedPreceding, -1)
@@ -231,7 +232,8 @@ def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> Da
         F.coalesce(F.last(now_waiting, ignorenulls=True).over(before), F.lit(True)).alias("waiting"),
         F.coalesce(F.sum(F.col("is_end").cast("int")).over(before), F.lit(0)).alias("section_no"),
     ).withColumn("sets_seller", F.col("waiting") & candidate)
-    opener = F.struct("page_no", "line_no", first_column(F.col("text")).alias("name"))
+    text = F.col("text")
+    opener = F.struct("page_no", "line_no", first_column(text).alias("name"), second_column(text).alias("supervisor"))
     named = scanned.withColumn("_seller", F.last(F.when(F.col("sets_seller"), opener), ignorenulls=True).over(upto))
     return named.select(
         *scanned.columns,
@@ -239,6 +241,7 @@ def classify_lines(lines: DataFrame, layout: ReportLayout = AURORA_LAYOUT) -> Da
         (F.col("is_sale") & ~F.col("is_end") & ~(F.col("waiting") & F.col("is_noise"))).alias("kept"),
         F.col("_seller.page_no").alias("seller_page"),
         F.col("_seller.line_no").alias("seller_line"),
+        F.col("_seller.supervisor").alias("supervisor"),
     )
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.values import digits, number_text
 from storeledger.operators import workbooks as W
-from storeledger.operators.merge import apply_order, latest_batch_rows
+from storeledger.operators.merge import apply_order, latest_batch_rows, latest_sums, merge_log
 from storeledger.plans.gold import batches, history, seller_gold
 from storeledger.sources.tables import read_table
 
 AMOUNT_COLUMN = "valor_total_r"
 QUANTITY_COLUMN = "qtd"
 NUMBER_COLUMN = "n_venda"
+PRODUCT_COLUMN = "descri_o"
 
 
 def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +94,42 @@ def detail_daily_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _winning_days(_sheets(spark, tables_dir)).select("filial", "sale_day", "rows", "amount", "quantity")
 
 
+def detail_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every workbook load: rows read, Gold rows removed, days replaced, the branch's size after, or why it was rejected.
+
+    A rejected workbook keeps its place in the order and leaves the branch's
+    size as it was.
+    """
+    sheets = _sheets(spark, tables_dir)
+    status = F.when(F.col("collides"), "bad_headers").when(~F.col("has_date"), "no_date_column").otherwise("merged")
+    books = W.workbooks(sheets).select("doc_id", "filial", "load_date", "arrival_ts", status.alias("status"))
+    rows_read = sheets.groupBy("doc_id").agg(F.count_if(F.col("row_no") > 0).alias("rows_read"))
+    rows = W.delivery_rows(sheets)
+    no_days = spark.createDataFrame([], "filial string, sale_day string, rows long")
+    log = merge_log(no_days, rows, books.join(rows_read, "doc_id"), "arrival_ts", "doc_id")
+    return log.select("doc_id", "filial", "load_date", "arrival_ts", "status", "rows_read", "removed", "days", "total")
+
+
+def product_sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly quantity and amount sold per product and branch, from the Gold detail history.
+
+    Rows are summed per delivery, day and product first; the last delivery of
+    each day is then picked among those sums.
+    """
+    rows = W.delivery_rows(_sheets(spark, tables_dir), (PRODUCT_COLUMN, QUANTITY_COLUMN, AMOUNT_COLUMN))
+    per_delivery = rows.groupBy("filial", "sale_day", "doc_id", "arrival_ts", PRODUCT_COLUMN).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col(QUANTITY_COLUMN).getField("num")).alias("quantity"),
+        F.sum(F.col(AMOUNT_COLUMN).getField("num")).alias("amount"),
+    )
+    gold = latest_sums(per_delivery, "arrival_ts", "doc_id")
+    day = F.when(F.col("sale_day").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("sale_day", "yyyy-MM-dd"))
+    product = W.cell_as_text(F.col(PRODUCT_COLUMN)).alias("product")
+    return gold.where(day.isNotNull()).groupBy("filial", F.substring("sale_day", 1, 7).alias("month"), product).agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+    )
+
+
 def _detail_numbers(sheets: DataFrame) -> DataFrame:
     """Sale numbers of the Gold detail rows per branch and day (null where a row has none).
 
@@ -152,40 +189,57 @@ def silver_columns(sheets: DataFrame) -> list[tuple[str, str]]:
     return sorted((r["name"], r["type"]) for r in rows)
 
 
-def wide_rows(sheets: DataFrame, columns: list[tuple[str, str]], need_date: bool = False) -> DataFrame:
-    """Silver detail rows: one per data row of an accepted workbook, one column per union name.
+def placed_rows(sheets: DataFrame, columns: list[tuple[str, str]], need_date: bool = False) -> DataFrame:
+    """Data rows of the accepted workbooks, with ``places``: where in its ``cells`` each of ``columns`` stands.
 
-    Values take the widened type: numbers stay double, date-times stay
-    timestamps, and a column whose type differs between workbooks becomes
-    text.  ``filial`` is the branch slug of the delivery.
+    Places are found once per workbook, so a row only looks its cells up.
     """
     books = W.accepted_books(W.workbooks(sheets), need_date=need_date)
-    rows = W.book_rows(sheets, books)
 
-    def typed(name: str, kind: str):
-        cell = W.cell_named(name)
+    def place(name):
+        return (F.array_position("names", name) - 1).cast("int")
+
+    placed = books.select(
+        "doc_id", "filial", "load_date", "arrival_ts", place(F.lit(W.DATE_COLUMN)).alias("_date"),
+        F.transform(F.array(*[F.lit(name) for name, _ in columns]).cast("array<string>"), place).alias("places"),
+    )
+    rows = sheets.where(F.col("row_no") > 0).select("doc_id", "row_no", "cells").join(placed, "doc_id")
+    return rows.withColumn("sale_day", W.day_of_cell(F.get("cells", F.col("_date")))).drop("_date")
+
+
+def wide(rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One column per union name, from rows of :func:`placed_rows`.
+
+    Values take the widened type: numbers stay double, date-times stay
+    timestamps, and a column whose type differs between workbooks becomes
+    text.  ``filial`` is the branch slug of the delivery.  Names of sheet
+    columns never begin with ``_``, so the delivery's own columns do:
+    ``_doc_id, _row_no, _load_date, _arrival_ts, _sale_day``.
+    """
+    def typed(place: int, kind: str):
+        cell = F.get("cells", F.get("places", F.lit(place)))
         if kind == W.KIND_NUMBER:
             return cell.getField("num")
         if kind == W.KIND_DATETIME:
             return cell.getField("at")
         return W.cell_as_text(cell)
 
+    own = ["doc_id", "row_no", "load_date", "arrival_ts", "sale_day"]
     return rows.select(
-        "doc_id", "row_no", "load_date", "arrival_ts",
-        *[typed(n, k).alias(n) for n, k in columns],
-        "filial",
-        W.day_of_cell(W.cell_named(W.DATE_COLUMN)).alias("sale_day"),
+        *[F.col(c).alias(f"_{c}") for c in own], *[typed(i, kind).alias(name) for i, (name, kind) in enumerate(columns)], "filial"
     )
 
 
 def detail_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver detail rows of every delivered workbook, with normalised headers and the branch."""
     sheets = _sheets(spark, tables_dir)
-    return wide_rows(sheets, silver_columns(sheets))
+    columns = silver_columns(sheets)
+    return wide(placed_rows(sheets, columns), columns)
 
 
 def detail_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold detail rows: for each branch and business day, the rows of its latest delivery."""
     sheets = _sheets(spark, tables_dir)
-    silver = wide_rows(sheets, silver_columns(sheets), need_date=True)
-    return latest_batch_rows(silver, ts_col="arrival_ts", id_col="doc_id")
+    columns = silver_columns(sheets)
+    rows = placed_rows(sheets, columns, need_date=True)
+    return wide(latest_batch_rows(rows, ts_col="arrival_ts", id_col="doc_id"), columns)

@@ -19,6 +19,8 @@ from storeledger.sources.tables import SELLER_COLUMNS, read_table
 
 # Moment used by the registered point-in-time rebuild of the Gold table.
 DEFAULT_AS_OF = "2025-10-01 00:00:00"
+# Moment to which the registered synchronisation brings a copy of Gold made at DEFAULT_AS_OF.
+SYNC_TO = "2026-01-01 00:00:00"
 # Type of the batch apply-order key (load time, batch id).
 ORDER_TYPE = "struct<ts:timestamp_ntz,id:string>"
 
@@ -28,12 +30,12 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.with_sale_day(read_table(spark, tables_dir, "seller_batches"))
+    return M.with_batch_time(M.with_sale_day(read_table(spark, tables_dir, "seller_batches")))
 
 
 def seller_gold(hist: DataFrame, batch: DataFrame) -> DataFrame:
     """Gold seller rows after applying every batch, in load order, to the history."""
-    return M.replace_days(hist, batch)
+    return M.replace_days(hist, batch, ts_col="batch_time")
 
 
 def typed(gold: DataFrame) -> DataFrame:
@@ -63,15 +65,14 @@ def replay_merges_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batches applied one after the other in load order, in closed form.
 
     Folding the merges in order leaves, for each (filial, sale_day), the rows
-    of the last batch that held it, else the untouched history rows; this
-    builds exactly that union.
+    of the last batch that held it, else the untouched history rows.
     """
-    return M.replace_days_by_union(history(spark, tables_dir), batches(spark, tables_dir))
+    return seller_gold(history(spark, tables_dir), batches(spark, tables_dir))
 
 
 def latest_batch_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each branch and business day, all rows of the last batch that held it."""
-    return M.latest_batch_rows(batches(spark, tables_dir)).select(*M.GOLD_COLUMNS, "batch_id", "loaded_at")
+    return M.latest_batch_rows(batches(spark, tables_dir), ts_col="batch_time").select(*M.GOLD_COLUMNS, "batch_id", "loaded_at")
 
 
 def drop_reloaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def drop_reloaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_sale_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business days each Silver batch replaces, per branch, with row counts."""
-    return batches(spark, tables_dir).groupBy("batch_id", "filial", "sale_day").agg(F.count(F.lit(1)).alias("rows"))
+    sales = M.with_sale_day(read_table(spark, tables_dir, "seller_batches"))
+    return sales.groupBy("batch_id", "filial", "sale_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +92,8 @@ def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_as_of_time(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
-    """Gold as it stood at ``as_of``: only batches loaded at or before it are applied."""
-    batch = batches(spark, tables_dir).where(F.col("loaded_at") <= F.to_timestamp_ntz(F.lit(as_of)))
+    """Gold as it stood at ``as_of``: only batches loaded at or before it are applied, each whole."""
+    batch = batches(spark, tables_dir).where(F.col("batch_time") <= F.to_timestamp_ntz(F.lit(as_of)))
     return seller_gold(history(spark, tables_dir), batch)
 
 
@@ -100,6 +102,17 @@ def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_as_of_time(spark, tables_dir, DEFAULT_AS_OF)
 
 
+def gold_changes_between(spark: SparkSession, tables_dir: str, earlier: str, later: str) -> DataFrame:
+    """Rows to insert into and delete from a copy of Gold made at ``earlier`` to bring it to ``later``."""
+    moments = [F.to_timestamp_ntz(F.lit(moment)) for moment in (earlier, later)]
+    return M.version_changes(history(spark, tables_dir), batches(spark, tables_dir), *moments)
+
+
+def gold_sync_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that bring an outside copy of Gold from :data:`DEFAULT_AS_OF` to :data:`SYNC_TO`."""
+    return gold_changes_between(spark, tables_dir, DEFAULT_AS_OF, SYNC_TO)
+
+
 def canonical_sale_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every business-date text seen in seller data, with its day key and validity."""
     texts = (
@@ -159,7 +172,7 @@ def intraday_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     b = batches(spark, tables_dir)
     per_batch = b.groupBy("filial", "sale_day", "batch_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(M.apply_order()).alias("_order")
+        F.count(F.lit(1)).alias("rows"), F.max(M.apply_order("batch_time")).alias("_order")
     )
     by_day = Window.partitionBy("filial", "sale_day").orderBy("_order")
     reload = F.struct("batch_id", F.lag("batch_id").over(by_day).alias("prev_batch_id"),
@@ -190,10 +203,10 @@ def vanished_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist, batch = history(spark, tables_dir), batches(spark, tables_dir)
     sales = (
         hist.select("filial", "sale_day", "numero_venda", F.lit(None).cast(ORDER_TYPE).alias("_o"))
-        .unionByName(batch.select("filial", "sale_day", "numero_venda", M.apply_order().alias("_o")))
+        .unionByName(batch.select("filial", "sale_day", "numero_venda", M.apply_order("batch_time").alias("_o")))
         .alias("s")
     )
-    last = M.last_batch_per_day(batch).alias("d")
+    last = M.last_batch_per_day(batch, "batch_time").alias("d")
     numbers = sales.join(last, M.same_day(sales, last)).groupBy("s.filial", "s.sale_day", "s.numero_venda").agg(
         F.max("s._o").alias("_o"), F.bool_or(F.col("s._o.id") == F.col("d.batch_id")).alias("_stays")
     )
@@ -202,6 +215,18 @@ def vanished_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delivered_sales(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Every sale of every delivered report with its ``sale_day`` and ``arrival_ts``, and the documents.
+
+    ``keep`` names further columns of the classified lines to carry along.
+    """
+    pages = read_table(spark, tables_dir, "report_pages")
+    docs = D.documents(pages)
+    sales, _ = extract_sales(pages, docs=docs, keep=keep)
+    dated = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
+    return dated.select(*M.GOLD_COLUMNS, "doc_id", "arrival_ts", *keep), docs
+
+
 def delivered_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold seller rows rebuilt from the report text itself.
 
@@ -211,9 +236,40 @@ def delivered_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     streaming refresh, from Bronze text to Gold.  The merge reads the sales
     three times, so they are extracted once and written.
     """
-    pages = read_table(spark, tables_dir, "report_pages")
-    docs = D.documents(pages)
-    sales, _ = extract_sales(pages, docs=docs)
-    dated = M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id"))
-    batch = written_once(dated.select(*M.GOLD_COLUMNS, "doc_id", "arrival_ts"), "delivered-sales")
+    batch = written_once(delivered_sales(spark, tables_dir)[0], "delivered-sales")
     return M.replace_days(history(spark, tables_dir), batch, ts_col="arrival_ts", id_col="doc_id")
+
+
+def seller_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller report load: sales extracted, Gold rows removed, days replaced, the branch's size after.
+
+    Reports are merged into the seller history in order of arrival.  Only
+    the number of sales per report and day matters, so nothing is replayed.
+    """
+    sales, docs = delivered_sales(spark, tables_dir)
+    runs = docs.select("doc_id", "filial", "load_date", "arrival_ts")
+    log = M.merge_log(M.day_rows(history(spark, tables_dir)), sales, runs, "arrival_ts", "doc_id")
+    return log.select("doc_id", "filial", "load_date", "arrival_ts", F.col("added").alias("extracted"), "removed", "days", "total")
+
+
+def supervisor_commission_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly commission statement per supervisor and branch, from the delivered seller reports.
+
+    Gold does not name the supervisor, so the seller line of each report section
+    is read again.  A business day counts as its last delivery reported it.
+    Sales are summed per delivery first, which leaves little to rank by arrival.
+    """
+    sales, _ = delivered_sales(spark, tables_dir, keep=("supervisor",))
+    dated = sales.withColumn("month", F.date_format(br_date(F.col("data_venda")), "yyyy-MM"))
+    per_delivery = dated.groupBy("filial", "sale_day", "month", "doc_id", "arrival_ts", "supervisor", "vendedor").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum(parse_money(F.col("valor_total"))).alias("amount"),
+        F.sum(parse_money(F.col("comissao_supervisor"))).alias("supervisor_commission"),
+    )
+    current = M.latest_sums(per_delivery, "arrival_ts", "doc_id").where("month IS NOT NULL")
+    return current.groupBy("filial", "supervisor", "month").agg(
+        F.count_distinct("vendedor").alias("sellers"),
+        F.sum("sales").alias("sales"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.sum("supervisor_commission").cast("decimal(28,2)").alias("supervisor_commission"),
+    )

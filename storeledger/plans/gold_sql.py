@@ -44,12 +44,12 @@ def gold_ctes(batch_filter: str = "TRUE") -> str:
     """CTEs ``h`` (history), ``b`` (batches), ``w`` (last batch per day) and ``gold``."""
     return f"""
 h AS (SELECT {SELLER_COLS}, {_sale_day()} AS sale_day FROM seller_history),
-b AS (SELECT batch_id, loaded_at, {SELLER_COLS}, {_sale_day()} AS sale_day
-      FROM seller_batches WHERE {batch_filter}),
+b AS (SELECT batch_id, loaded_at, batch_time, {SELLER_COLS}, {_sale_day()} AS sale_day
+      FROM (SELECT *, max(loaded_at) OVER (PARTITION BY batch_id) AS batch_time FROM seller_batches) WHERE {batch_filter}),
 w AS (SELECT filial, sale_day, batch_id FROM (
         SELECT filial, sale_day, batch_id,
-               row_number() OVER (PARTITION BY filial, sale_day ORDER BY loaded_at DESC, batch_id DESC) AS rn
-        FROM (SELECT DISTINCT filial, sale_day, batch_id, loaded_at FROM b)) WHERE rn = 1),
+               row_number() OVER (PARTITION BY filial, sale_day ORDER BY batch_time DESC, batch_id DESC) AS rn
+        FROM (SELECT DISTINCT filial, sale_day, batch_id, batch_time FROM b)) WHERE rn = 1),
 gold AS (
     SELECT {SELLER_COLS}, sale_day FROM h
     WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.filial = h.filial AND b.sale_day IS NOT DISTINCT FROM h.sale_day)
@@ -66,9 +66,17 @@ typed AS (
 
 SELLERS_TO_GOLD_SQL = f"WITH {gold_ctes()} SELECT * FROM gold"
 
-_AS_OF_FILTER = "loaded_at <= TIMESTAMP '2025-10-01 00:00:00'"
+_AS_OF_FILTER = "batch_time <= TIMESTAMP '2025-10-01 00:00:00'"
 GOLD_AS_OF_SQL = f"WITH {gold_ctes(_AS_OF_FILTER)} SELECT * FROM gold"
 
+_SYNC_TO_FILTER = "batch_time <= TIMESTAMP '2026-01-01 00:00:00'"
+GOLD_SYNC_CHANGES_SQL = f"""
+WITH versions AS (
+    SELECT *, 1 AS n FROM (WITH {gold_ctes(_SYNC_TO_FILTER)} SELECT * FROM gold)
+    UNION ALL
+    SELECT *, -1 AS n FROM (WITH {gold_ctes(_AS_OF_FILTER)} SELECT * FROM gold))
+SELECT * EXCLUDE (n), sum(n)::BIGINT AS change FROM versions GROUP BY ALL HAVING sum(n) <> 0"""
+
 LATEST_BATCH_WINS_SQL = f"""WITH {gold_ctes()}
 SELECT b.vendedor, b.cliente, b.tipo_venda, b.data_venda, b.numero_venda, b.valor_total,
        b.comissao_vendedor, b.comissao_supervisor, b.filial, b.sale_day, b.batch_id, b.loaded_at
@@ -104,7 +112,7 @@ SELECT {SELLER_COLS}, batch_id, load_date FROM seller_batches
 WHERE {_sale_date()} = load_date"""
 
 MERGE_COUNTS_SQL = f"""WITH {gold_ctes()},
-bd AS (SELECT batch_id, filial, sale_day, count(*) AS n, max(loaded_at) AS loaded_at FROM b GROUP BY ALL),
+bd AS (SELECT batch_id, filial, sale_day, count(*) AS n, max(batch_time) AS loaded_at FROM b GROUP BY ALL),
 hd AS (SELECT filial, sale_day, count(*) AS n FROM h GROUP BY ALL),
 prev AS (SELECT bd.*, coalesce(lag(bd.n) OVER (PARTITION BY bd.filial, bd.sale_day ORDER BY bd.loaded_at, bd.batch_id),
                                hd.n, 0) AS removed
@@ -119,7 +127,7 @@ SELECT pb.batch_id, pb.filial, pb.removed::BIGINT AS removed, pb.batch_rows::BIG
 FROM pb LEFT JOIN ht ON pb.filial = ht.filial"""
 
 INTRADAY_SNAPSHOT_CHANGES_SQL = f"""WITH {gold_ctes()},
-bd AS (SELECT filial, sale_day, batch_id, max(loaded_at) AS loaded_at, count(*) AS n FROM b GROUP BY ALL),
+bd AS (SELECT filial, sale_day, batch_id, max(batch_time) AS loaded_at, count(*) AS n FROM b GROUP BY ALL),
 seq AS (SELECT *, lag(batch_id) OVER (PARTITION BY filial, sale_day ORDER BY loaded_at, batch_id) AS prev_batch_id,
                lag(n) OVER (PARTITION BY filial, sale_day ORDER BY loaded_at, batch_id) AS prev_rows FROM bd),
 nums AS (SELECT DISTINCT filial, sale_day, batch_id, numero_venda FROM b)
@@ -139,7 +147,7 @@ VANISHED_SALES_SQL = f"""WITH {gold_ctes()},
 cand AS (SELECT filial, sale_day, numero_venda FROM h
          UNION SELECT filial, sale_day, numero_venda FROM b),
 last_b AS (SELECT filial, sale_day, numero_venda,
-                  arg_max(batch_id, {{'t': loaded_at, 'i': batch_id}}) AS last_batch_id
+                  arg_max(batch_id, {{'t': batch_time, 'i': batch_id}}) AS last_batch_id
            FROM b GROUP BY ALL)
 SELECT c.filial, c.sale_day, c.numero_venda, l.last_batch_id
 FROM cand c LEFT JOIN last_b l ON c.filial = l.filial AND c.sale_day IS NOT DISTINCT FROM l.sale_day

@@ -22,8 +22,9 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators import reports as R
+from storeledger.plans.reports import BACKFILL_FROM, BACKFILL_TO
 from storeledger.sources import lake
-from storeledger.sources.tables import SALE_FIELDS, SELLER_COLUMNS
+from storeledger.sources.tables import SALE_FIELDS, SELLER_COLUMNS, read_table
 from storeledger.streaming import detail_refresh
 from storeledger.streaming import seller_refresh as S
 from storeledger.streaming.versioned import replace_newer_days
@@ -71,7 +72,7 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
         # Classified once, then both outputs are read from the written table.
         classified = scratch.materialize(R.classify_lines(R.explode_lines(chosen), layout).join(latest, "doc_id"))
-        replace_days(classified.drop("seller_page", "seller_line", "section_no", "sale_parts"), days, lake_paths.lines)
+        replace_days(classified.drop("seller_page", "seller_line", "section_no", "sale_parts", "supervisor"), days, lake_paths.lines)
         sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True)).select(
             F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
         )
@@ -102,6 +103,30 @@ def backfill_seller_silver(spark: SparkSession, pages: DataFrame, from_day: str,
     return load_seller_silver(spark, pages.where(in_range), lake_paths, layout, clear=stored)
 
 
+def store_past_batches(batches: DataFrame, silver_dir: str) -> None:
+    """Write past extraction runs as stored Silver: per branch and load day, the rows of its last batch.
+
+    ``doc_id`` then names the batch that the rows came from.
+    """
+    by_load_day = batches.withColumn("sale_day", F.col("load_date"))
+    last = M.latest_batch_rows(by_load_day).select(*SELLER_COLUMNS, F.col("batch_id").alias("doc_id"), "load_date")
+    lake.write_partitions(last, silver_dir, SILVER_PARTITIONS)
+
+
+def rewrite_silver_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Silver sales after the load days from BACKFILL_FROM to BACKFILL_TO were rebuilt from the reports.
+
+    Past batches are stored first.  The rebuild then replaces whatever is stored
+    for the days of the range, empties those without a report or without sales,
+    and leaves all other days alone.
+    """
+    root = lake.work_path(spark, "rewrite-silver-days")
+    paths = SellerLake(**{name: f"{root}/{name}" for name in ("silver", "lines", "gold", "days", "log")})
+    store_past_batches(read_table(spark, tables_dir, "seller_batches"), paths.silver)
+    backfill_seller_silver(spark, read_table(spark, tables_dir, "report_pages"), BACKFILL_FROM, BACKFILL_TO, paths)
+    return read_seller_silver(spark, paths.silver).select(*SELLER_COLUMNS, "load_date")
+
+
 def read_seller_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """Silver seller rows, without the blank rows of cleared days."""
     schema = StructType(
@@ -133,9 +158,9 @@ def publish_seller_gold(spark: SparkSession, history: DataFrame, batches: DataFr
 
 
 def _publish(spark: SparkSession, before: DataFrame, batches: DataFrame, lake_paths: SellerLake) -> DataFrame:
-    fresh = M.latest_batch_rows(M.with_sale_day(batches)).select(
+    fresh = M.latest_batch_rows(M.with_batch_time(M.with_sale_day(batches)), ts_col="batch_time").select(
         *[c for c in SELLER_COLUMNS if c != "filial"],
-        F.col("loaded_at").alias("src_ts"), F.col("batch_id").alias("src_id"), "filial", "sale_day",
+        F.col("batch_time").alias("src_ts"), F.col("batch_id").alias("src_id"), "filial", "sale_day",
     )
     replace_newer_days(spark, fresh, lake_paths.gold, lake_paths.days, S.GOLD_STORE_SCHEMA, S.daily_totals,
                        S.TOTALS_SCHEMA)

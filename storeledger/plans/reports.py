@@ -24,20 +24,21 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_pages")
 
 
-def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT,
-                  docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT, docs: DataFrame | None = None,
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of ``pages`` and return ``(sales, classified_lines)``.
 
     ``sales`` has one row per kept sale line, in the Silver seller layout,
     with ``filial`` derived from the document's branch name.  ``docs``
-    (``doc_id, filial, load_date``) may be given when already known.
+    (``doc_id, filial, load_date``) may be given when already known; ``keep``
+    names further columns of the classified lines to carry along.
     """
     lines = R.explode_lines(pages)
     classified = R.classify_lines(lines, layout)
     sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True))
     docs = (D.documents(pages) if docs is None else docs).select("doc_id", "filial", "load_date")
     sales = sales.join(docs, "doc_id").select(
-        F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no"
+        F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no", *keep
     )
     return sales, classified
 

@@ -15,9 +15,10 @@ from storeledger.functions.branches import DEFAULT_BRANCH, DETAIL_DATASET, SELLE
 from storeledger.functions.text import strip_ws
 from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
-from storeledger.plans.detail import silver_columns, wide_rows
+from storeledger.operators import workbooks as W
 from storeledger.plans.gold import history
 from storeledger.plans.reports import extract_sales
+from storeledger.sources.lake import written_once
 from storeledger.sources.tables import read_table
 
 SCOPE_FULL = "full"
@@ -93,31 +94,29 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
     Runs are applied in order of request time (ties by run id).  The seller
     flow extracts the latest report of each (branch, run day) and merges it
-    into the seller history; the detail flow takes the latest workbook of each
-    (branch, run day) and merges it into the detail history.  Histories stay
-    separate per branch (``filial`` is part of every merge key) and dataset.
-    Returns ``(seller_gold, detail_gold)``.
+    into the seller history; the detail flow does the same with the latest
+    workbook.  Histories stay separate per branch (``filial`` is part of every
+    merge key) and dataset.  Returns ``(seller_gold, detail_gold)``.
+
+    Runs for the same branch and day load the same delivery, so only the last of
+    them counts and every row is read, extracted and merged once.
     """
     runs = read_table(spark, tables_dir, "run_requests")
     targets = resolve_profiles(runs).join(runs.select("run_id", "requested_at"), "run_id")
-    run_days = targets.select("run_id", "requested_at", "filial", F.col("run_date").alias("load_date"), "scope")
 
-    # Seller flow (full scope only): Silver rows of the requested (branch, day) reports, one batch per run.
-    full = run_days.where(F.col("scope") == SCOPE_FULL)
+    def last_runs(wanted: DataFrame) -> DataFrame:
+        last = wanted.groupBy("filial", F.col("run_date").alias("load_date")).agg(F.max(F.struct("requested_at", "run_id")).alias("_run"))
+        return last.select("filial", "load_date", "_run.requested_at", "_run.run_id")
+
+    full = last_runs(targets.where(F.col("scope") == SCOPE_FULL))
     sales, _ = extract_sales(D.latest_documents(read_table(spark, tables_dir, "report_pages"), full))
-    seller_batches = M.with_sale_day(
-        sales.join(full.select("filial", "load_date", "run_id", "requested_at"), ["filial", "load_date"])
-        .withColumn("batch_id", F.col("run_id").cast("string"))
-    )
-    seller_gold = M.replace_days(history(spark, tables_dir), seller_batches, ts_col="requested_at", id_col="batch_id")
-
-    # Detail flow (every scope): the latest workbook of each requested (branch, day), merged by business day.
-    sheets = D.latest_documents(read_table(spark, tables_dir, "sheet_rows"), run_days)
-    silver = wide_rows(sheets, silver_columns(sheets), need_date=True)
-    detail_batches = silver.join(run_days.select("filial", "load_date", "run_id", "requested_at"),
-                                 ["filial", "load_date"])
-    detail_batches = detail_batches.withColumn("batch_id", F.col("run_id").cast("string"))
-    detail_gold = M.latest_batch_rows(detail_batches, ts_col="requested_at", id_col="batch_id")
+    loaded = M.with_sale_day(sales).join(full, ["filial", "load_date"]).select(*M.GOLD_COLUMNS, "requested_at", "run_id")
+    seller_batches = written_once(loaded, "requested-sales")
+    seller_gold = M.replace_days(history(spark, tables_dir), seller_batches, ts_col="requested_at", id_col="run_id")
+
+    wanted = last_runs(targets)
+    rows = W.delivery_rows(D.latest_documents(read_table(spark, tables_dir, "sheet_rows"), wanted))
+    detail_gold = M.latest_batch_rows(rows.join(wanted, ["filial", "load_date"]), ts_col="requested_at", id_col="run_id")
     return seller_gold, detail_gold
 
 

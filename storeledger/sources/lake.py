@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,18 +20,34 @@ from pyspark.sql.types import StructType
 from storeledger.session import checkpoint_root
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its form."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def _holds_data(fs, path) -> bool:
+    """Whether a folder holds any data file; stops at the first."""
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with ``schema``; only a missing path counts as an empty table.
 
     Any other failure (corrupt files, permissions, schema mismatch) is raised,
-    so a broken history can never be mistaken for a first run.
+    so a broken history can never be mistaken for a first run.  That includes a
+    folder without data files: tables are never written so, hence it lost them.
     """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], schema)
+    if not _holds_data(fs, folder):
+        raise FileNotFoundError(f"{path} exists but its data files are gone")
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -40,7 +55,10 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
 
     Rows are gathered by partition, so a small partition is one file; adaptive
     execution splits large partitions over several writers and merges small ones.
+    Without rows nothing changes, and a missing table stays missing.
     """
+    fs, folder = _file_system(df.sparkSession, path)
+    is_new = not fs.exists(folder)
     (
         df.hint("rebalance", *[F.col(c) for c in partition_cols])
         .write.mode("overwrite")
@@ -48,6 +66,8 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    if is_new and fs.exists(folder) and not _holds_data(fs, folder):
+        fs.delete(folder, True)  # made by this write, which had no rows
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -91,8 +111,6 @@ class ScratchTables:
         return self
 
     def __exit__(self, *exc) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = _file_system(self.spark, self.root)
         if fs.exists(path):
             fs.delete(path, True)

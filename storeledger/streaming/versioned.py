@@ -85,8 +85,10 @@ def replace_newer_days(spark: SparkSession, fresh: DataFrame, store: str, index:
     """Write the days of ``fresh`` that are not older than the indexed ones.
 
     ``fresh`` holds, per (filial, sale_day), the rows of one delivery with
-    its ``src_ts, src_id``.
+    its ``src_ts, src_id``.  A store or an index that lost its files fails
+    before anything is written.
     """
+    lake.read_or_empty(spark, store, store_schema)
     with lake.ScratchTables(spark, "replace-days") as scratch:
         fresh = scratch.materialize(fresh.select(*[f.name for f in store_schema.fields]))
         old = lake.read_or_empty(spark, index, idx_schema)

@@ -13,6 +13,7 @@ CASES = [
     (gold.sellers_to_gold, gold_sql.SELLERS_TO_GOLD_SQL),
     (gold.replay_merges_in_order, gold_sql.SELLERS_TO_GOLD_SQL),
     (gold.gold_as_of, gold_sql.GOLD_AS_OF_SQL),
+    (gold.gold_sync_changes, gold_sql.GOLD_SYNC_CHANGES_SQL),
     (gold.latest_batch_wins, gold_sql.LATEST_BATCH_WINS_SQL),
     (gold.drop_reloaded_dates, gold_sql.DROP_RELOADED_DATES_SQL),
     (gold.batch_sale_days, gold_sql.BATCH_SALE_DAYS_SQL),
