@@ -10,12 +10,14 @@ def whole_deliveries(batch: DataFrame, landing_dir: str) -> DataFrame:
     """All landed rows of the deliveries that a micro-batch holds rows of.
 
     A delivery can be spread over several files, and so over several
-    micro-batches; the last of them sees it complete.  Files of other load
-    days are skipped by their statistics.
+    micro-batches; the last of them sees it complete.  Only the load days of
+    these deliveries are read: from their own folders if the landing is
+    partitioned by ``load_date``, else from files whose statistics match.  The
+    list of days is bounded by the calendar.
     """
-    days = batch.agg(F.min("load_date").alias("first"), F.max("load_date").alias("last")).first()
+    days = [row["load_date"] for row in batch.select("load_date").distinct().collect()]
     landed = batch.sparkSession.read.schema(batch.schema).parquet(landing_dir)
-    near = F.col("load_date").isNull() | F.col("load_date").between(F.lit(days["first"]), F.lit(days["last"]))
-    if days["first"] is None:
-        near = F.col("load_date").isNull()
-    return landed.where(near).join(batch.select("doc_id").distinct(), "doc_id", "left_semi")
+    of_days = F.col("load_date").isin([day for day in days if day is not None])
+    if None in days:
+        of_days = of_days | F.col("load_date").isNull()
+    return landed.where(of_days).join(batch.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -29,9 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from storeledger.functions.values import parse_money
+from storeledger.functions.values import br_date, parse_money
 from storeledger.operators import deliveries as D
 from storeledger.operators import merge as M
 from storeledger.operators import reports as R
@@ -61,14 +61,27 @@ class RefreshPaths:
     checkpoint: str
 
 
+# Size of the customer sketches, as a power of two: estimates are off by 0.8 % in the standard deviation.
+SKETCH_SIZE = 14
+
+
 def daily_totals(rows: DataFrame) -> DataFrame:
-    """Daily sales per branch and business day from Gold seller rows."""
+    """Daily sales per branch and business day from Gold seller rows.
+
+    ``customer_sketch`` summarises the day's customers, and ``dated_sales`` its
+    sales, as far as their business date is valid: sketches of several days
+    join into the distinct customers of a month or a year.
+    """
+    is_dated = br_date(F.col("data_venda")).isNotNull()
     return rows.groupBy("filial", "sale_day").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum(parse_money(F.col("valor_total"))).alias("amount"),
         F.sum(parse_money(F.col("comissao_vendedor"))).alias("seller_commission"),
         F.sum(parse_money(F.col("comissao_supervisor"))).alias("supervisor_commission"),
         F.count_distinct("cliente").alias("customers"),
+        F.count_if(is_dated).alias("dated_sales"),
+        # A prefix, as the sketch passes over empty text.
+        F.hll_sketch_agg(F.when(is_dated, F.concat(F.lit("="), F.col("cliente"))), SKETCH_SIZE).alias("customer_sketch"),
     )
 
 
@@ -79,6 +92,8 @@ FIGURES = StructType(
         StructField("seller_commission", DecimalType(28, 2)),
         StructField("supervisor_commission", DecimalType(28, 2)),
         StructField("customers", LongType()),
+        StructField("dated_sales", LongType()),
+        StructField("customer_sketch", BinaryType()),
     ]
 )
 TOTALS_SCHEMA = index_schema(FIGURES)
@@ -154,3 +169,17 @@ def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     return spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).select(
         "filial", "sale_day", "sales", "amount", "seller_commission", "supervisor_commission", "customers"
     )
+
+
+def read_customer_reach(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """Estimated distinct customers and exact sales per branch and period (each month and each year).
+
+    Reads the small per-day summaries only.  A replaced day has a new summary, so
+    its earlier customers count no more unless they bought on another day.
+    """
+    days = spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).where("dated_sales > 0")
+    periods = F.explode(F.array(F.substring("sale_day", 1, 7), F.substring("sale_day", 1, 4))).alias("period")
+    return days.select("filial", periods, "dated_sales", "customer_sketch").groupBy("filial", "period").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).cast("double").alias("customers"),
+        F.sum("dated_sales").alias("sales"),
+    )
