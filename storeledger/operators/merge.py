@@ -97,6 +97,15 @@ def latest_sums(sums: DataFrame, ts_col: str, id_col: str) -> DataFrame:
     return sums.withColumn("_last", last).where(order == F.col("_last")).drop("_last")
 
 
+def day_spans(days: DataFrame, ts_col: str = "arrival_ts", id_col: str = "doc_id") -> DataFrame:
+    """When each (filial, sale_day) that a delivery brought was replaced by the next one (null: it is current).
+
+    ``days`` has one row per delivery and day.
+    """
+    by_day = Window.partitionBy("filial", "sale_day").orderBy(ts_col, id_col)
+    return days.withColumn("replaced_at", F.lead(ts_col).over(by_day))
+
+
 def replace_days(history: DataFrame, batches: DataFrame, ts_col: str = "loaded_at", id_col: str = "batch_id",
                  columns: list[str] | None = None) -> DataFrame:
     """Gold after applying every batch to ``history`` in order, replacing whole days.

@@ -17,7 +17,10 @@ from storeledger.functions.branches import (
     object_key,
 )
 from storeledger.operators import payloads as P
+from storeledger.operators import workbooks as W
 from storeledger.operators.deliveries import documents
+from storeledger.operators.merge import day_spans
+from storeledger.plans.gold import delivered_sales
 from storeledger.sources.tables import read_table
 
 
@@ -70,3 +73,25 @@ def bronze_object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                 ).unionByName(
         keys(read_table(spark, tables_dir, "sheet_rows"), DETAIL_DATASET, DETAIL_FILE_STEM, DETAIL_EXTENSION)
     )
+
+
+def superseded_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: the Gold days it brought, those it still supplies, and when the last one was replaced.
+
+    A delivery that supplies no day any more needs no fast storage.  Reports
+    and workbooks replace deliveries of their own kind only.
+    """
+    def of_kind(docs: DataFrame, rows: DataFrame, dataset: str) -> DataFrame:
+        days = day_spans(rows.select("doc_id", "filial", "sale_day", "arrival_ts").distinct()).groupBy("doc_id").agg(
+            F.count(F.lit(1)).alias("days"), F.count_if(F.col("replaced_at").isNull()).alias("current_days"),
+            F.max("replaced_at").alias("_last"),
+        )
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("days", "current_days")]
+        return docs.join(days, "doc_id", "left").select(
+            F.lit(dataset).alias("dataset"), "doc_id", "filial", "load_date", "arrival_ts", *counts,
+            F.when(F.col("current_days") == 0, F.col("_last")).alias("superseded_at"),
+        )
+
+    sales, reports = delivered_sales(spark, tables_dir)
+    sheets = read_table(spark, tables_dir, "sheet_rows")
+    return of_kind(reports, sales, "seller").unionByName(of_kind(documents(sheets), W.delivery_rows(sheets), "detail"))
