@@ -215,7 +215,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
     at_edges = texts.join(places.where(F.size("edges") > 0), ["key", "version"])
     compared = at_edges.select("key", "version", "text", "edges").mapInArrow(open_strings(half), NAMED)
     later = compared.withColumn("place", F.rank().over(in_order)).where("repeated or place > 1")
-    repeats = by_document(later, repeats=F.lit(True))
+    # Written, so that these shuffles are over before the texts move once more.
+    repeats = work_table(by_document(later, repeats=F.lit(True)), "repeats")
 
     joined = texts.join(places.select("key", "version", "covered"), ["key", "version"], "left").join(repeats, ["key", "version"], "left")
     return joined.select("document", "text", "covered", "repeats").mapInArrow(

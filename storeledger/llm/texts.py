@@ -16,6 +16,9 @@ from storeledger.session import checkpoint_root
 # White space that separates words: space and the control characters tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
+# Lets Spark delete a query's shuffle files as soon as the query ends.
+END_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Stands for a missing document id where ids are ordered; nulls come first.
 NO_ID = -(2**63)
 
@@ -28,11 +31,18 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it back.
 
     Cuts the lineage: what follows survives lost executors without redoing the
-    work, and several readers share one computation.
+    work, and several readers share one computation.  Nothing reads the shuffles
+    behind the table again, so their files go as soon as it is written.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(END_SHUFFLES)
+    spark.conf.set(END_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(END_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
