@@ -96,7 +96,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, vect
     the smaller ``vec_id``, and a query never finds its own id.  Fewer than
     ``k`` candidates are all returned.  Null ids and null vectors take no part,
     and shorter vectors count as filled up with zeros.  Repeated vectors are
-    candidates each; a repeated query is asked once.
+    candidates each; a repeated query is asked once.  Components may be of any
+    size as long as the scores fit a bigint.
 
     Vectors are dealt at random into trees of about ``vectors_per_tree``, each
     built once.  Every tree meets the queries in blocks, and the best of all
@@ -104,7 +105,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, vect
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select(F.col("vec_id").cast("long"), "vector")
     queries = queries.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("query_id")).agg(F.min("vector").alias("vector"))
-    norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     n, longest, width = vectors.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     length, width = float(np.sqrt(longest or 0)), max(width or 0, query_width or 0)

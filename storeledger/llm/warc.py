@@ -7,17 +7,22 @@ import hashlib
 import html
 import re
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>", re.S | re.I)
+# Comments, and elements whose content a reader does not see.
+OPENING = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
+CLOSING = re.compile(r"-->|</(script|style|noscript|template)\s*>", re.I)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|body|head|pre|blockquote|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+TITLE, END_OF_TITLE = re.compile(r"<title[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+LINK, TARGET = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+TARGET_VALUE = re.compile(r"""(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 BLANK = re.compile(r"[ \t\r\f\v\xa0]+")
 
 RECORDS = (
@@ -26,15 +31,67 @@ RECORDS = (
 )
 
 
+def visible(page: str) -> str:
+    """A page without comments, scripts and the like; what is never closed stays.
+
+    Openings and closings are each found once, in order, so a page of many
+    unclosed elements takes no longer than another.
+    """
+    closings = defaultdict(list)
+    for found in CLOSING.finditer(page):
+        closings[(found[1] or "").lower()].append(found.span())
+    parts, done, bracket = [], 0, 0
+    for found in OPENING.finditer(page):
+        if found.start() < done:
+            continue
+        inside = found.end()
+        if found[1]:
+            if bracket < inside:
+                bracket = page.find(">", inside) + 1
+                if not bracket:
+                    break
+            inside = bracket
+        ends = closings[(found[1] or "").lower()]
+        place = bisect_left(ends, (inside,))
+        if place < len(ends):
+            parts += [page[done : found.start()], " "]
+            done = ends[place][1]
+    return "".join([*parts, page[done:]])
+
+
+def tagged(page: str) -> str:
+    """A page up to its last ``>``: every tag that begins there ends there, so none is sought in vain."""
+    return page[: page.rfind(">") + 1]
+
+
 def plain_text(page: str) -> str:
     """The visible text of a page, a line for each block, without blank lines."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
+    text = visible(page)
+    for pattern, instead in ((BREAKS, "\n"), (TAG, "")):
+        head = tagged(text)
+        text = pattern.sub(instead, head) + text[len(head) :]
+    text = html.unescape(text)
     return "\n".join(line for line in (BLANK.sub(" ", x).strip() for x in text.split("\n")) if line)
 
 
+def title(page: str) -> str | None:
+    """The content of a page's title element, if it has one."""
+    start = TITLE.search(tagged(page))
+    end = start and END_OF_TITLE.search(page, start.end())
+    return page[start.end() : end.start()] if end else None
+
+
 def outlinks(page: str) -> list[str]:
     """Link targets of a page as written, each once, in order."""
-    return list(dict.fromkeys(html.unescape(a or b or c) for a, b, c in LINK.findall(HIDDEN.sub(" ", page))))
+    page, targets, done = visible(page), {}, 0
+    for tag in LINK.finditer(tagged(page)):
+        for name in TARGET.finditer(page, max(tag.start(), done), tag.end()):
+            value = TARGET_VALUE.match(page, name.end())
+            if value:
+                targets[html.unescape(value[1] or value[2] or value[3] or "")] = None
+                done = value.end()
+                break
+    return list(targets)
 
 
 def digest(data: bytes) -> str:
@@ -73,8 +130,8 @@ def derive_records(responses: DataFrame, created: str) -> DataFrame:
                 for source in batch.slice(first, 500).to_pylist():
                     page, source_id, uri = source["payload"] or "", source["record_id"] or "", source["target_uri"] or ""
                     source_digest = digest(page.encode())
-                    title = TITLE.search(page)
-                    fields = [("title", one_line(html.unescape(title[1])))] if title else []
+                    name = title(page)
+                    fields = [] if name is None else [("title", one_line(html.unescape(name)))]
                     fields += [(f"source-header-{name}", one_line(value or "")) for name, value in source["headers"] or []]
                     fields += [("outlink", one_line(link)) for link in outlinks(page)]
                     metadata = "".join(f"{name}: {value}\r\n" for name, value in fields).encode()

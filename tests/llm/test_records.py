@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -47,3 +48,23 @@ def test_search_equals_brute_force(spark):
         scores = vectors @ vectors[query]
         order = [i for i in np.lexsort((np.arange(1500), -scores)) if i != query][:7]
         assert found.sort_values("rank")["vec_id"].tolist() == order
+
+
+def test_unclosed_elements_stay_and_take_no_longer():
+    page = "a<!-- <script> -->b<script x>c</style>d</SCRIPT >e<style>f<a title='>' href=\"g>h\">i</a><a <a href=j k>l<title>m"
+    assert warc.plain_text(page) == 'a b ef\' href="g>h">il\nm'
+    assert warc.outlinks(page) == ["j"]
+    assert warc.title("<TITLE lang=x>m</title ><title>n</title>") == "m" and warc.title(page) is None
+    started = time.perf_counter()
+    for unclosed in ("<script>", "<script ", "<!--", "<a href", "<a ", "<p", "<title>", "<title", "</style "):
+        for end in ("", ">"):
+            broken = unclosed * 50_000 + end
+            warc.plain_text(broken), warc.outlinks(broken), warc.title(broken)
+    assert time.perf_counter() - started < 20
+
+
+def test_search_takes_components_of_any_size(spark):
+    rows = spark.createDataFrame([(0, [1, 2]), (1, [64 * 10**9, 1]), (2, [-3, 1])], "vec_id long, vector array<long>")
+    got = vector_search.top_inner_products(rows, rows.where("vec_id < 2"), k=1).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 64 * 10**9 + 2), (1, 1, 0, 64 * 10**9 + 2)]
+    assert vector_search.top_inner_products(rows.limit(0), rows.limit(0)).count() == 0
