@@ -67,7 +67,7 @@ def _stop_during_batch(spark, landing, history, paths) -> None:
         time.sleep(3)
 
     query = seller_refresh.start_seller_refresh(
-        spark, landing, history, paths, files_per_trigger=FILES_PER_TRIGGER // 2, available_now=False, on_batch=hold
+        spark, landing, history, paths, files_per_trigger=FILES_PER_TRIGGER // 10, available_now=False, on_batch=hold
     )
     in_batch.wait(600)
     query.stop()
@@ -76,12 +76,11 @@ def _stop_during_batch(spark, landing, history, paths) -> None:
 def _stop_after_batch(spark, landing, history, paths) -> None:
     """Run the refresh from its checkpoint and stop it after one completed micro-batch."""
     query = seller_refresh.start_seller_refresh(
-        spark, landing, history, paths, files_per_trigger=FILES_PER_TRIGGER // 2, available_now=False
+        spark, landing, history, paths, files_per_trigger=FILES_PER_TRIGGER // 10, available_now=False
     )
-    deadline = time.time() + 900
-    while query.isActive and time.time() < deadline and (
-        query.lastProgress is None or query.lastProgress.get("numInputRows", 0) == 0
-    ):
+    # Between triggers the stream waits: its first one is then over, whether it found files or not.
+    deadline = time.time() + 600
+    while query.isActive and time.time() < deadline and not query.status["message"].startswith("Waiting"):
         query.awaitTermination(1)
     query.stop()
 
