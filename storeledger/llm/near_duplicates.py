@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.components import connected_components
@@ -115,14 +115,15 @@ def estimate(a: str, b: str) -> Column:
     return 1 - 2 * differ / HASHES
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Keep the pairs (u, v) whose full sets are similar enough.
+def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Compare the full sets of the pairs (u, v).
 
-    Sets are made again for the documents in question only.  A bit table of
-    fixed size, filled on the cluster, tells the tasks which texts to look at;
-    the join afterwards is exact.
+    Adds both sizes, ``n_u`` and ``n_v``, and the shingles that only one of the
+    two has, ``differ``.  Sets are made again for the documents in question
+    only.  A bit table of fixed size, filled on the cluster, tells the tasks
+    which texts to look at; the join afterwards is exact.
     """
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("key")).distinct()
+    nodes = pairs.select(F.col("u").alias("key")).union(pairs.select("v")).distinct()
     slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
     filled = nodes.select((slot / 32).cast("int").alias("place"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(key), {FILTER_BITS}) % 32 as int))").alias("bit"))
     table = np.zeros(FILTER_BITS // 32, np.uint32)
@@ -147,19 +148,62 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     made = texts.select("key", "text", slot.alias("slot")).mapInArrow(sets, "key long, set1 long, set2 long, shingles binary")
     made = work_table(made.join(nodes, "key", "left_semi").dropDuplicates(["key", "set1", "set2"]).select("key", "shingles"), "shingle-sets")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                shared_shingles = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared_shingles >= percent * (len(a) + len(b) - shared_shingles))
-            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                a, b = ([np.frombuffer(s.as_buffer(), np.uint64) for s in part.column(name)] for name in "ab")
+                differ = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(a, b, strict=True)]
+                sizes = [pa.array([len(x) for x in side], pa.int64()) for side in (a, b)]
+                yield pa.record_batch(
+                    [part.column("u"), part.column("v"), *sizes, pa.array(differ, pa.list_(pa.int64()))], ["u", "v", "n_u", "n_v", "differ"]
+                )
 
     both = pairs.join(made.select(F.col("key").alias("u"), F.col("shingles").alias("a")), "u").join(
         made.select(F.col("key").alias("v"), F.col("shingles").alias("b")), "v"
     )
-    return both.select("u", "v", "a", "b").mapInArrow(similar, "u long, v long")
+    return both.select("u", "v", "a", "b").mapInArrow(differences, "u long, v long, n_u long, n_v long, differ array<long>")
+
+
+def similar(compared: DataFrame, percent: int) -> DataFrame:
+    """The compared pairs whose intersection is at least ``percent`` hundredths of their union."""
+    return compared.where((100 - percent) * (F.col("n_u") + F.col("n_v")) >= (100 + percent) * F.size("differ")).select("u", "v")
+
+
+def candidates_around_centres(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of documents compared with the same centre that may be similar.
+
+    Two sets differ in what only one of them differs in from the centre.  So if
+    ``u`` is not similar to the centre, it can only be similar to documents that
+    share many of its own differences, about half of theirs.  Differences
+    that nobody shares drop out, the others are sorted by rarity, and a pair
+    must meet at a difference behind which both have enough left.  Documents
+    similar to the centre are in one group already and are not paired.
+
+    In whole numbers, with D for the differences from the centre: u and v are
+    similar if 2 * (100 + percent) * |D(u) and D(v)| >= excess(u) + excess(v).
+    """
+    excess = (100 + percent) * F.size("differ") - (100 - percent) * F.col("n_u")
+    around = compared.select(
+        F.col("v").alias("centre"), F.col("u").alias("key"), excess.alias("excess"), ((100 - percent) * F.col("n_v")).alias("limit"), "differ"
+    )
+    outside = F.col("excess") > F.col("limit")
+    crowded = around.groupBy("centre").agg(F.count("*").alias("n"), F.bool_or(outside).alias("any")).where("n > 1 and any")
+    single = around.join(crowded, "centre", "left_semi").select("centre", "key", "excess", "limit", F.explode("differ").alias("shingle"))
+    common = single.groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rarest_last = Window.partitionBy("centre", "key").orderBy(F.desc("n"), "shingle")
+    # How many shared differences follow, this one included, from the rarest on.
+    left = single.join(common, ["centre", "shingle"]).withColumn("room", 2 * (100 + percent) * F.row_number().over(rarest_last))
+    left = work_table(left.where(F.col("room") >= F.col("excess") - F.col("limit")), "differences")
+    a = left.where(outside).alias("a")
+    b = left.where(F.col("room") > F.col("excess") + F.col("limit")).alias("b")
+    meet = (
+        (F.col("a.centre") == F.col("b.centre"))
+        & (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.least("a.room", "b.room") >= F.col("a.excess") + F.col("b.excess"))
+        & ((F.col("b.excess") <= F.col("b.limit")) | (F.col("a.key") < F.col("b.key")))
+    )
+    return a.join(b, meet).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,9 +221,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Bands of minima propose candidates and the packed low bits estimate their
     similarity; what comes near the threshold is confirmed on full sets.  First
-    each document is compared with its most promising partner, which settles
-    groups of copies with one link each.  Then all other candidates that still
-    lie in different groups are compared, so no link between groups is lost.
+    each document is compared with one centre, which settles groups of copies
+    with one link each.  Documents around the same centre are then paired by what they
+    share besides it, and all other candidates that still lie in different
+    groups are compared as well, so no link between groups is lost.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), "text")
     signed = work_table(
@@ -192,28 +237,41 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = signed.join(sets, [signed["set1"] == sets["set1"], signed["set2"] == sets["set2"], signed["key"] == sets["node"]], "left_semi")
     bits = nodes.select("key", F.struct(*BITS).alias("bits"))
     in_bands = nodes.select(F.explode("bands").alias("band"), "key")
-    crowded = work_table(in_bands.groupBy("band").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1"), "bands")
+    crowded = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = work_table(in_bands.join(crowded, "band"), "band-members")
 
-    # The likeliest partner of each document is the leader it shares most bands with.
-    least = percent / 100 - 0.2  # five standard errors of the estimate
-    shared = members.where("key > leader").groupBy("key", "leader").agg(F.count("*").alias("bands"))
+    # The document with most company leads a band; a document's centre is the leader it shares most bands with.
+    company = members.groupBy("key").agg(F.sum("n").alias("company"))
+    leaders = members.join(company, "key").groupBy("band").agg(F.max_by("key", F.struct("company", -F.col("key"))).alias("leader"))
+    shared = members.join(leaders, "band").where("key != leader").groupBy("key", "leader").agg(F.count("*").alias("bands"))
     best = shared.groupBy("key").agg(F.max_by("leader", F.struct("bands", -F.col("leader"))).alias("leader"))
-    first = with_bits(best.select(F.col("key").alias("u"), F.col("leader").alias("v")), bits).where(estimate("a", "b") >= least)
-    links = work_table(confirm(work_table(first.select("u", "v"), "pairs"), texts, words, percent), "links")
+    around = with_bits(best.select(F.col("key").alias("u"), F.col("leader").alias("v")), bits).where(estimate("a", "b") >= percent / 200)
+    compared = work_table(compare(work_table(around.select("u", "v"), "pairs"), texts, words), "compared")
+    links = similar(compared, percent)
     groups = connected_components(links)
 
-    # Candidates that are still apart.
-    placed = members.join(groups.select(F.col("u").alias("key"), F.col("v").alias("found")), "key", "left").select(
-        "band", "key", F.coalesce("found", "key").alias("group")
+    # Candidates that are still apart: around one centre, and around different ones.
+    least = percent / 100 - 0.2  # five standard errors of the estimate
+    inside = with_bits(candidates_around_centres(compared, percent), bits).where(estimate("a", "b") >= least).select("u", "v")
+    placed = (
+        members.join(groups.select(F.col("u").alias("key"), F.col("v").alias("found")), "key", "left")
+        .join(compared.select(F.col("u").alias("key"), F.col("v").alias("centre")), "key", "left")
+        .select("band", "key", F.coalesce("found", "key").alias("group"), F.coalesce("centre", "key").alias("centre"))
     )
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    split = placed.groupBy("band").agg(*[(F.min(c) < F.max(c)).alias(c) for c in ("group", "centre")]).where("group and centre").select("band")
     apart = work_table(placed.join(split, "band").join(bits, "key"), "band-members-apart")
     a, b = apart.alias("a"), apart.alias("b")
-    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") < F.col("b.group")) & (estimate("a.bits", "b.bits") >= least)
-    others = work_table(a.join(b, near).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct(), "pairs")
-    more = confirm(others, texts, words, percent)
-    groups = connected_components(links.union(more))
+    near = (
+        (F.col("a.band") == F.col("b.band"))
+        & (F.col("a.group") < F.col("b.group"))
+        & (F.col("a.centre") != F.col("b.centre"))
+        & (F.col("a.centre") != F.col("b.key"))
+        & (F.col("b.centre") != F.col("a.key"))
+        & (estimate("a.bits", "b.bits") >= least)
+    )
+    across = a.join(b, near).select(F.col("a.key").alias("u"), F.col("b.key").alias("v"))
+    more = compare(work_table(inside.union(across).distinct(), "pairs"), texts, words)
+    groups = connected_components(links.union(similar(more, percent)))
 
     named = sets.join(groups.select(F.col("u").alias("node"), F.col("v").alias("found")), "node", "left").select(
         "set1", "set2", F.coalesce("found", "node").alias("component")

@@ -83,6 +83,39 @@ def test_near_duplicates(spark, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_many_near_copies_of_one_text(spark):
+    rnd = random.Random(8)
+    base = [f"w{rnd.randrange(500)}" for _ in range(80)]
+    sets, rows = [], []
+    for i in range(400):
+        words = list(base)
+        for _ in range(rnd.randint(0, 14)):
+            words[rnd.randrange(80)] = f"x{rnd.randrange(150)}"
+        rows.append((i, " ".join(words)))
+        sets.append(set(zip(words, words[1:], strict=False)))
+    group = list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 380  # some texts stay alone
+    got = near_duplicates.near_duplicates(frame(spark, rows), words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+    # Every text is compared with the first; the pairs proposed hold all similar ones not settled by that.
+    pairs = spark.createDataFrame([(i, 0) for i in range(1, 400)], "u long, v long")
+    texts = frame(spark, rows).selectExpr("doc_id as key", "text")
+    compared = near_duplicates.compare(pairs, texts, 2)
+    settled = {r["u"] for r in near_duplicates.similar(compared, 80).collect()}
+    assert settled == {i for i in range(1, 400) if 10 * len(sets[i] & sets[0]) >= 8 * len(sets[i] | sets[0])}
+    found = {frozenset(r) for r in near_duplicates.candidates_around_centres(compared, 80).collect()}
+    for i in range(1, 400):
+        for j in range(1, i):
+            if not {i, j} <= settled and 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j]):
+                assert frozenset((i, j)) in found or sets[i] == sets[j]
+
+
 def test_quality_rules(spark, rows):
     def measures(text):
         words, seen, repeated = WORDS.findall(text or ""), set(), 0
