@@ -23,6 +23,7 @@ BLANK = np.isin(np.arange(256), list(SPACES))
 LOWER = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 INVERSE = pow(int(power(1)), -1, 2**64)
 FILTER_BITS = 1 << 23
+DEALS = 64
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -189,7 +190,10 @@ def candidates_around_centres(compared: DataFrame, percent: int) -> DataFrame:
     )
     outside = F.col("excess") > F.col("limit")
     crowded = around.groupBy("centre").agg(F.count("*").alias("n"), F.bool_or(outside).alias("any")).where("n > 1 and any")
-    single = around.join(crowded, "centre", "left_semi").select("centre", "key", "excess", "limit", F.explode("differ").alias("shingle"))
+    # A centre may have most documents around it, so each is dealt over several tasks.
+    crowded = crowded.select("centre", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("deal"))
+    around = around.withColumn("deal", F.pmod(F.hash("key"), F.lit(DEALS)))
+    single = around.join(crowded, ["centre", "deal"], "left_semi").select("centre", "key", "excess", "limit", F.explode("differ").alias("shingle"))
     common = single.groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1")
     rarest_last = Window.partitionBy("centre", "key").orderBy(F.desc("n"), "shingle")
     # How many shared differences follow, this one included, from the rarest on.
