@@ -152,8 +152,9 @@ class ShortContexts:
 def window_chances(counted: DataFrame, short: ShortContexts) -> DataFrame:
     """Probability of the last byte of each window (``code``, ``learned``) after the others, as ``chance``.
 
-    Every distinct byte seen after a context gives half an occurrence to the
-    next shorter context, which shares them out among all bytes.
+    As in ``escape``: every distinct byte seen after a context gives half an
+    occurrence to the next shorter context, which shares them out among the
+    bytes not seen there.
     """
     shared = counted.sparkSession.sparkContext.broadcast(short)
 
@@ -172,9 +173,12 @@ def window_chances(counted: DataFrame, short: ShortContexts) -> DataFrame:
             level = level.withColumn("rest", F.col("code").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)))
             level = level.join(chances.select(F.col("code").alias("rest"), F.col("chance").alias("shorter")), "rest")
         context = Window.partitionBy(F.shiftright("code", 8))
-        total, distinct = F.sum("learned").over(context), F.count(F.when(F.col("learned") > 0, 1)).over(context)
-        mixed = (F.greatest(F.col("learned") - 0.5, F.lit(0.0)) + distinct / 2 * F.col("shorter")) / total
-        chances = level.select("code", F.when(total > 0, mixed).otherwise(F.col("shorter")).alias("chance"))
+        seen = F.col("learned") > 0
+        total, distinct = F.sum("learned").over(context), F.count(F.when(seen, 1)).over(context)
+        excluded = F.sum(F.when(seen, F.col("shorter"))).over(context)
+        escaped = distinct / 2 / total * F.col("shorter") / F.greatest(1 - excluded, F.lit(1e-12))
+        chance = F.when(seen, (F.col("learned") - 0.5) / total).when(total > 0, escaped).otherwise(F.col("shorter"))
+        chances = level.select("code", chance.alias("chance"))
     return chances
 
 
