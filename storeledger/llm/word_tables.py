@@ -22,12 +22,13 @@ STRETCH = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 class WordTable(dict):
     """Encoded form of each distinct word seen.
 
-    Holds about ``max_words`` entries, and as many again of an older
+    Holds about ``max_words`` entries of ``max_length`` characters in all, since
+    texts without spaces are very long words, and as many again of an older
     generation: when the table is full it starts anew, and words that come back
     are taken from the older one, so only words not seen for long are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, record, max_words: int = 400_000, ends_apart: bool = False):
+    def __init__(self, tokenizer_json: str, record, max_words: int = 400_000, ends_apart: bool = False, max_length: int = 10_000_000):
         """``ends_apart``: words are bytes, and the tokenizer parts letters from the punctuation behind them."""
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
@@ -36,6 +37,8 @@ class WordTable(dict):
         self.tokenizer.no_padding()
         self.record = record
         self.max_words = max_words
+        self.max_length = max_length
+        self.length = 0
         self.ends_apart = ends_apart
         self.older = {}
 
@@ -43,10 +46,12 @@ class WordTable(dict):
         """Make sure that the table has all these words, encoding those that it has not met."""
         words = set(words)
         missing = [w for w in words if w not in self]
-        if len(self) + len(missing) > self.max_words:
+        self.length += sum(map(len, missing))
+        if len(self) + len(missing) > self.max_words or self.length > self.max_length:
             self.older = dict(self)
             self.clear()
             missing = list(words)
+            self.length = sum(map(len, missing))
         ended = {}
         if self.ends_apart:
             for word in missing:
