@@ -99,7 +99,11 @@ def train(texts: list[bytes], labels: np.ndarray, n_filters: int = 24, steps: in
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 30_000) -> tuple[list[bytes], np.ndarray]:
-    """A sample of labelled documents outside the held-out fold, picked by the hash of their ids."""
+    """A sample of labelled documents outside the held-out fold, picked by the hash of their ids.
+
+    A text of more than ``max_chars`` characters gives an excerpt of that length
+    from a place that its id picks; repeated ids give one text.
+    """
     picked = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), 5, 0))
         .groupBy("doc_id")
@@ -108,13 +112,15 @@ def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 6000
         .limit(max_documents)
     )
     # At most max_documents rows of two numbers, so every executor can hold them.
+    place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars + 1, F.lit(1)))
     rows = (
         docs.select("doc_id", "text")
-        .where(F.length("text") <= max_chars)
+        .where("text is not null")
         .join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "text", "quality")
+        .groupBy("doc_id", "quality")
+        .agg(F.min(F.substring("text", place.cast("int"), F.lit(max_chars))).alias("text"))
         .toPandas()
-        .sort_values(["doc_id", "text"])
+        .sort_values("doc_id")
     )
     return [t.encode() for t in rows["text"]], rows["quality"].to_numpy(float)
 
@@ -156,8 +162,8 @@ def classify(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
     from ``threshold`` on), one row for each row of ``docs``.
 
-    The network learns from at most ``max_documents`` labelled documents of at
-    most ``max_chars`` characters and never from the held-out fifth.  Scoring
+    The network learns from at most ``max_documents`` labelled documents, from
+    ``max_chars`` characters of each at most, and never from the held-out fifth.  Scoring
     covers every byte of every text.  Without labels every score is 0.5.
     """
     net = train(*training_texts(docs, labels, max_documents, max_chars))

@@ -212,6 +212,15 @@ def test_classifier_learns_and_scores_odd_texts(spark):
     assert scored["score"].between(0, 1).all()
 
 
+def test_classifier_learns_from_bounded_excerpts(spark):
+    docs = [(1, "short"), (2, "0123456789" * 10), (2, "9876543210" * 10), (3, None), (4, ""), (5, "no label")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)] * 2, "doc_id long, quality int")
+    texts, quality = quality_model.training_texts(frame(spark, docs), labels, max_chars=30)
+    held = {i for i in range(1, 5) if zlib.crc32(str(i).encode()) % 5 == 0}
+    assert len(texts) == len(quality) == len({1, 2, 4} - held)
+    assert all(len(t) <= 30 and any(t.decode() in (text or "") for _, text in docs) for t in texts)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "a")]).limit(0)
     folder = os.environ["TOKENIZER_DIR"]
@@ -222,13 +231,15 @@ def test_empty_tables(spark):
     assert language_model.score_texts(docs, docs["doc_id"] > 0).count() == 0
 
 
-def test_full_word_table_still_has_every_word():
+@pytest.mark.parametrize("limits", [{"max_words": 5}, {"max_length": 4}])
+def test_full_word_table_still_has_every_word(limits):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        table = word_tables.WordTable(f.read(), tuple, max_words=5)
+        table = word_tables.WordTable(f.read(), tuple, **limits)
     encode = table.tokenizer.encode
     for words in (["a", "b", "c"], ["b", "d", "e", "f"], ["a", "b"], ["g", "h", "i", "j", "k", "l", "m"], ["a", "m"]):
         table.learn(words)
         assert {w: table[w] for w in words} == {w: tuple(encode(w, add_special_tokens=False).ids) for w in words}
+        assert len(table) <= 7 and len(table.older) <= 7
 
 
 def test_words_with_punctuation_behind_them():
