@@ -31,10 +31,16 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    same_id = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same_id, "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of several rows with that id one stays.
+    """
+    kept = near_duplicates(docs).where("kept").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    kept = work_table(kept.withColumnRenamed("doc_id", "kept_id"), "kept-documents")
+    same_id = docs["doc_id"].eqNullSafe(kept["kept_id"])
+    # Only the few rows with repeated ids are shuffled with their texts.
+    repeated = docs.join(kept.where("repeated"), same_id, "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept.where("not repeated"), same_id, "left_semi").unionByName(repeated)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
