@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.branches import branch_slug
@@ -14,17 +14,17 @@ def with_branch(df: DataFrame, profile: str = "profile") -> DataFrame:
     return df.withColumn("filial", branch_slug(F.col(profile)))
 
 
-def documents(landing: DataFrame) -> DataFrame:
+def documents(landing: DataFrame, *measures: Column) -> DataFrame:
     """One row per delivered document with its branch, load day and arrival.
 
     ``landing`` is ``report_pages`` or ``sheet_rows``.  A delivery belongs to
     one branch: when some of its rows lack the branch name, the name given
     on its other rows is used (null only when no row names one, which means
-    the default branch).
+    the default branch).  ``measures`` are further aggregates of its rows.
     """
     per_doc = landing.groupBy("doc_id").agg(
         F.max("profile").alias("profile"), F.max("load_date").alias("load_date"),
-        F.max("arrival_ts").alias("arrival_ts"),
+        F.max("arrival_ts").alias("arrival_ts"), *measures,
     )
     return with_branch(per_doc)
 
@@ -35,7 +35,11 @@ def latest_arrival_per_day(landing: DataFrame) -> DataFrame:
     A plain aggregate: partial aggregation on the map side keeps a hot
     branch-day from landing whole in one task.
     """
-    docs = documents(landing)
+    return latest_of(documents(landing))
+
+
+def latest_of(docs: DataFrame) -> DataFrame:
+    """The same from a table of deliveries, as ``documents`` returns it."""
     return docs.groupBy("filial", "load_date").agg(
         F.max(F.struct("arrival_ts", "doc_id")).alias("_last"),
         F.count_distinct("doc_id").alias("deliveries"),
@@ -48,13 +52,14 @@ def latest_arrival_per_day(landing: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(landing: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def latest_documents(landing: DataFrame, days: DataFrame | None = None, docs: DataFrame | None = None) -> DataFrame:
     """Rows of ``landing`` that belong to the latest delivery of their branch and load day.
 
     ``days`` (``filial``, ``load_date``) restricts them to some days.  The
     branch is that of the whole delivery, so rows without one come along.
+    ``docs`` is the table of deliveries, if there is one already.
     """
-    chosen = latest_arrival_per_day(landing)
+    chosen = latest_of(documents(landing) if docs is None else docs)
     if days is not None:
         chosen = chosen.join(days.select("filial", "load_date").distinct(), ["filial", "load_date"], "left_semi")
     chosen = chosen.select("doc_id")

@@ -43,15 +43,16 @@ def resolve_run_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_profiles(read_table(spark, tables_dir, "run_requests"))
 
 
-def _coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _coverage(spark: SparkSession, tables_dir: str, reports: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Each run and branch against the tables of delivered reports and workbooks."""
     targets = resolve_profiles(read_table(spark, tables_dir, "run_requests"))
-    seller_days = D.documents(read_table(spark, tables_dir, "report_pages")).select(
-        "filial", F.col("load_date").alias("run_date")
-    ).distinct().withColumn("has_seller_report", F.lit(True))
-    detail_days = D.documents(read_table(spark, tables_dir, "sheet_rows")).select(
-        "filial", F.col("load_date").alias("run_date")
-    ).distinct().withColumn("has_detail_report", F.lit(True))
-    cov = targets.join(seller_days, ["filial", "run_date"], "left").join(detail_days, ["filial", "run_date"], "left")
+
+    def days(docs: DataFrame, flag: str) -> DataFrame:
+        return docs.select("filial", F.col("load_date").alias("run_date")).distinct().withColumn(flag, F.lit(True))
+
+    cov = targets.join(days(reports, "has_seller_report"), ["filial", "run_date"], "left").join(
+        days(workbooks, "has_detail_report"), ["filial", "run_date"], "left"
+    )
     seller = F.coalesce("has_seller_report", F.lit(False))
     detail = F.coalesce("has_detail_report", F.lit(False))
     missing = F.when(F.col("scope") == SCOPE_DETAIL, ~detail).otherwise(~seller | ~detail)
@@ -63,23 +64,26 @@ def _coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every requested run and branch: whether the run's day has each report."""
-    return _coverage(spark, tables_dir).drop("scope", "pos")
+    reports, workbooks = (D.documents(read_table(spark, tables_dir, t)) for t in ("report_pages", "sheet_rows"))
+    return _coverage(spark, tables_dir, reports, workbooks).drop("scope", "pos")
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each requested run loads per branch: seller sales extracted and detail rows read."""
-    cov = _coverage(spark, tables_dir)
+    pages, sheets = (read_table(spark, tables_dir, t) for t in ("report_pages", "sheet_rows"))
+    # One row per delivery, which coverage and both counts read.
+    reports = written_once(D.documents(pages), "delivered-reports")
+    workbooks = written_once(D.documents(sheets, F.count_if(F.col("row_no") > 0).alias("rows")), "delivered-workbooks")
+    cov = _coverage(spark, tables_dir, reports, workbooks)
     wanted = cov.where(F.col("scope") != SCOPE_DETAIL).select(
         "filial", F.col("run_date").alias("load_date")
     ).distinct()
-    sales, _ = extract_sales(D.latest_documents(read_table(spark, tables_dir, "report_pages"), wanted))
+    sales, _ = extract_sales(D.latest_documents(pages, wanted, reports))
     seller_rows = sales.groupBy("filial", F.col("load_date").alias("run_date")).agg(
         F.count(F.lit(1)).alias("_seller_rows")
     )
-    sheets = read_table(spark, tables_dir, "sheet_rows")
-    latest_books = D.latest_arrival_per_day(sheets).select("doc_id", "filial", F.col("load_date").alias("run_date"))
-    book_rows = sheets.where(F.col("row_no") > 0).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_detail_rows"))
-    detail_rows = latest_books.join(book_rows, "doc_id", "left").drop("doc_id")
+    last = F.max_by("rows", F.struct("arrival_ts", "doc_id"))
+    detail_rows = workbooks.groupBy("filial", F.col("load_date").alias("run_date")).agg(last.alias("_detail_rows"))
     out = cov.join(seller_rows, ["filial", "run_date"], "left").join(detail_rows, ["filial", "run_date"], "left")
     return out.select(
         "run_id", "filial", "run_date",
