@@ -24,6 +24,7 @@ LOWER = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 INVERSE = pow(int(power(1)), -1, 2**64)
 FILTER_BITS = 1 << 23
 DEALS = 64
+BATCH_ROWS = 500  # texts or pairs of sets that a task holds at once
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -137,33 +138,30 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             slots = batch.column("slot").to_numpy()
             batch = batch.filter(pa.array((table[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1))
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found = list(shingle_sets(part.column("text"), words))
-                names = [set_name(s) for s in found]
-                yield pa.record_batch(
-                    [part.column("key"), *[pa.array([n[i] for n in names], pa.int64()) for i in range(2)], pa.array([s.tobytes() for s in found], pa.binary())],
-                    ["key", "set1", "set2", "shingles"],
-                )
+            found = list(shingle_sets(batch.column("text"), words))
+            names = [set_name(s) for s in found]
+            yield pa.record_batch(
+                [batch.column("key"), *[pa.array([n[i] for n in names], pa.int64()) for i in range(2)], pa.array([s.tobytes() for s in found], pa.binary())],
+                ["key", "set1", "set2", "shingles"],
+            )
 
     made = texts.select("key", "text", slot.alias("slot")).mapInArrow(sets, "key long, set1 long, set2 long, shingles binary")
-    made = work_table(made.join(nodes, "key", "left_semi").dropDuplicates(["key", "set1", "set2"]).select("key", "shingles"), "shingle-sets")
+    made = work_table(made.join(nodes, "key", "left_semi").dropDuplicates(["key", "set1", "set2"]).select("key", "shingles"), "shingle-sets", BATCH_ROWS)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                a, b = ([np.frombuffer(s.as_buffer(), np.uint64) for s in part.column(name)] for name in "ab")
-                differ = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(a, b, strict=True)]
-                sizes = [pa.array([len(x) for x in side], pa.int64()) for side in (a, b)]
-                yield pa.record_batch(
-                    [part.column("u"), part.column("v"), *sizes, pa.array(differ, pa.list_(pa.int64()))], ["u", "v", "n_u", "n_v", "differ"]
-                )
+            a, b = ([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(name)] for name in "ab")
+            differ = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(a, b, strict=True)]
+            sizes = [pa.array([len(x) for x in side], pa.int64()) for side in (a, b)]
+            yield pa.record_batch(
+                [batch.column("u"), batch.column("v"), *sizes, pa.array(differ, pa.list_(pa.int64()))], ["u", "v", "n_u", "n_v", "differ"]
+            )
 
     both = pairs.join(made.select(F.col("key").alias("u"), F.col("shingles").alias("a")), "u").join(
         made.select(F.col("key").alias("v"), F.col("shingles").alias("b")), "v"
     )
-    return both.select("u", "v", "a", "b").mapInArrow(differences, "u long, v long, n_u long, n_v long, differ array<long>")
+    compared = both.select("u", "v", "a", "b").mapInArrow(differences, "u long, v long, n_u long, n_v long, differ array<long>")
+    return work_table(compared, "compared", BATCH_ROWS)
 
 
 def similar(compared: DataFrame, percent: int) -> DataFrame:
@@ -236,6 +234,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             sign(words), "key long, n_shingles long, set1 long, set2 long, " + ", ".join(f"{b} long" for b in BITS) + ", bands array<long>"
         ),
         "signatures",
+        BATCH_ROWS,
     )
     sets = work_table(signed.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("key").alias("node")), "shingle-set-names")
     nodes = signed.join(sets, [signed["set1"] == sets["set1"], signed["set2"] == sets["set2"], signed["key"] == sets["node"]], "left_semi")
@@ -250,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = members.join(leaders, "band").where("key != leader").groupBy("key", "leader").agg(F.count("*").alias("bands"))
     best = shared.groupBy("key").agg(F.max_by("leader", F.struct("bands", -F.col("leader"))).alias("leader"))
     around = with_bits(best.select(F.col("key").alias("u"), F.col("leader").alias("v")), bits).where(estimate("a", "b") >= percent / 200)
-    compared = work_table(compare(work_table(around.select("u", "v"), "pairs"), texts, words), "compared")
+    compared = compare(work_table(around.select("u", "v"), "pairs"), texts, words)
     links = similar(compared, percent)
     groups = connected_components(links)
 

@@ -19,6 +19,9 @@ SPACES = b" \t\n\x0b\x0c\r"
 # Lets Spark delete a query's shuffle files as soon as the query ends.
 END_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# How many rows Spark hands to Python at once.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 # Stands for a missing document id where ids are ordered; nulls come first.
 NO_ID = -(2**63)
 
@@ -27,21 +30,26 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
+def work_table(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it back.
 
     Cuts the lineage: what follows survives lost executors without redoing the
     work, and several readers share one computation.  Nothing reads the shuffles
     behind the table again, so their files go as soon as it is written.
+    ``batch_rows`` limits the rows that Python code in the plan gets at once, for
+    rows that are large.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-    before = spark.conf.get(END_SHUFFLES)
-    spark.conf.set(END_SHUFFLES, "true")
+    settings = {END_SHUFFLES: "true"} | ({BATCH_ROWS: str(batch_rows)} if batch_rows else {})
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(END_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
