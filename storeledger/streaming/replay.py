@@ -78,10 +78,10 @@ def _stop_after_batch(spark, landing, history, paths) -> None:
     query = seller_refresh.start_seller_refresh(
         spark, landing, history, paths, files_per_trigger=FILES_PER_TRIGGER // 10, available_now=False
     )
-    # Between triggers the stream waits: its first one is then over, whether it found files or not.
-    deadline = time.time() + 600
-    while query.isActive and time.time() < deadline and not query.status["message"].startswith("Waiting"):
-        query.awaitTermination(1)
+    # The next micro-batch may begin at once; stopping it as well is one more interruption.  A stream that
+    # waits has ended its first trigger, whether it found files or not.
+    while query.isActive and not query.recentProgress and not query.status["message"].startswith("Waiting"):
+        time.sleep(0.2)
     query.stop()
 
 

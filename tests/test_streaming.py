@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -40,6 +41,19 @@ def test_a_stopped_stream_ends_the_same(spark, tables):
     assert rows(replay.restart_after_stop(spark, tables)) == rows(gold.delivered_gold(spark, tables))
 
 
+def test_a_busy_stream_stops_before_it_is_done(spark, scratch_dir, monkeypatch):
+    days = [dt.datetime(2024, 3, day) for day in (1, 2, 3, 4)]
+    pages = spark.createDataFrame([(f"r{t.day}", "Centro", t.date(), t, 1, "x") for t in days], SCHEMAS["report_pages"])
+    replay.land(pages, f"{scratch_dir}/landing")
+    paths = seller_refresh.RefreshPaths(*[f"{scratch_dir}/{name}" for name in ("gold", "totals", "checkpoint")])
+    monkeypatch.setattr(replay, "FILES_PER_TRIGGER", 10)  # one file per micro-batch
+    # Longer than the trigger's interval, so that the stream never waits between micro-batches.
+    monkeypatch.setattr(seller_refresh, "apply_deliveries", lambda *_: time.sleep(11))
+    replay._stop_after_batch(spark, f"{scratch_dir}/landing", spark.createDataFrame([], SCHEMAS["seller_history"]), paths)
+    # The micro-batch that runs when the stream is stopped may still end.
+    assert {name for name in os.listdir(f"{paths.checkpoint}/commits") if name.isdigit()} <= {"0", "1"}
+
+
 def test_customers_of_a_period_are_estimated_from_its_days(spark, tables, replayed):
     customers, sales = collections.defaultdict(set), collections.Counter()
     for r in gold.typed(gold.delivered_gold(spark, tables)).where("sale_date IS NOT NULL").collect():
