@@ -27,7 +27,7 @@ from storeledger.sources import lake
 from storeledger.sources.tables import SALE_FIELDS, SELLER_COLUMNS, read_table
 from storeledger.streaming import detail_refresh
 from storeledger.streaming import seller_refresh as S
-from storeledger.streaming.versioned import replace_newer_days
+from storeledger.streaming.versioned import read_days, replace_newer_days
 
 SILVER_PARTITIONS = ["filial", "load_date"]
 LOG_SCHEMA = "run string, logged_at timestamp, counts string, step string"
@@ -152,7 +152,7 @@ def publish_seller_gold(spark: SparkSession, history: DataFrame, batches: DataFr
         raise ValueError("seller batches lack the business-date column data_venda")
     S.seed(spark, history, S.RefreshPaths(gold=lake_paths.gold, totals=lake_paths.days, checkpoint=""))
     with lake.ScratchTables(spark, "seller-gold") as scratch:
-        before = scratch.materialize(lake.read_or_empty(spark, lake_paths.days, S.TOTALS_SCHEMA))
+        before = scratch.materialize(read_days(spark, lake_paths.days, S.TOTALS_SCHEMA))
         counts = _publish(spark, before, batches, lake_paths)
         return _log(spark, counts, lake_paths.log, "gold")
 
@@ -164,7 +164,7 @@ def _publish(spark: SparkSession, before: DataFrame, batches: DataFrame, lake_pa
     )
     replace_newer_days(spark, fresh, lake_paths.gold, lake_paths.days, S.GOLD_STORE_SCHEMA, S.daily_totals,
                        S.TOTALS_SCHEMA)
-    after = lake.read_or_empty(spark, lake_paths.days, S.TOTALS_SCHEMA)
+    after = read_days(spark, lake_paths.days, S.TOTALS_SCHEMA)
     return merge_report(before, after, fresh.select("filial").distinct(), "sales")
 
 
@@ -280,8 +280,8 @@ def publish_detail_gold(spark: SparkSession, sheets: DataFrame, lake_paths: Deta
     """
     paths = detail_refresh.DetailPaths(gold=lake_paths.gold, days=lake_paths.days, checkpoint="")
     with lake.ScratchTables(spark, "detail-gold") as scratch:
-        before = scratch.materialize(lake.read_or_empty(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA))
+        before = scratch.materialize(read_days(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA))
         detail_refresh.apply_workbooks(spark, sheets, paths)
-        after = lake.read_or_empty(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA)
+        after = read_days(spark, lake_paths.days, detail_refresh.DAYS_SCHEMA)
         counts = merge_report(before, after, D.documents(sheets).select("filial").distinct(), "rows")
         return _log(spark, counts, lake_paths.gold + "_log", "detail_gold")

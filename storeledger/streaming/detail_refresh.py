@@ -31,26 +31,19 @@ from storeledger.operators import merge as M
 from storeledger.operators import workbooks as W
 from storeledger.sources.tables import CELL, SCHEMAS
 from storeledger.streaming.landing import whole_deliveries
-from storeledger.streaming.versioned import folder_day, index_schema, replace_newer_days
-
-DETAIL_STORE_SCHEMA = StructType(
-    [
-        StructField("doc_id", StringType()),
-        StructField("row_no", IntegerType()),
-        StructField("load_date", DateType()),
-        StructField("cells", MapType(StringType(), CELL)),
-        StructField("src_ts", TimestampNTZType()),
-        StructField("src_id", StringType()),
-        StructField("filial", StringType()),
-        StructField("sale_day", StringType()),
-    ]
-)
+from storeledger.streaming.versioned import DAY_FIELDS, index_schema, read_days, replace_newer_days, store_schema
+
+ROW_FIELDS = [
+    StructField("doc_id", StringType()),
+    StructField("row_no", IntegerType()),
+    StructField("load_date", DateType()),
+    StructField("cells", MapType(StringType(), CELL)),
+]
+DETAIL_STORE_SCHEMA = store_schema(ROW_FIELDS)
 
 
 # Columns of the rows that detail_rows_by_name gives.
-SILVER_SCHEMA = StructType(
-    [StructField("arrival_ts", TimestampNTZType())] + [f for f in DETAIL_STORE_SCHEMA.fields if not f.name.startswith("src_")]
-)
+SILVER_SCHEMA = StructType([StructField("arrival_ts", TimestampNTZType())] + ROW_FIELDS + DAY_FIELDS)
 DAYS_SCHEMA = index_schema(StructType([StructField("rows", LongType())]))
 
 
@@ -112,7 +105,6 @@ def start_detail_refresh(spark: SparkSession, landing_dir: str, paths: DetailPat
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """Gold detail rows: branch, business day, source delivery, row and its cells by name."""
-    stored = spark.read.schema(DETAIL_STORE_SCHEMA).parquet(gold_dir)
-    return stored.withColumn("sale_day", folder_day(F.col("sale_day"))).select(
+    return read_days(spark, gold_dir, DETAIL_STORE_SCHEMA).select(
         "filial", "sale_day", "doc_id", "row_no", "load_date", "cells"
     )

@@ -7,19 +7,18 @@ carry.  There is no watermark: a late delivery still replaces its days.
 
 Ordering and exactly-once
 -------------------------
-Gold partitions are ``(filial, sale_day)``; every Gold row records the
-delivery it came from (``src_ts, src_id`` = arrival time and document id;
-null for rows of the initial history).  A micro-batch replaces a day only if
-its own winning delivery for that day is not older than the one stored, so:
+Every Gold row records the delivery it came from (``src_ts, src_id`` = arrival
+time and document id; null for rows of the initial history).  A micro-batch adds
+the days of its deliveries to the partitions of their months, and a day counts as
+its newest delivery reported it, so:
 
 * the result does not depend on how deliveries are cut into micro-batches or
   on the order the files are picked up: each day ends with its latest delivery;
 * a retried micro-batch (after a crash or a restart from the checkpoint)
-  rewrites the same partitions with the same rows, and a partition lost
-  between delete and rename during a crash is written again.
+  writes the same days again, and its rows count instead of the earlier ones.
 
-Daily totals per (filial, sale_day) are recomputed from the new rows of the
-touched days and replace their partitions in the totals table the same way.
+Daily totals per (filial, sale_day) are computed from the new rows of the
+touched days and replace earlier totals the same way.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DecimalType, LongType, StringType, StructField, StructType
 
 from storeledger.functions.values import br_date, parse_money
 from storeledger.operators import deliveries as D
@@ -39,17 +38,9 @@ from storeledger.plans.reports import extract_sales
 from storeledger.sources.lake import ScratchTables
 from storeledger.sources.tables import SCHEMAS, SELLER_COLUMNS
 from storeledger.streaming.landing import whole_deliveries
-from storeledger.streaming.versioned import folder_day, index_schema, replace_newer_days, seed_days
-
-GOLD_STORE_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in SELLER_COLUMNS if c != "filial"]
-    + [
-        StructField("src_ts", TimestampNTZType()),
-        StructField("src_id", StringType()),
-        StructField("filial", StringType()),
-        StructField("sale_day", StringType()),
-    ]
-)
+from storeledger.streaming.versioned import index_schema, read_days, replace_newer_days, seed_days, store_schema
+
+GOLD_STORE_SCHEMA = store_schema([StructField(c, StringType()) for c in SELLER_COLUMNS if c != "filial"])
 
 
 @dataclass(frozen=True)
@@ -160,13 +151,12 @@ def start_seller_refresh(spark: SparkSession, landing_dir: str, history: DataFra
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """Gold seller rows in the nine-column layout plus ``sale_day``."""
-    stored = spark.read.schema(GOLD_STORE_SCHEMA).parquet(gold_dir)
-    return stored.withColumn("sale_day", folder_day(F.col("sale_day"))).select(*M.GOLD_COLUMNS)
+    return read_days(spark, gold_dir, GOLD_STORE_SCHEMA).select(*M.GOLD_COLUMNS)
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Daily totals per (filial, sale_day) kept by the refresh."""
-    return spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).select(
+    return read_days(spark, totals_dir, TOTALS_SCHEMA).select(
         "filial", "sale_day", "sales", "amount", "seller_commission", "supervisor_commission", "customers"
     )
 
@@ -177,7 +167,7 @@ def read_customer_reach(spark: SparkSession, totals_dir: str) -> DataFrame:
     Reads the small per-day summaries only.  A replaced day has a new summary, so
     its earlier customers count no more unless they bought on another day.
     """
-    days = spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).where("dated_sales > 0")
+    days = read_days(spark, totals_dir, TOTALS_SCHEMA).where("dated_sales > 0")
     periods = F.explode(F.array(F.substring("sale_day", 1, 7), F.substring("sale_day", 1, 4))).alias("period")
     return days.select("filial", periods, "dated_sales", "customer_sketch").groupBy("filial", "period").agg(
         F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).cast("double").alias("customers"),

@@ -1,20 +1,19 @@
-"""Replace whole days in a partitioned store, newest delivery wins.
+"""A store of whole business days, newest delivery wins.
 
 Two tables are kept side by side:
 
-* the **store**, partitioned by ``(filial, sale_day)``, holds the rows of each
-  day, tagged with the version of the delivery they came from (``src_ts``
-  arrival time, ``src_id`` document id; null for an initial history);
-* the **day index**, partitioned by ``filial`` only, holds one small row per
-  ``(filial, sale_day)``: the stored version plus per-day figures.
+* the **store** holds the rows of each (filial, sale_day), tagged with the
+  version of the delivery they came from (``src_ts`` arrival time, ``src_id``
+  document id; null for an initial history);
+* the **day index** holds one small row per stored day and version, with per-day
+  figures.
 
-A set of fresh rows replaces a day only when its version is not older than
-the indexed one.  The decision reads the day index, never the store, so a
-micro-batch costs what it touches, not the size of the history.  The store
-is written first and the index second; if a run stops in between, the next
-run sees the old version, takes the same decision and rewrites the same
-partitions, so applying rows again -- or in any order -- gives the same
-result.
+Both only grow: each write adds its days in partitions of its own, by month of
+the business day, and nothing stored is read or rewritten.  Readers take, per
+(filial, sale_day), the rows of the newest delivery, and of several writes of
+one delivery the last (:func:`newest_days`).  So a micro-batch costs what it
+brings, the number of files follows the calendar and not the number of
+branches, and applying rows again -- or in any order -- gives the same result.
 
 The initial history is the oldest version of every day.  A mark beside the
 store, written last, tells that all of it arrived; until then each start
@@ -23,6 +22,7 @@ applies it again, which leaves days of newer deliveries alone.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,87 +31,80 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from storeledger.sources import lake
 
-PARTITIONS = ["filial", "sale_day"]
-VERSION_FIELDS = [StructField("src_ts", TimestampNTZType()), StructField("src_id", StringType())]
+STORE_PARTITIONS = ["sale_month", "written"]
+INDEX_PARTITIONS = ["written"]
+VERSION_FIELDS = [
+    StructField("src_ts", TimestampNTZType()),
+    StructField("src_id", StringType()),
+    # When the rows were written: nanoseconds, one value per write.
+    StructField("written", LongType()),
+]
+VERSION = [f.name for f in VERSION_FIELDS]
+DAY_FIELDS = [StructField("filial", StringType()), StructField("sale_day", StringType())]
 
 
-def index_schema(figures: StructType) -> StructType:
-    """Schema of a day index with the given per-day figures."""
-    return StructType(
-        [StructField("sale_day", StringType())] + list(figures.fields) + VERSION_FIELDS
-        + [StructField("filial", StringType())]
-    )
+def store_schema(fields: list[StructField]) -> StructType:
+    """Schema of a store whose rows have the given fields."""
+    return StructType(fields + DAY_FIELDS + VERSION_FIELDS + [StructField("sale_month", StringType())])
 
 
-def day_folder(day: Column) -> Column:
-    """The partition value of a business day.
-
-    Partition folders cannot tell an empty text from null, so an empty text
-    becomes ``~``, and texts that begin with ``~`` get one more.
-    """
-    return F.when((day == "") | day.startswith("~"), F.concat(F.lit("~"), day)).otherwise(day)
+def index_schema(figures: StructType) -> StructType:
+    """Schema of a day index with the given per-day figures."""
+    return StructType(DAY_FIELDS + list(figures.fields) + VERSION_FIELDS)
 
 
-def folder_day(folder: Column) -> Column:
-    """The business day of a partition value made by :func:`day_folder`."""
-    return F.when(folder.startswith("~"), folder.substr(F.lit(2), F.length(folder))).otherwise(folder)
+def month_of(day: Column) -> Column:
+    """The month ``yyyy-MM`` of a business day, ``undated`` if it is no ISO date."""
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(day, 1, 7)).otherwise("undated")
 
 
 def _same_day(a: str, b: str):
     return (F.col(f"{a}.filial") == F.col(f"{b}.filial")) & F.col(f"{a}.sale_day").eqNullSafe(F.col(f"{b}.sale_day"))
 
 
+def newest_days(stored: DataFrame) -> DataFrame:
+    """Of all versions of each (filial, sale_day) in a store or an index, the rows of the newest one."""
+    versions = stored.select("filial", "sale_day", *VERSION).distinct()
+    newest = versions.groupBy("filial", "sale_day").agg(F.max(F.struct(*VERSION)).alias("_newest"))
+    same_version = _same_day("s", "n") & (F.col("s.written") == F.col("n._newest.written"))
+    return stored.alias("s").join(newest.alias("n"), same_version, "left_semi")
+
+
 def day_index_rows(rows: DataFrame, figures: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
     """Index rows of whole days: their figures and version."""
-    per_day = figures(rows)
-    versions = rows.groupBy("filial", "sale_day").agg(F.max(F.struct("src_ts", "src_id")).alias("_v"))
-    joined = per_day.alias("p").join(versions.alias("v"), _same_day("p", "v"))
-    out = joined.select("p.*", F.col("v._v.src_ts").alias("src_ts"), F.col("v._v.src_id").alias("src_id"))
-    return out.select(*[f.name for f in schema.fields])
+    versions = rows.select("filial", "sale_day", *VERSION).distinct()
+    joined = figures(rows).alias("p").join(versions.alias("v"), _same_day("p", "v"))
+    return joined.select("p.*", *[f"v.{name}" for name in VERSION]).select(*schema.names)
 
 
-def seed_days(spark: SparkSession, rows: DataFrame, store: str, index: str, store_schema: StructType,
+def seed_days(spark: SparkSession, rows: DataFrame, store: str, index: str, schema: StructType,
               figures: Callable[[DataFrame], DataFrame], idx_schema: StructType) -> None:
     """Write initial rows (with null versions) and their day index, unless that was completed before."""
     mark = f"{store.rstrip('/')}_seeded"
     if not lake.read_or_empty(spark, mark, StructType([StructField("id", LongType())])).isEmpty():
         return
-    replace_newer_days(spark, rows, store, index, store_schema, figures, idx_schema)
+    replace_newer_days(spark, rows, store, index, schema, figures, idx_schema)
     spark.range(1).write.mode("overwrite").parquet(mark)
 
 
-def replace_newer_days(spark: SparkSession, fresh: DataFrame, store: str, index: str, store_schema: StructType,
+def replace_newer_days(spark: SparkSession, fresh: DataFrame, store: str, index: str, schema: StructType,
                        figures: Callable[[DataFrame], DataFrame], idx_schema: StructType) -> None:
-    """Write the days of ``fresh`` that are not older than the indexed ones.
+    """Store the days of ``fresh``; those that are not older than the stored ones replace them.
 
     ``fresh`` holds, per (filial, sale_day), the rows of one delivery with
     its ``src_ts, src_id``.  A store or an index that lost its files fails
     before anything is written.
     """
-    lake.read_or_empty(spark, store, store_schema)
-    with lake.ScratchTables(spark, "replace-days") as scratch:
-        fresh = scratch.materialize(fresh.select(*[f.name for f in store_schema.fields]))
-        old = lake.read_or_empty(spark, index, idx_schema)
-        new = fresh.groupBy("filial", "sale_day").agg(F.max(F.struct("src_ts", "src_id")).alias("_new"))
-        newer = F.col("n._new") >= F.struct(F.col("o.src_ts").alias("src_ts"), F.col("o.src_id").alias("src_id"))
-        winners = (
-            new.alias("n")
-            .join(old.alias("o"), _same_day("n", "o"), "left")
-            .where(F.col("o.filial").isNull() | F.col("o.src_ts").isNull() | newer)
-            .select("n.filial", "n.sale_day")
-        )
-        replacing = fresh.alias("f").join(winners.alias("w"), _same_day("f", "w"), "left_semi")
-        lake.write_partitions(replacing.withColumn("sale_day", day_folder(F.col("sale_day"))), store, PARTITIONS)
-
-        # Day index of the touched branches: untouched days kept, replaced days renewed.
-        new_index = day_index_rows(replacing, figures, idx_schema)
-        touched = new_index.select("filial").distinct()
-        kept = (
-            old.join(touched, "filial", "left_semi")
-            .alias("o")
-            .join(new_index.alias("n"), _same_day("o", "n"), "left_anti")
-            .select("o.*")
-        )
-        # The new index is computed from the old one: write it aside before replacing partitions.
-        merged = scratch.materialize(kept.unionByName(new_index))
-        lake.write_partitions(merged, index, ["filial"])
+    for path, stored in ((store, schema), (index, idx_schema)):
+        lake.read_or_empty(spark, path, stored)
+    written = time.time_ns()
+    stamped = fresh.withColumns({"written": F.lit(written), "sale_month": month_of(F.col("sale_day"))})
+    lake.write_partitions(stamped.select(*schema.names), store, STORE_PARTITIONS)
+    # The figures come from the rows just written, so the deliveries are read once.
+    added = lake.read_or_empty(spark, store, schema).where(F.col("written") == written)
+    lake.write_partitions(day_index_rows(added, figures, idx_schema), index, INDEX_PARTITIONS)
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current days of a store or an index; none if it was never written."""
+    return newest_days(lake.read_or_empty(spark, path, schema))
