@@ -3,12 +3,12 @@
 These are the scheduled steps of a refresh, writing to shared storage:
 
 * :func:`load_seller_silver` -- the latest seller report of each branch and
-  load day becomes Silver rows in partition ``(filial, load_date)``; a rerun
+  load day becomes Silver rows in the partition of its load day; a rerun
   replaces the day, a day whose report has no sales is cleared, and the
   classified lines are kept as a side table for audits;
 * :func:`publish_seller_gold` -- Silver batches replace whole business days
-  of the Gold seller table, partitioned by ``(filial, sale_day)``, touching
-  only those partitions, and report what each branch lost and gained.
+  of the Gold seller table, writing to the months of those days only, and
+  report what each branch lost and gained.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from storeledger.streaming import detail_refresh
 from storeledger.streaming import seller_refresh as S
 from storeledger.streaming.versioned import read_days, replace_newer_days
 
-SILVER_PARTITIONS = ["filial", "load_date"]
+BRANCH_DAY = ["filial", "load_date"]
+# By load day only: the number of files follows the calendar, not the number of branches.
+SILVER_PARTITIONS = ["load_date"]
 LOG_SCHEMA = "run string, logged_at timestamp, counts string, step string"
 
 
@@ -45,13 +47,20 @@ class SellerLake:
 
 
 def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
-    """Replace the given (filial, load_date) partitions of a Silver table by ``rows``.
+    """Replace the given (filial, load_date) days of a Silver table by ``rows``.
 
-    A day without rows is overwritten with one blank row, which the readers
-    skip: so days are cleared in the same write as the others are loaded.
+    The partitions of these load days are rewritten, with the rows that other
+    branches have there.  Each gets a blank row, which the readers skip: so days
+    are cleared in the same write as the others are loaded.  If that write
+    fails, the other branches' rows stay in the work folder to restore them from.
     """
-    blank = days.select(*SILVER_PARTITIONS).distinct().join(rows.select(*SILVER_PARTITIONS), SILVER_PARTITIONS, "left_anti")
-    lake.write_partitions(rows.unionByName(blank, allowMissingColumns=True), path, SILVER_PARTITIONS)
+    spark = rows.sparkSession
+    with lake.ScratchTables(spark, "other-branches", keep_failed=True) as scratch:
+        stored = lake.on_load_days(lake.read_or_empty(spark, path, rows.schema), days).where("doc_id IS NOT NULL")
+        others = scratch.materialize(stored.join(days, BRANCH_DAY, "left_anti"))
+        blank = days.select("load_date").distinct()
+        replaced = rows.unionByName(others).unionByName(blank, allowMissingColumns=True)
+        lake.write_partitions(replaced, path, SILVER_PARTITIONS)
 
 
 def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: SellerLake,
@@ -66,9 +75,9 @@ def load_seller_silver(spark: SparkSession, pages: DataFrame, lake_paths: Seller
     """
     with lake.ScratchTables(spark, "seller-silver") as scratch:
         latest = scratch.materialize(D.latest_arrival_per_day(pages).select("filial", "load_date", "doc_id"))
-        days = latest.select(*SILVER_PARTITIONS)
+        days = latest.select(*BRANCH_DAY)
         if clear is not None:
-            days = scratch.materialize(days.union(clear.select(*SILVER_PARTITIONS)))
+            days = scratch.materialize(days.union(clear.select(*BRANCH_DAY)).distinct())
         chosen = pages.join(latest.select("doc_id"), "doc_id", "left_semi")
         # Classified once, then both outputs are read from the written table.
         classified = scratch.materialize(R.classify_lines(R.explode_lines(chosen), layout).join(latest, "doc_id"))
@@ -144,8 +153,8 @@ def publish_seller_gold(spark: SparkSession, history: DataFrame, batches: DataFr
 
     ``batches`` carry ``batch_id`` and ``loaded_at`` (their apply order) and
     the seller columns.  Gold is created from ``history`` on the first run
-    (only a missing Gold counts as first run).  Only the (filial, sale_day)
-    partitions the batches hold are rewritten; an empty batch writes nothing.
+    (only a missing Gold counts as first run).  Only days the batches hold are
+    written; an empty batch writes nothing.
     Returns, per branch: rows removed, days replaced, final Gold size.
     """
     if "data_venda" not in batches.columns:

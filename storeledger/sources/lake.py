@@ -1,9 +1,9 @@
 """Partitioned Silver and Gold tables on shared storage.
 
-Tables are plain Parquet folders partitioned by branch and day.  Writes use
+Tables are plain Parquet folders partitioned by day or month.  Writes use
 dynamic partition overwrite, so a job replaces exactly the partitions its
-output touches and leaves every other branch and day alone; a rerun with the
-same input rewrites the same partitions with the same rows.
+output touches and leaves all others alone; a rerun with the same input
+rewrites the same partitions with the same rows.
 
 There is no multi-partition transaction: one writer per table is assumed, and
 an interrupted write is repaired by rerunning the job.
@@ -50,6 +50,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def on_load_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``table`` on the load days of ``days``, read from the partitions of these days only.
+
+    The list of days is bounded by the calendar.
+    """
+    found = [row["load_date"] for row in days.select("load_date").distinct().collect()]
+    of_days = F.col("load_date").isin([day for day in found if day is not None])
+    if None in found:
+        of_days = of_days | F.col("load_date").isNull()
+    return table.where(of_days)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions present in ``df`` and keep all others.
 
@@ -93,11 +105,12 @@ class ScratchTables:
     root and returns a DataFrame reading it: the lineage is cut (a job may
     then overwrite partitions of a table the rows were computed from) and the
     rows survive the loss of executors.  Only folders created here are
-    removed on exit.
+    removed on exit; with ``keep_failed`` they stay if the block fails.
     """
 
-    def __init__(self, spark: SparkSession, name: str = "scratch"):
+    def __init__(self, spark: SparkSession, name: str = "scratch", keep_failed: bool = False):
         self.spark = spark
+        self.keep_failed = keep_failed
         self.root = work_path(spark, name)
         self.count = 0
 
@@ -111,6 +124,8 @@ class ScratchTables:
         return self
 
     def __exit__(self, *exc) -> None:
+        if self.keep_failed and exc[0] is not None:
+            return
         fs, path = _file_system(self.spark, self.root)
         if fs.exists(path):
             fs.delete(path, True)

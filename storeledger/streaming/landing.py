@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from storeledger.sources.lake import on_load_days
 
 
 def whole_deliveries(batch: DataFrame, landing_dir: str) -> DataFrame:
@@ -12,12 +13,7 @@ def whole_deliveries(batch: DataFrame, landing_dir: str) -> DataFrame:
     A delivery can be spread over several files, and so over several
     micro-batches; the last of them sees it complete.  Only the load days of
     these deliveries are read: from their own folders if the landing is
-    partitioned by ``load_date``, else from files whose statistics match.  The
-    list of days is bounded by the calendar.
+    partitioned by ``load_date``, else from files whose statistics match.
     """
-    days = [row["load_date"] for row in batch.select("load_date").distinct().collect()]
     landed = batch.sparkSession.read.schema(batch.schema).parquet(landing_dir)
-    of_days = F.col("load_date").isin([day for day in days if day is not None])
-    if None in days:
-        of_days = of_days | F.col("load_date").isNull()
-    return landed.where(of_days).join(batch.select("doc_id").distinct(), "doc_id", "left_semi")
+    return on_load_days(landed, batch).join(batch.select("doc_id").distinct(), "doc_id", "left_semi")

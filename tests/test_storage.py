@@ -40,17 +40,19 @@ def test_silver_reload_replaces_and_clears(spark, scratch_dir):
     t1, t2 = dt.datetime(2024, 3, 5, 10), dt.datetime(2024, 3, 5, 14)
     sale = "ANA  Pix  05/03/2024  1  R$ 1,00  R$ 0,10  R$ 0,01"
     first = spark.createDataFrame([("d1", "Centro", day, t1, 1, "VENDEDORA\n" + sale),
-                                   ("e1", "Norte", day, t1, 1, "VENDEDORA\n" + sale)], PAGE_SCHEMA)
+                                   ("e1", "Norte", day, t1, 1, "VENDEDORA\n" + sale),
+                                   ("e0", "Norte", dt.date(2024, 3, 4), t1, 1, "VENDEDORA\n" + sale)], PAGE_SCHEMA)
     counts = jobs.load_seller_silver(spark, first, paths, AURORA_LAYOUT)
-    assert sorted((r["filial"], r["rows"]) for r in counts.collect()) == [("centro", 1), ("norte", 1)]
-    # A later delivery of Centro without sales clears its day; Norte is untouched.
-    norte_files = {k: v for k, v in files_under(paths.silver).items() if "filial=norte" in k}
+    assert sorted((r["filial"], r["rows"]) for r in counts.collect()) == [("centro", 1), ("norte", 1), ("norte", 1)]
+    # A later delivery of Centro without sales clears its day; Norte keeps its rows, and the other day its files.
+    other_day = {k: v for k, v in files_under(paths.silver).items() if "load_date=2024-03-04" in k}
+    norte = sorted(map(tuple, jobs.read_seller_silver(spark, paths.silver).where("filial = 'norte'").collect()))
     second = first.unionByName(spark.createDataFrame([("d2", "Centro", day, t2, 1, "VENDEDORA\nnada")], PAGE_SCHEMA))
     counts = jobs.load_seller_silver(spark, second.where("profile = 'Centro'"), paths, AURORA_LAYOUT)
     assert [(r["filial"], r["doc_id"], r["rows"]) for r in counts.collect()] == [("centro", "d2", 0)]
     silver = jobs.read_seller_silver(spark, paths.silver)
-    assert sorted(r["filial"] for r in silver.collect()) == ["norte"]
-    assert {k: v for k, v in files_under(paths.silver).items() if "filial=norte" in k} == norte_files
+    assert sorted(map(tuple, silver.collect())) == norte and len(norte) == 2
+    assert {k: v for k, v in files_under(paths.silver).items() if "load_date=2024-03-04" in k} == other_day != {}
     assert len(silver.schema) == 13
 
 
