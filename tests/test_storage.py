@@ -56,6 +56,21 @@ def test_silver_reload_replaces_and_clears(spark, scratch_dir):
     assert len(silver.schema) == 13
 
 
+def test_more_branches_take_no_more_folders(spark, scratch_dir):
+    day, at = dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 10)
+    text = "VENDEDORA\nANA  Pix  05/03/2024  1  R$ 1,00  R$ 0,10  R$ 0,01"
+    folders = []
+    for branches in (1, 12):
+        paths = lake_at(f"{scratch_dir}/{branches}")
+        pages = spark.createDataFrame([(f"d{i}", f"Loja {i}", day, at, 1, text) for i in range(branches)], PAGE_SCHEMA)
+        jobs.load_seller_silver(spark, pages, paths)
+        jobs.S.apply_deliveries(spark, pages, jobs.S.RefreshPaths(gold=paths.gold, totals=paths.days, checkpoint=""))
+        assert jobs.read_seller_silver(spark, paths.silver).count() == branches
+        assert jobs.read_seller_gold(spark, paths.gold).count() == branches
+        folders.append([len({os.path.dirname(f) for f in files_under(p)}) for p in (paths.silver, paths.gold, paths.days)])
+    assert folders == [[1, 1, 1], [1, 1, 1]]
+
+
 def test_gold_publish_touches_only_reloaded_days(spark, scratch_dir):
     paths = lake_at(scratch_dir)
     hist = spark.createDataFrame(
