@@ -113,6 +113,24 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["doc_id", "page_no"])
 
 
+# Stored bytes of pages that one task sorts the lines of: text is compressed to about a quarter in Parquet,
+# and split and flagged lines take several times the text.
+PAGE_BYTES_PER_TASK = 8 << 20
+
+
+def dealt_by_document(pages: DataFrame) -> DataFrame:
+    """Pages gathered by document, over more tasks the more there are.
+
+    A task holds all its lines in memory to order them, so a fixed number of
+    tasks would need ever more of it.  The size is the planner's estimate; few
+    pages, and those of unknown size, keep the session's number of partitions.
+    """
+    size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = size // PAGE_BYTES_PER_TASK
+    usual = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "doc_id") if usual < tasks < 1 << 20 else pages.repartition("doc_id")
+
+
 def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split pages into trimmed, non-blank lines.
 
@@ -123,7 +141,7 @@ def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # Dealt by document first: removing repeats and the windows of
     # classify_lines then need no shuffle of their own.
     keyed = pages.where(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull())
-    exploded = distinct_pages(keyed.repartition("doc_id")).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
+    exploded = distinct_pages(dealt_by_document(keyed)).where(F.col("text").isNotNull() & (F.col("text") != "")).select(
         "doc_id",
         "page_no",
         *keep,
