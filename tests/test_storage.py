@@ -71,6 +71,19 @@ def test_more_branches_take_no_more_folders(spark, scratch_dir):
     assert folders == [[1, 1, 1], [1, 1, 1]]
 
 
+def test_workbooks_of_more_branches_take_no_more_folders(spark, scratch_dir):
+    from storeledger.sources.tables import SCHEMAS
+    from storeledger.streaming import detail_refresh as detail
+
+    at = dt.datetime(2024, 3, 5, 10)
+    paths = detail.DetailPaths(gold=f"{scratch_dir}/gold", days=f"{scratch_dir}/days", checkpoint="")
+    rows = [(f"w{i}", f"Loja {i}", at.date(), at, n, [(text, None, None)])
+            for i in range(12) for n, text in enumerate(["Data", "05/03/2024"])]
+    detail.apply_workbooks(spark, spark.createDataFrame(rows, SCHEMAS["sheet_rows"]), paths)
+    assert detail.read_gold(spark, paths.gold).count() == 12
+    assert [len({os.path.dirname(f) for f in files_under(p)}) for p in (paths.gold, paths.days)] == [1, 1]
+
+
 def test_gold_publish_touches_only_reloaded_days(spark, scratch_dir):
     paths = lake_at(scratch_dir)
     hist = spark.createDataFrame(
