@@ -9,6 +9,7 @@ import pytest
 
 from storeledger.operators import reports as R
 from storeledger.plans import reports as RP
+from storeledger.sources.tables import read_table
 
 ACME = R.ReportLayout(letterhead_words=("ACME",))
 M = "R$ 10,00  R$ 0,50  R$ 0,10"
@@ -140,3 +141,12 @@ def test_rendered_sales_are_read_back(spark):
         middle = len(lines) // 2
         rows += [(f"d{d}", "X", 1, "\n".join(lines[:middle])), (f"d{d}", "X", 2, "\n".join(lines[middle:]))]
     assert sorted(kept_rows(spark, rows)) == sorted(sales)
+
+
+def test_more_pages_are_dealt_over_more_tasks(spark, data_root, monkeypatch):
+    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "report_pages")
+    assert R.explode_lines(pages).rdd.getNumPartitions() <= 8
+    expected = sorted(map(tuple, R.classify_report_lines(pages).collect()))
+    monkeypatch.setattr(R, "PAGE_BYTES_PER_TASK", 2_000)
+    assert R.explode_lines(pages).rdd.getNumPartitions() > 16
+    assert sorted(map(tuple, R.classify_report_lines(pages).collect())) == expected
