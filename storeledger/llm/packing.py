@@ -92,10 +92,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
             rows = []
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
-                texts = [(text.as_py() or "").encode().split() for text in part.column("text")]
+                texts = [(text or b"").split() for text in part.column("text").cast(pa.large_binary()).to_pylist()]
                 table.learn(chain.from_iterable(texts))
                 for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = b"".join([table[w] for w in words]) + end
+                    ids = b"".join(map(table.__getitem__, words)) + end
                     for start in range(0, len(ids), 4 * size):
                         piece = ids[start : start + 4 * size]
                         rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
