@@ -33,6 +33,9 @@ PART_TOKENS = 60_000
 
 BLOCK_TOKENS = 4_000_000
 
+# Rows that a Python worker gets at once: texts can be long.
+TEXTS_AT_ONCE = 500
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A to Z in lower case."""
@@ -238,7 +241,7 @@ def score_texts(docs: DataFrame, learn: Column, trust: float = 400.0) -> DataFra
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     counted = texts.select("text", "learn").mapInArrow(count_words, "word binary, n long, learned long")
-    words = work_table(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")), "word-counts")
+    words = work_table(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")), "word-counts", TEXTS_AT_ONCE)
     totals = words.agg(F.sum("n"), F.sum("learned"), F.count(F.when(F.col("learned") > 0, 1))).first()
     n_ends = texts.where("learn").count()
     train_tokens = (totals[1] or 0) + n_ends
@@ -246,7 +249,7 @@ def score_texts(docs: DataFrame, learn: Column, trust: float = 400.0) -> DataFra
 
     blocks = 1 + (totals[0] or 0) // BLOCK_TOKENS
     dealt = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text", "learn").repartition("block")
-    used = work_table(dealt.mapInArrow(count_windows, "block long, code long, learned long"), "windows")
+    used = work_table(dealt.mapInArrow(count_windows, "block long, code long, learned long"), "windows", TEXTS_AT_ONCE)
     counted = work_table(used.groupBy("code").agg(F.sum("learned").alias("learned")), "window-counts")
     last_three = F.col("code").bitwiseAND(F.lit(0xFFFFFF)).alias("code")
     contexts = counted.where("learned > 0").groupBy(last_three).agg(F.sum("learned").alias("n")).toPandas()
