@@ -62,17 +62,25 @@ def daily_totals(rows: DataFrame) -> DataFrame:
     ``customer_sketch`` summarises the day's customers, and ``dated_sales`` its
     sales, as far as their business date is valid: sketches of several days
     join into the distinct customers of a month or a year.
+
+    A branch's day is gathered first and summed per customer, so one sketch is
+    made for each day and each customer enters it once.
     """
     is_dated = br_date(F.col("data_venda")).isNotNull()
-    return rows.groupBy("filial", "sale_day").agg(
+    money = {"amount": "valor_total", "seller_commission": "comissao_vendedor", "supervisor_commission": "comissao_supervisor"}
+    per_customer = rows.repartition("filial", "sale_day").groupBy("filial", "sale_day", "cliente").agg(
         F.count(F.lit(1)).alias("sales"),
-        F.sum(parse_money(F.col("valor_total"))).alias("amount"),
-        F.sum(parse_money(F.col("comissao_vendedor"))).alias("seller_commission"),
-        F.sum(parse_money(F.col("comissao_supervisor"))).alias("supervisor_commission"),
-        F.count_distinct("cliente").alias("customers"),
+        *[F.sum(parse_money(F.col(text))).alias(name) for name, text in money.items()],
         F.count_if(is_dated).alias("dated_sales"),
-        # A prefix, as the sketch passes over empty text.
-        F.hll_sketch_agg(F.when(is_dated, F.concat(F.lit("="), F.col("cliente"))), SKETCH_SIZE).alias("customer_sketch"),
+    )
+    # A prefix, as the sketch passes over empty text.
+    dated_customer = F.when(F.col("dated_sales") > 0, F.concat(F.lit("="), F.col("cliente")))
+    return per_customer.groupBy("filial", "sale_day").agg(
+        F.sum("sales").alias("sales"),
+        *[F.sum(name).cast(FIGURES[name].dataType).alias(name) for name in money],
+        F.count("cliente").alias("customers"),
+        F.sum("dated_sales").alias("dated_sales"),
+        F.hll_sketch_agg(dated_customer, SKETCH_SIZE).alias("customer_sketch"),
     )
 
 
