@@ -37,6 +37,13 @@ def test_streamed_gold_and_totals_equal_batch(spark, tables, replayed):
     assert rows(totals) == rows(seller_refresh.daily_totals(batch).select(totals.columns))
 
 
+def test_daily_totals_make_one_sketch_a_day(spark):
+    sales = spark.createDataFrame([], seller_refresh.GOLD_STORE_SCHEMA)
+    # Rows are gathered by day before any is added up, so no sketches of parts of a day are merged.
+    plan = seller_refresh.daily_totals(sales)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hll_sketch_agg" in plan
+
+
 def test_a_stopped_stream_ends_the_same(spark, tables):
     assert rows(replay.restart_after_stop(spark, tables)) == rows(gold.delivered_gold(spark, tables))
 
