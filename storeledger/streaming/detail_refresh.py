@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 
 from storeledger.operators import merge as M
 from storeledger.operators import workbooks as W
+from storeledger.sources.lake import ScratchTables
 from storeledger.sources.tables import CELL, SCHEMAS
 from storeledger.streaming.landing import whole_deliveries
 from storeledger.streaming.versioned import DAY_FIELDS, index_schema, read_days, replace_newer_days, store_schema
@@ -80,12 +81,14 @@ def detail_rows_by_name(sheets: DataFrame, need_date: bool = True) -> DataFrame:
 
 def apply_workbooks(spark: SparkSession, sheets: DataFrame, paths: DetailPaths) -> None:
     """Replace, in Gold detail, the business days carried by a set of workbook deliveries."""
-    rows = detail_rows_by_name(sheets)
-    fresh = M.latest_batch_rows(rows, ts_col="arrival_ts", id_col="doc_id").select(
-        "doc_id", "row_no", "load_date", "cells", F.col("arrival_ts").alias("src_ts"),
-        F.col("doc_id").alias("src_id"), "filial", "sale_day",
-    )
-    replace_newer_days(spark, fresh, paths.gold, paths.days, DETAIL_STORE_SCHEMA, day_rows, DAYS_SCHEMA)
+    with ScratchTables(spark, "workbooks") as scratch:
+        # Read twice: to find the newest delivery of each day, and for its rows.
+        rows = scratch.materialize(detail_rows_by_name(sheets))
+        fresh = M.latest_batch_rows(rows, ts_col="arrival_ts", id_col="doc_id").select(
+            "doc_id", "row_no", "load_date", "cells", F.col("arrival_ts").alias("src_ts"),
+            F.col("doc_id").alias("src_id"), "filial", "sale_day",
+        )
+        replace_newer_days(spark, fresh, paths.gold, paths.days, DETAIL_STORE_SCHEMA, day_rows, DAYS_SCHEMA)
 
 
 def start_detail_refresh(spark: SparkSession, landing_dir: str, paths: DetailPaths,

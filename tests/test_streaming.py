@@ -10,8 +10,8 @@ import time
 import pytest
 
 from storeledger.plans import detail, gold, landing
-from storeledger.sources.tables import SCHEMAS
-from storeledger.streaming import replay, seller_refresh
+from storeledger.sources.tables import SCHEMAS, read_table
+from storeledger.streaming import detail_refresh, replay, seller_refresh
 from storeledger.streaming.landing import whole_deliveries
 from tests.compare import rows_of_spark
 
@@ -44,6 +44,13 @@ def test_daily_totals_make_one_sketch_a_day(spark):
     assert plan.count("Exchange") == 1 and "hll_sketch_agg" in plan
 
 
+def test_workbook_rows_are_extracted_once(spark, tables, scratch_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(detail_refresh, "replace_newer_days", lambda _, fresh, *__: plans.append(fresh._jdf.queryExecution().toString()))
+    detail_refresh.apply_workbooks(spark, read_table(spark, tables, "sheet_rows"), detail_refresh.DetailPaths(*[f"{scratch_dir}/{i}" for i in range(3)]))
+    assert "map_from_entries" not in plans[0]
+
+
 def test_a_stopped_stream_ends_the_same(spark, tables):
     assert rows(replay.restart_after_stop(spark, tables)) == rows(gold.delivered_gold(spark, tables))
 
