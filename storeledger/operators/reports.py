@@ -121,14 +121,14 @@ PAGE_BYTES_PER_TASK = 8 << 20
 def dealt_by_document(pages: DataFrame) -> DataFrame:
     """Pages gathered by document, over more tasks the more there are.
 
-    A task holds all its lines in memory to order them, so a fixed number of
-    tasks would need ever more of it.  The size is the planner's estimate; few
-    pages, and those of unknown size, keep the session's number of partitions.
+    A task holds all its lines in memory to order them, so each gets a bounded
+    share of the pages.  The number of tasks is given, as Spark would merge them
+    to a few large ones otherwise.  The size is the planner's estimate; pages of
+    unknown size are left to the session's settings.
     """
     size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = size // PAGE_BYTES_PER_TASK
-    usual = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(tasks, "doc_id") if usual < tasks < 1 << 20 else pages.repartition("doc_id")
+    tasks = max(1 + size // PAGE_BYTES_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism)
+    return pages.repartition(tasks, "doc_id") if tasks < 1 << 20 else pages.repartition("doc_id")
 
 
 def explode_lines(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -150,3 +150,16 @@ def test_more_pages_are_dealt_over_more_tasks(spark, data_root, monkeypatch):
     monkeypatch.setattr(R, "PAGE_BYTES_PER_TASK", 2_000)
     assert R.explode_lines(pages).rdd.getNumPartitions() > 16
     assert sorted(map(tuple, R.classify_report_lines(pages).collect())) == expected
+
+
+def test_a_task_orders_a_bounded_share_of_the_pages(spark, data_root, monkeypatch):
+    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "report_pages")
+    size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    monkeypatch.setattr(R, "PAGE_BYTES_PER_TASK", size // 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        # Fewer shares than the session's partitions, and still not merged.
+        assert R.explode_lines(pages).rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
