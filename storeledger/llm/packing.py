@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -77,7 +78,7 @@ def best_fit_decreasing(lengths: list[int], size: int) -> tuple[list[int], list[
 @lru_cache(maxsize=1)
 def id_table(tokenizer_json: str) -> WordTable:
     """Ids of each word as little-endian bytes; one table serves all tasks of a Python worker."""
-    return WordTable(tokenizer_json, lambda ids: b"".join([i.to_bytes(4, "little") for i in ids]), 800_000, ends_apart=True)
+    return WordTable(tokenizer_json, lambda ids: struct.pack(f"<{len(ids)}I", *ids), 800_000, ends_apart=True)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:

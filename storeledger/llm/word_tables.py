@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # White space in the sense of Unicode's White_Space property.
@@ -35,6 +36,7 @@ class WordTable(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.ends = word_ends(self.tokenizer) if ends_apart else None
         self.record = record
         self.max_words = max_words
         self.max_length = max_length
@@ -67,12 +69,36 @@ class WordTable(dict):
         missing = [w for w in words if w not in self]
         known = self.older
         self.update({w: known[w] for w in missing if w in known})
-        new = [w for w in missing if w not in known]
+        new = {w: w.decode() if isinstance(w, bytes) else w for w in missing if w not in known}
+        if self.ends is not None:
+            self._add_plain([w for w, text in new.items() if text.isalpha()])
+            new = {w: text for w, text in new.items() if w not in self}
         if new:
-            texts = [w.decode() if isinstance(w, bytes) else w for w in new]
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast([*new.values()], add_special_tokens=False), strict=True):
                 self[word] = self.record(encoding.ids)
 
+    def _add_plain(self, words: list[bytes]) -> None:
+        """Encode words of letters only as one text, which takes a third of the time, and part the ids where words end.
+
+        Nothing is added if the tokenizer cuts any of them into several words.
+        """
+        ids = self.tokenizer.encode_batch_fast([b"\n".join(words).decode()], add_special_tokens=False)[0].ids
+        ends = (np.flatnonzero(self.ends[np.array(ids, np.int64)]) + 1).tolist()
+        if len(ends) == len(words):
+            self.update({word: self.record(ids[first:end]) for word, first, end in zip(words, [0, *ends], ends, strict=False)})
+
+
+def word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word; None if the vocabulary does not mark the ends of all words."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    # With an ending form of every byte, each word has an end.
+    if not suffix or sum(len(piece) == len(suffix) + 1 and piece.endswith(suffix) for piece in vocabulary) < 256:
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+    return ends
+
 
 def byte_pieces(tokenizer_json: str) -> list[bytes]:
     """The bytes each id of a byte-level vocabulary stands for, by id."""

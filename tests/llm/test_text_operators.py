@@ -248,3 +248,14 @@ def test_words_with_punctuation_behind_them():
     words = ["a.", "dogs'.", "it's,", "...", "é,", "e\u0301!", "x”.", "12.", "a.b.", "<|endoftext|>.", "<|endoftext|", "a!?", "Ab:;", "A'S.", "²."]
     table.learn(w.encode() for w in words)
     assert {w: table[w.encode()] for w in words} == {w: tuple(table.tokenizer.encode(w, add_special_tokens=False).ids) for w in words}
+
+
+def test_plain_words_are_encoded_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        table = word_tables.WordTable(f.read(), list, ends_apart=True)
+    # Made up for the test; the dotted capital I becomes two characters in lower case, which parts its word.
+    for words in (["alpha", "Éau", "zzqx", "don't", "x1", "中文"], ["beta", "\u0130stanbul", "gamma"]):
+        assert table.ends is not None
+        table.learn([w.encode() for w in words])
+        assert [table[w.encode()] for w in words] == [table.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
