@@ -45,24 +45,21 @@ def words_of(text: str | None) -> list[bytes]:
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word in all rows and in those to learn from."""
 
-    def record(every: Counter, learned: Counter) -> pa.RecordBatch:
-        words = list(every)
-        return pa.record_batch(
-            [pa.array(words, pa.binary()), pa.array([every[w] for w in words], pa.int64()), pa.array([learned[w] for w in words], pa.int64())],
-            ["word", "n", "learned"],
-        )
-
-    every, learned = Counter(), Counter()
+    def record(learned: Counter, others: Counter) -> pa.RecordBatch:
+        words = [*learned, *(w for w in others if w not in learned)]
+        counts = [learned[w] for w in words]
+        every = [n + others[w] for w, n in zip(words, counts, strict=True)]
+        return pa.record_batch([pa.array(words, pa.binary()), pa.array(every, pa.int64()), pa.array(counts, pa.int64())], ["word", "n", "learned"])
+
+    # Each text is counted once, in the table of its kind.
+    learned, others = Counter(), Counter()
     for batch in batches:
         for text, learn in zip(batch.column("text"), batch.column("learn").to_pylist(), strict=True):
-            words = words_of(text.as_py())
-            every.update(words)
-            if learn:
-                learned.update(words)
-            if len(every) > 500_000:
-                yield record(every, learned)
-                every, learned = Counter(), Counter()
-    yield record(every, learned)
+            (learned if learn else others).update(words_of(text.as_py()))
+            if len(learned) + len(others) > 500_000:
+                yield record(learned, others)
+                learned, others = Counter(), Counter()
+    yield record(learned, others)
 
 
 def windows(texts: list[list[bytes]]) -> np.ndarray:
@@ -89,12 +86,23 @@ def parts_of(texts: Iterable[pa.Scalar]) -> Iterator[list[list[bytes]]]:
         yield part
 
 
-def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order, with the sum of their counts."""
-    order = np.argsort(codes, kind="stable")
-    codes = codes[order]
-    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-    return codes[first], np.add.reduceat(counts[order], first)
+def summed(pieces: list[tuple[np.ndarray, np.ndarray]], shares: int = 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct codes in order, with the sum of their counts, from pieces that are each in order.
+
+    Comes in shares of the codes, so that sorting takes memory for one share only.
+    """
+    sample = np.sort(np.concatenate([codes[::256] for codes, _ in pieces]))
+    cuts = np.unique(sample[:: len(sample) // shares + 1])
+    bounds = [[0, *np.searchsorted(codes, cuts).tolist(), len(codes)] for codes, _ in pieces]
+    for share in range(len(cuts) + 1):
+        parts = [slice(*bound[share : share + 2]) for bound in bounds]
+        codes = np.concatenate([piece[0][part] for piece, part in zip(pieces, parts, strict=True)])
+        if len(codes):
+            counts = np.concatenate([piece[1][part] for piece, part in zip(pieces, parts, strict=True)])
+            order = np.argsort(codes, kind="stable")
+            codes = codes[order]
+            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            yield codes[first], np.add.reduceat(counts[order], first, dtype=counts.dtype)
 
 
 def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +117,14 @@ def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for part in parts_of(rows.filter(chosen).column("text")):
                     codes, counts = np.unique(windows(part), return_counts=True)
                     found.setdefault(block, []).append((codes, counts * times))
-            if len(found[block]) > 16:
-                found[block] = [summed(*map(np.concatenate, zip(*found[block], strict=True)))]
-    for block, pieces in found.items():
-        codes, counts = summed(*map(np.concatenate, zip(*pieces, strict=True)))
-        whole = pa.record_batch([pa.array(np.full(len(codes), block)), pa.array(codes), pa.array(counts)], ["block", "code", "learned"])
-        for first in range(0, len(codes), 100_000):
-            yield whole.slice(first, 100_000)
+            if len(found[block]) > 40:
+                found[block] = [*summed(found[block])]
+    while found:
+        block, pieces = found.popitem()
+        for codes, counts in summed(pieces):
+            whole = pa.record_batch([pa.array(np.full(len(codes), block)), pa.array(codes), pa.array(counts)], ["block", "code", "learned"])
+            for first in range(0, len(codes), 100_000):
+                yield whole.slice(first, 100_000)
 
 
 def escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -250,6 +250,16 @@ def test_words_with_punctuation_behind_them():
     assert {w: table[w.encode()] for w in words} == {w: tuple(table.tokenizer.encode(w, add_special_tokens=False).ids) for w in words}
 
 
+def test_window_counts_are_summed_in_small_shares():
+    rng = np.random.default_rng(3)
+    pieces = [np.unique(rng.integers(0, 50_000, 20_000), return_counts=True) for _ in range(20)]
+    shares = list(language_model.summed(pieces))
+    expected = sum((collections.Counter(dict(zip(*map(np.ndarray.tolist, piece), strict=True))) for piece in pieces), collections.Counter())
+    codes, counts = map(np.concatenate, zip(*shares, strict=True))
+    assert codes.tolist() == sorted(expected) and dict(zip(codes.tolist(), counts.tolist(), strict=True)) == expected
+    assert max(len(share) for share, _ in shares) < len(expected) / 8
+
+
 def test_plain_words_are_encoded_together():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
