@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from storeledger.functions.text import WS
+from storeledger.functions.text import WHITESPACE_CHARS
 
 MONEY = DecimalType(18, 2)
 # A business date as printed in reports: dd/MM/yyyy with ASCII digits.
@@ -24,7 +24,8 @@ def parse_money(text: Column) -> Column:
     Removes ``R$``, all white space and the thousands dots, reads the comma
     as decimal point and rounds half up to cents.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"R\$|\.|" + WS, ""), ",", ".")
+    # The comma becomes a point; dots and white space have no counterpart and go.
+    cleaned = F.translate(F.replace(text, F.lit("R$"), F.lit("")), ",." + WHITESPACE_CHARS, ".")
     return F.when(cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.try_cast(MONEY))
 
 
@@ -47,9 +48,9 @@ def sale_day_key(text: Column) -> Column:
     the text itself; null or empty text gives null.  Comparing these keys
     makes a reload replace exactly the days it holds.
     """
-    day = br_date(text)
+    iso_day = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
     return (
-        F.when(day.isNotNull(), F.date_format(day, "yyyy-MM-dd"))
+        F.when(br_date(text).isNotNull(), iso_day)
         .when(text.isNull() | (text == ""), F.lit(None).cast("string"))
         .otherwise(text)
     )

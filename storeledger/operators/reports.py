@@ -31,6 +31,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,9 +164,9 @@ def sale_parts(text: Column) -> Column:
     One regex evaluation gives both the test (the result differs from the
     line only when the whole line matched) and the fields.
     """
-    # Every sale line holds "R$": other lines skip the regex.
+    # Every sale line holds an amount and a date: other lines skip the regex.
     replaced = F.regexp_replace(text, SALE_LINE_PATTERN, _FIELD_SEP.join(f"${i}" for i in range(1, 8)))
-    return F.when(text.contains("R$"), replaced).otherwise(text)
+    return F.when(text.contains("R$") & text.contains("/"), replaced).otherwise(text)
 
 
 def is_sale_line(text: Column) -> Column:
@@ -213,15 +215,29 @@ def noise_pattern(layout: ReportLayout) -> str:
     return "|".join(contains + whole)
 
 
+def is_noise_line(upper: Column, layout: ReportLayout) -> Column:
+    """Whether an upper-cased trimmed line matches :func:`noise_pattern`.
+
+    Most lines are told by plain searches: the regex runs only on lines that hold
+    the first piece of a phrase or heading, or are as short as a bare date.
+    """
+    words = [w for w in layout.all_noise_words if " " not in w]
+    phrases = [w for w in layout.all_noise_words if " " in w] + list(layout.section_headings)
+    pieces = dict.fromkeys(phrase.split(" ")[0] for phrase in phrases)
+    # A date has ten characters; "$" also matches before a line break at the end.
+    may_match = reduce(or_, [upper.contains(piece) for piece in pieces], F.char_length(upper) <= 12)
+    return reduce(or_, [upper.contains(word) for word in words], F.lit(False)) | (may_match & upper.rlike(noise_pattern(layout)))
+
+
 def line_flags(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     """Per-line flags of the state machine: end marker, noise and sale."""
-    text = F.col("text")
-    upper = F.upper(text)
-    parsed = lines.select("*", sale_parts(text).alias("sale_parts"))
+    text, upper = F.col("text"), F.col("_upper")
+    parsed = lines.select("*", sale_parts(text).alias("sale_parts"), F.upper(text).alias("_upper"))
     return parsed.select(
-        "*",
+        *lines.columns,
+        "sale_parts",
         upper.contains(layout.section_end_marker).alias("is_end"),
-        upper.rlike(noise_pattern(layout)).alias("is_noise"),
+        is_noise_line(upper, layout).alias("is_noise"),
         (F.col("sale_parts") != text).alias("is_sale"),
     )
 

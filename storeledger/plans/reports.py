@@ -31,12 +31,13 @@ def extract_sales(pages: DataFrame, layout: R.ReportLayout = R.AURORA_LAYOUT, do
     ``sales`` has one row per kept sale line, in the Silver seller layout,
     with ``filial`` derived from the document's branch name.  ``docs``
     (``doc_id, filial, load_date``) may be given when already known; ``keep``
-    names further columns of the classified lines to carry along.
+    names further columns of the classified lines or of ``docs`` to carry along.
     """
     lines = R.explode_lines(pages)
     classified = R.classify_lines(lines, layout)
     sales = R.with_sale_fields(classified.where("kept"), only=F.lit(True))
-    docs = (D.documents(pages) if docs is None else docs).select("doc_id", "filial", "load_date")
+    docs = D.documents(pages) if docs is None else docs
+    docs = docs.select("doc_id", "filial", "load_date", *[c for c in keep if c in docs.columns and c not in sales.columns])
     sales = sales.join(docs, "doc_id").select(
         F.col("seller").alias("vendedor"), *SALE_FIELDS, "filial", "load_date", "doc_id", "page_no", "line_no", *keep
     )

@@ -24,6 +24,8 @@ from storeledger.streaming import capture_landing, detail_refresh, seller_refres
 
 # Files that a micro-batch picks up: one load day is one file unless it is large.
 FILES_PER_TRIGGER = 200
+# Shares that landed rows are dealt into by day: more than an archive has days, so a share holds hardly more than one.
+LANDING_SHARES = 2000
 
 
 def arrival_waves(df: DataFrame, ts: str) -> list[DataFrame]:
@@ -34,8 +36,12 @@ def arrival_waves(df: DataFrame, ts: str) -> list[DataFrame]:
 
 
 def land(df: DataFrame, landing: str, day: str = "load_date") -> None:
-    """Append rows to a landing folder partitioned by day; their size decides the number of files."""
-    df.hint("rebalance", F.col(day)).write.mode("append").partitionBy(day).parquet(landing)
+    """Append rows to a landing folder partitioned by day, one file for each day unless it is large.
+
+    Large shares are split and small ones merged.  Splitting a share of many days would give
+    each of them several files, and every micro-batch that picks up one reads the whole day.
+    """
+    df.hint("rebalance", LANDING_SHARES, F.col(day)).write.mode("append").partitionBy(day).parquet(landing)
 
 
 def replay_reports(spark: SparkSession, tables_dir: str, interrupt: bool = False) -> seller_refresh.RefreshPaths:

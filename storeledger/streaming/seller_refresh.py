@@ -66,12 +66,17 @@ def daily_totals(rows: DataFrame) -> DataFrame:
     A branch's day is gathered first and summed per customer, so one sketch is
     made for each day and each customer enters it once.
     """
-    is_dated = br_date(F.col("data_venda")).isNotNull()
     money = {"amount": "valor_total", "seller_commission": "comissao_vendedor", "supervisor_commission": "comissao_supervisor"}
-    per_customer = rows.repartition("filial", "sale_day").groupBy("filial", "sale_day", "cliente").agg(
+    # Typed before they are gathered: the sums read an amount several times, and would parse its text each time.
+    typed = rows.select(
+        "filial", "sale_day", "cliente",
+        br_date(F.col("data_venda")).isNotNull().alias("is_dated"),
+        *[parse_money(F.col(text)).alias(name) for name, text in money.items()],
+    )
+    per_customer = typed.repartition("filial", "sale_day").groupBy("filial", "sale_day", "cliente").agg(
         F.count(F.lit(1)).alias("sales"),
-        *[F.sum(parse_money(F.col(text))).alias(name) for name, text in money.items()],
-        F.count_if(is_dated).alias("dated_sales"),
+        *[F.sum(name).alias(name) for name in money],
+        F.count_if("is_dated").alias("dated_sales"),
     )
     # A prefix, as the sketch passes over empty text.
     dated_customer = F.when(F.col("dated_sales") > 0, F.concat(F.lit("="), F.col("cliente")))
@@ -119,8 +124,8 @@ def apply_deliveries(spark: SparkSession, pages: DataFrame, paths: RefreshPaths,
     """
     with ScratchTables(spark, "deliveries") as scratch:
         docs = D.documents(pages)
-        sales, _ = extract_sales(pages, layout, docs=docs)
-        batch = scratch.materialize(M.with_sale_day(sales.join(docs.select("doc_id", "arrival_ts"), "doc_id")))
+        sales, _ = extract_sales(pages, layout, docs=docs, keep=("arrival_ts",))
+        batch = scratch.materialize(M.with_sale_day(sales))
         fresh = M.latest_batch_rows(batch, ts_col="arrival_ts", id_col="doc_id").select(
             *[c for c in SELLER_COLUMNS if c != "filial"],
             F.col("arrival_ts").alias("src_ts"),

@@ -163,3 +163,12 @@ def test_a_task_orders_a_bounded_share_of_the_pages(spark, data_root, monkeypatc
         assert R.explode_lines(pages).rdd.getNumPartitions() >= 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_noise_is_told_as_by_its_pattern(spark):
+    layout = R.AURORA_LAYOUT
+    lines = ["LOJAS \t AURORA SA", "LOJAS", "AV. DOS IPES 1", "VALOR TOTAL", "VALOR  COMISSÃO", "VALOR", "01/02/2024", "01/02/2024 1",
+             "VENDEDOR", "VENDEDOR   SUPERVISOR", "VENDEDOR SUPERVISOR X", "SUPERVISOR", "ANA SUPERVISOR", "A@B", "FONE (88) 1", "ANA", None]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = df.select(R.is_noise_line(df.line, layout), df.line.rlike(R.noise_pattern(layout))).collect()
+    assert [r[0] for r in found] == [r[1] for r in found] and {r[0] for r in found} == {True, False, None}

@@ -109,6 +109,19 @@ def test_a_late_report_reads_its_own_day_only(spark, scratch_dir):
     assert rows(found) == rows(late.select(found.columns))
 
 
+def test_a_landed_day_is_one_file_however_many_days_there_are(spark, scratch_dir):
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=n) for n in range(60)]
+    pages = [(f"r{t:%m%d}-{i}", "Centro", t.date(), t, 1, f"{t} {i}") for i in range(40) for t in days]
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4KB")  # more than a day, less than eight
+    try:
+        replay.land(spark.createDataFrame(pages, SCHEMAS["report_pages"]).repartition(8), f"{scratch_dir}/landing")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/landing") for name in names if name.endswith(".parquet")]
+    assert len(files) == len(days)
+
+
 def test_streamed_captures_and_workbooks_equal_batch(spark, tables):
     assert rows(replay.stream_land_captures(spark, tables)) == rows(landing.land_seller_reports(spark, tables))
     streamed = replay.detail_incremental_refresh(spark, tables).groupBy("filial", "sale_day", "doc_id").count()
